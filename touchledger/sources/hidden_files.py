@@ -1,0 +1,48 @@
+"""Read text files whose names start with '_' or '.', which Spark's readers skip without a word."""
+
+import io
+from collections.abc import Iterator, Mapping
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from touchledger.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_LINES_PER_BATCH = 10_000
+
+
+def is_hidden(path: str) -> bool:
+    """Tell whether Spark's readers would skip the file."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def read_hidden_lines(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int) -> DataFrame:
+    """The `uri`, `split_start` and `line` of every line of the files, one task per byte range."""
+    splits = [(uri, start) for uri, size in sizes.items() for start in range(0, size, split_bytes)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri, start in (splits[number] for number in batch["id"].to_pylist()):
+                lines = _lines_starting_in(uri, start, start + split_bytes)
+                while some := list(islice(lines, _LINES_PER_BATCH)):
+                    origin = {"uri": [uri] * len(some), "split_start": [start] * len(some)}
+                    yield pa.record_batch({**origin, "line": some})
+
+    tasks = spark.range(len(splits), numPartitions=max(len(splits), 1))
+    return tasks.mapInArrow(read, "uri string, split_start long, line string")
+
+
+def _lines_starting_in(uri: str, start: int, end: int) -> Iterator[str]:
+    system, path = FileSystem.from_uri(uri)
+    with io.BufferedReader(system.open_input_file(path), buffer_size=2**20) as file:
+        position = 0
+        if start > 0:
+            file.seek(start - 1)
+            position = start - 1 + len(file.readline())
+        while position < end and (line := file.readline()):
+            position += len(line)
+            yield line.removesuffix(b"\n").decode("utf-8", errors="replace")
