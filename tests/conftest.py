@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables, write_tables
+from tests.support import Traffic
 from touchledger.operators.slicing import MIN_SLICE_ROWS_SETTING
+from touchledger.schemas import INPUT_TABLES
 from touchledger.session import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,3 +37,29 @@ def either_way(request):
     """Run a test once with whole groups and once with sliced ones."""
     if request.param == "sliced":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in INPUT_TABLES})
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_data) -> Traffic:
+    return Traffic.read(spark, awkward_data)
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_data) -> Traffic:
+    return Traffic.read(spark, sample_data / "sf0.01")
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def traffic(request) -> Traffic:
+    """Run a test once on the awkward rows and once on the sample traffic."""
+    return request.getfixturevalue(request.param)

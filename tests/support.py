@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -10,8 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests import brute_force
 from touchledger.layers.silver import clean
 from touchledger.schemas import CONTEXT_FEATURES, INPUT_TABLES, LOG
+from touchledger.sources.tables import read_input
 
 _PLAIN_IMPRESSION = {
     "timestamp": 0,
@@ -31,6 +34,22 @@ _PLAIN_IMPRESSION = {
 }
 
 
+@dataclass(frozen=True)
+class Traffic:
+    """The impressions of a data folder, both for Spark and as plain rows."""
+
+    bronze: DataFrame
+    silver: DataFrame
+    rows: list[dict] = field(repr=False)
+    billed: list[dict] = field(repr=False)
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: Path) -> "Traffic":
+        bronze = read_input(spark, str(data_dir), "impressions")
+        rows = pq.read_table(data_dir / "impressions.parquet").to_pylist()
+        return cls(bronze, clean(bronze), rows, brute_force.billed(rows))
+
+
 def impression(**columns) -> dict:
     """A billed impression that led to nothing, but for the columns given."""
     return {**_PLAIN_IMPRESSION, **columns}
@@ -109,11 +128,11 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows, in any row order and up to rounding errors."""
     tables = [one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected)]
-    layouts = [[(field.name, str(field.type)) for field in table.schema] for table in tables]
+    layouts = [[(one.name, str(one.type)) for one in table.schema] for table in tables]
     assert layouts[0] == layouts[1]
     assert tables[0].num_rows == tables[1].num_rows
 
-    exact_first = sorted(layouts[0], key=lambda field: field[1] == "double")
+    exact_first = sorted(layouts[0], key=lambda named_type: named_type[1] == "double")
     order = [(name, "ascending") for name, _ in exact_first]
     for found, wanted in zip(*(table.sort_by(order).to_pylist() for table in tables)):
         wrong = {name: value for name, value in found.items() if not _close(value, wanted[name])}

@@ -21,6 +21,11 @@ def campaign_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.cost_efficiency(read_silver(spark, data_dir))
 
 
+def least_efficient_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 campaigns that acquire most dearly, among all with enough acquisitions to tell."""
+    return performance.cost_efficiency(read_silver(spark, data_dir), dearest=True)
+
+
 def campaign_attribution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 campaigns for whose conversions the platform most often gets the credit."""
     return performance.most_often_credited(read_silver(spark, data_dir))

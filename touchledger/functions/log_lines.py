@@ -60,7 +60,8 @@ class LogFormat:
         One pattern accepts nearly all good lines; only the others are checked field by field.
         """
         usual = self._separator_pattern.join(map(self._usual_pattern, LOG))
-        return line.rlike(rf"\A{usual}\z") | _all_fields_fit(self.fields(line))
+        # Handing the fields to a lambda splits the line once, and not once for every check.
+        return line.rlike(rf"\A{usual}\z") | F.exists(F.array(self.fields(line)), _all_fields_fit)
 
     def _usual_pattern(self, field: StructField) -> str:
         if field.dataType == StringType():

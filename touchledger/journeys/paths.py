@@ -7,7 +7,7 @@ from touchledger.functions.measures import CPO, percent
 from touchledger.functions.touches import on_path
 from touchledger.operators.distributions import describe
 from touchledger.operators.reports import top, with_grand_totals
-from touchledger.operators.sequences import Fold, Text, distinct_values, preceding, total
+from touchledger.operators.sequences import Fold, Text, Total, preceding
 from touchledger.schemas import TOUCH_ORDER
 
 ARROW = " -> "
@@ -20,14 +20,14 @@ def conversion_paths(silver: DataFrame) -> DataFrame:
         order=TOUCH_ORDER,
         payload=["campaign"],
         totals={
-            "touchpoints_in_path": total(F.sum, F.lit(1)),
-            "campaigns": distinct_values(F.col("campaign")),
-            "clicks_in_path": total(F.sum, F.col("click").cast("int")),
-            "platform_attributed": total(F.max, F.col("attribution").cast("int")),
-            "total_path_cost": total(F.sum, F.col("cost")),
-            "cpo_sum": total(F.sum, F.col(CPO)),
+            "touchpoints_in_path": Total(F.sum, F.lit(1)),
+            "clicks_in_path": Total(F.sum, F.col("click").cast("int")),
+            "platform_attributed": Total(F.max, F.col("attribution").cast("int")),
+            "total_path_cost": Total(F.sum, F.col("cost")),
+            "cpo_sum": Total(F.sum, F.col(CPO)),
         },
         texts={"journey_path": Text(lambda steps: steps["campaign"], ARROW)},
+        sets={"campaigns": "campaign"},
     )
     return fold.apply(silver.where(on_path())).select(
         "conversion_id",
@@ -72,8 +72,8 @@ def common_patterns(silver: DataFrame, count: int = 100) -> DataFrame:
         order=TOUCH_ORDER,
         payload=["campaign"],
         totals={
-            "attributed": total(F.max, F.col("attribution")),
-            "path_cost": total(F.sum, F.col("cost")),
+            "attributed": Total(F.max, F.col("attribution")),
+            "path_cost": Total(F.sum, F.col("cost")),
         },
         texts={"path_pattern": Text(_run_starts, ARROW)},
     )

@@ -7,6 +7,11 @@ from touchledger.layers.silver import read_silver
 from touchledger.sources.sinks import publish
 
 
+def user_touch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's touches, clicks, outcome and cost, without the expense of sequences."""
+    return lengths.user_activity(read_silver(spark, data_dir))
+
+
 def journey_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many impressions a user gets, among converters, the others and everyone."""
     return lengths.length_statistics(read_silver(spark, data_dir))
@@ -27,6 +32,11 @@ def conversion_by_campaign_diversity(spark: SparkSession, data_dir: str) -> Data
     return lengths.by_campaign_diversity(read_silver(spark, data_dir))
 
 
+def time_to_conversion_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each converter took, in seconds, hours and days."""
+    return waits.user_waits(read_silver(spark, data_dir))
+
+
 def time_to_conversion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quartiles of the time from first impression to conversion."""
     return waits.wait_statistics(read_silver(spark, data_dir))

@@ -8,18 +8,15 @@ counter. The rows go from text to Parquet without a shuffle, and a retried task
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.functions.constants import constant
 from touchledger.functions.log_lines import TAB_SEPARATED, LogFormat, typed_fields
-from touchledger.functions.measures import sum_or_zero
-from touchledger.operators.joins import look_up
-from touchledger.operators.running import earlier, with_running
 from touchledger.session import session_settings
 from touchledger.sources import deliveries
-from touchledger.sources.scratch import materialize
 from touchledger.sources.sinks import write_table
 
 logger = logging.getLogger(__name__)
@@ -61,10 +58,11 @@ def ingest(
     split_bytes = split_bytes or deliveries.split_size(spark, logs)
     with session_settings(spark, deliveries.one_split_per_task(split_bytes)):
         lines = deliveries.read_lines(spark, logs, split_bytes)
-        splits = materialize(_count_splits(lines, log_format, [log.uri for log in logs]))
-        table = write_table(_numbered_records(lines, log_format, _id_shifts(splits)), bronze_path)
+        splits = _count_splits(lines, log_format, [log.uri for log in logs])
+        table = write_table(_numbered_records(lines, log_format, splits), bronze_path)
 
-    rows, malformed = splits.agg(sum_or_zero("records"), sum_or_zero("malformed")).first()
+    rows = sum(split.records for split in splits)
+    malformed = sum(split.candidates for split in splits) - rows
     _check_numbering(table, rows)
     logger.info("Ingested %d rows; left out %d malformed lines", rows, malformed)
     return Ingested(table, rows, malformed, without_log)
@@ -82,12 +80,10 @@ def _with_counter(lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_splits(lines: DataFrame, log_format: LogFormat, uris: Sequence[str]) -> DataFrame:
-    file_order = pa.table(
-        {"uri": pa.array(uris, pa.string()), "file_no": pa.array(range(len(uris)), pa.int32())}
-    )
-    line = F.col("line")
-    return (
+def _count_splits(lines: DataFrame, log_format: LogFormat, uris: Sequence[str]) -> list[Row]:
+    """The line counts of the splits, in file order: one short row for each task of the scan."""
+    line, file_no = F.col("line"), {uri: number for number, uri in enumerate(uris)}
+    splits = (
         _with_counter(lines)
         .groupBy("task", "uri", "split_start")
         .agg(
@@ -95,26 +91,21 @@ def _count_splits(lines: DataFrame, log_format: LogFormat, uris: Sequence[str])
             F.count_if(log_format.is_record(line)).alias("records"),
             F.count_if(~log_format.is_header(line)).alias("candidates"),
         )
-        .withColumn("malformed", F.col("candidates") - F.col("records"))
-        .join(lines.sparkSession.createDataFrame(file_order), "uri")
     )
+    return sorted(splits.collect(), key=lambda split: (file_no[split.uri], split.split_start))
 
 
-def _id_shifts(splits: DataFrame) -> DataFrame:
-    """For each task, what to add to its counter to get `impression_id`."""
-    placed = with_running(
-        splits, [], ["file_no", "split_start"], records_before=earlier(F.sum, F.col("records"))
-    )
-    shift = F.zeroifnull("records_before") + 1 - F.col("first_counter")
-    return placed.select("task", shift.alias("shift"))
+def _numbered_records(lines: DataFrame, log_format: LogFormat, splits: Sequence[Row]) -> DataFrame:
+    first_ids = accumulate((split.records for split in splits), initial=1)
+    shift_of = {split.task: first - split.first_counter for split, first in zip(splits, first_ids)}
+    shifts = [shift_of.get(task) for task in range(max(shift_of, default=0) + 1)]
+    impression_id = F.col("counter") + constant(shifts, "array<long>")[F.col("task")]
 
-
-def _numbered_records(lines: DataFrame, log_format: LogFormat, shifts: DataFrame) -> DataFrame:
     line = F.col("line")
     records = lines.where(log_format.is_record(line)).select(log_format.fields(line).alias("fields"))
-    impression_id = (F.col("counter") + F.col("shift")).alias("impression_id")
-    numbered = look_up(_with_counter(records), shifts, ["task"])
-    return numbered.select(impression_id, *typed_fields(F.col("fields")))
+    return _with_counter(records).select(
+        impression_id.alias("impression_id"), *typed_fields(F.col("fields"))
+    )
 
 
 def _check_numbering(table: DataFrame, rows: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.layers import bronze, silver
 from touchledger.layers.touchpoints import campaign_touchpoints
-from touchledger.layers.user_journeys import user_journeys
+from touchledger.layers.user_journeys import journey_segments, user_journeys
 from touchledger.sources.sinks import publish
 from touchledger.sources.tables import read_input
 
@@ -36,6 +36,14 @@ def gold_user_journeys(spark: SparkSession, data_dir: str, output: str | None =
     return publish(journeys, output, "user_journeys")
 
 
+def gold_journey_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the journeys in rows of up to 1,000 touches, for logs with endless journeys."""
+    segments = journey_segments(silver_clean_impressions(spark, data_dir))
+    return publish(segments, output, "journey_segments")
+
+
 def gold_campaign_touchpoints(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,14 @@
-"""The gold table with one row per user: what they saw, in which order, and what came of it."""
+"""The gold tables of journeys: what each user saw, in which order, and what came of it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.measures import CPO
 from touchledger.functions.touches import conversion_time
-from touchledger.operators.sequences import Fold, Text, distinct_values, preceding, total
+from touchledger.operators.running import earlier, with_running
+from touchledger.operators.sequences import Fold, Text, Total, preceding
 from touchledger.schemas import TOUCH_ORDER
 
 SEPARATOR = "|"
@@ -17,69 +20,81 @@ def user_journeys(silver: DataFrame) -> DataFrame:
     Impressions without a user form one journey. They stem from many people, so it has no gaps.
     A user who converted more than once gets the time of the latest conversion.
     """
+    return _described(_journey_fold(["uid"]).apply(silver), ["uid"])
+
+
+def journey_segments(silver: DataFrame, touches_per_segment: int = 1000) -> DataFrame:
+    """The journeys table with long journeys continued on further rows, numbered by `segment_no`.
+
+    Every touch is kept, and each row describes its own touches. No value can outgrow the 2 GB that
+    Spark allows, as the sequence of a shared device does at some 200 million touches.
+    """
+    keys = ["uid", "segment_no"]
+    numbered = with_running(silver, ["uid"], TOUCH_ORDER, touches_before=earlier(F.sum, F.lit(1)))
+    segment_no = F.floor(F.zeroifnull("touches_before") / touches_per_segment) + 1
+    segments = numbered.withColumn("segment_no", segment_no)
+    return _described(_journey_fold(keys).apply_to_small_groups(segments), keys)
+
+
+def _described(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     touches, days = F.col("total_impressions"), F.col("last_touch_day") - F.col("first_touch_day")
     start = F.col("first_step.timestamp")
     campaigns = F.size("campaigns").cast("long")
     orders = F.when(F.size("orders") > 0, F.array_join(F.sort_array("orders"), SEPARATOR))
-    return (
-        _journey_fold()
-        .apply(silver)
-        .select(
-            "uid",
-            "first_touch_day",
-            "last_touch_day",
-            days.alias("journey_length_days"),
-            start.alias("first_timestamp"),
-            "conversion_timestamp",
-            (F.col("conversion_timestamp") - start).alias("time_to_conversion_seconds"),
-            "total_impressions",
-            "total_clicks",
-            "total_cost",
-            "converted",
-            "platform_attributed",
-            "actual_cpo_sum",
-            (F.col("predicted_cpo_sum") / touches).alias("avg_predicted_cpo"),
-            "total_clicks_before_conversion",
-            "campaign_sequence",
-            "click_sequence",
-            F.when(F.col("uid").isNotNull(), F.col("gaps")).alias("time_gaps_seconds"),
-            orders.alias("conversion_ids"),
-            campaigns.alias("unique_campaigns"),
-            F.col("first_step.campaign").alias("first_touch_campaign"),
-            F.col("last_step.campaign").alias("last_touch_campaign"),
-            (campaigns > 1).alias("cross_channel_journey"),
-            F.zeroifnull(F.try_divide(days, touches - 1)).alias("avg_days_between_touches"),
-            F.when(F.col("platform_attributed"), F.col("total_cost")).alias("user_acquisition_cost"),
-        )
+    return folded.select(
+        *keys,
+        "first_touch_day",
+        "last_touch_day",
+        days.alias("journey_length_days"),
+        start.alias("first_timestamp"),
+        "conversion_timestamp",
+        (F.col("conversion_timestamp") - start).alias("time_to_conversion_seconds"),
+        "total_impressions",
+        "total_clicks",
+        "total_cost",
+        "converted",
+        "platform_attributed",
+        "actual_cpo_sum",
+        (F.col("predicted_cpo_sum") / touches).alias("avg_predicted_cpo"),
+        "total_clicks_before_conversion",
+        "campaign_sequence",
+        "click_sequence",
+        F.when(F.col("uid").isNotNull(), F.col("gaps")).alias("time_gaps_seconds"),
+        orders.alias("conversion_ids"),
+        campaigns.alias("unique_campaigns"),
+        F.col("first_step.campaign").alias("first_touch_campaign"),
+        F.col("last_step.campaign").alias("last_touch_campaign"),
+        (campaigns > 1).alias("cross_channel_journey"),
+        F.zeroifnull(F.try_divide(days, touches - 1)).alias("avg_days_between_touches"),
+        F.when(F.col("platform_attributed"), F.col("total_cost")).alias("user_acquisition_cost"),
     )
 
 
-def _journey_fold() -> Fold:
+def _journey_fold(keys: Sequence[str]) -> Fold:
     click = F.col("click").cast("int")
     return Fold(
-        keys=["uid"],
+        keys=keys,
         order=TOUCH_ORDER,
-        payload=["campaign", click.alias("click")],
+        payload=["campaign", click.alias("click"), "conversion_id"],
         totals={
-            "first_touch_day": total(F.min, F.col("day_number")),
-            "last_touch_day": total(F.max, F.col("day_number")),
-            "conversion_timestamp": total(F.max, conversion_time()),
-            "total_impressions": total(F.sum, F.lit(1)),
-            "total_clicks": total(F.sum, click),
-            "total_cost": total(F.sum, F.col("cost")),
-            "converted": total(F.max, F.col("conversion")),
-            "platform_attributed": total(F.max, F.col("attribution")),
-            "actual_cpo_sum": total(F.sum, F.col("cost_per_order_actual")),
-            "predicted_cpo_sum": total(F.sum, F.col(CPO)),
-            "total_clicks_before_conversion": total(F.max, F.col("click_nb")),
-            "campaigns": distinct_values(F.col("campaign")),
-            "orders": distinct_values(F.col("conversion_id")),
+            "first_touch_day": Total(F.min, F.col("day_number")),
+            "last_touch_day": Total(F.max, F.col("day_number")),
+            "conversion_timestamp": Total(F.max, conversion_time()),
+            "total_impressions": Total(F.sum, F.lit(1)),
+            "total_clicks": Total(F.sum, click),
+            "total_cost": Total(F.sum, F.col("cost")),
+            "converted": Total(F.max, F.col("conversion")),
+            "platform_attributed": Total(F.max, F.col("attribution")),
+            "actual_cpo_sum": Total(F.sum, F.col("cost_per_order_actual")),
+            "predicted_cpo_sum": Total(F.sum, F.col(CPO)),
+            "total_clicks_before_conversion": Total(F.max, F.col("click_nb")),
         },
         texts={
             "campaign_sequence": Text(lambda steps: steps["campaign"], SEPARATOR),
             "click_sequence": Text(lambda steps: steps["click"], SEPARATOR),
             "gaps": Text(_gaps, SEPARATOR),
         },
+        sets={"campaigns": "campaign", "orders": "conversion_id"},
     )
 
 

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import DAY
@@ -17,7 +17,9 @@ from touchledger.operators.distributions import area_under_roc
 # Models learn from what happened before this second and score what came later.
 TRAINING_END = 24 * DAY
 
-HASH_BUCKETS = 2**16
+MIN_BUCKETS = 2**13
+MAX_BUCKETS = 2**18
+MIN_TASK_ROWS = 40_000
 MAX_ITERATIONS = 30
 
 # No prediction comes closer than this to certainty.
@@ -25,29 +27,34 @@ MARGIN = 1e-6
 
 
 def fit_and_score(
-    training: DataFrame,
-    later: DataFrame,
-    inputs: Sequence[str],
+    rows: DataFrame,
+    is_training: Column,
     label: str,
     probability: str,
+    *,
     penalty: float,
+    categories: Sequence[Column | str],
 ) -> DataFrame:
-    """Learn the 0/1 `label` from `training` and add its `probability` to the `later` rows.
+    """Learn the 0/1 `label` from the training rows and add its `probability` to all other rows.
 
-    Text and boolean inputs are categories, others are numbers. They are hashed, so no vocabulary is
-    gathered and unseen values need no care. `penalty` pulls each weight towards 0 with a force that
-    does not grow with the data. If training shows only one outcome, all get its smoothed rate.
+    Categories are hashed, so no vocabulary is gathered, and null and unseen values need no care.
+    `penalty` pulls each weight towards 0 with a force that does not grow with the data. If training
+    shows only one outcome, every row gets its smoothed rate.
     """
-    rows, positives = training.agg(F.count("*"), sum_or_zero(label)).first()
-    if positives in (0, rows):
-        return later.withColumn(probability, F.lit((positives + 1) / (rows + 2)))
+    training, later = rows.where(is_training), rows.where(~is_training)
+    count, positives = training.agg(F.count("*"), sum_or_zero(label)).first()
+    if positives in (0, count):
+        return later.withColumn(probability, F.lit((positives + 1) / (count + 2)))
 
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASH_BUCKETS)
+    terms = F.array(*(F.hash(F.lit(place), value) for place, value in enumerate(categories)))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_buckets_for(count))
+    examples = _spread(training.select(label, terms.alias("terms")), count)
     model = LogisticRegression(
-        labelCol=label, regParam=penalty / rows, standardization=False, maxIter=MAX_ITERATIONS
-    ).fit(hasher.transform(training))
+        labelCol=label, regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS
+    ).fit(hasher.transform(examples))
     chance = clamp(vector_to_array(F.col("probability"))[1], MARGIN, 1 - MARGIN)
-    return model.transform(hasher.transform(later)).select(*later.columns, chance.alias(probability))
+    scored = model.transform(hasher.transform(later.withColumn("terms", terms)))
+    return scored.select(*rows.columns, chance.alias(probability))
 
 
 def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
@@ -59,3 +66,14 @@ def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
         *agreement_scores(chance >= 0.5, actual),
     ).first()
     return {**figures.asDict(), "auc": area_under_roc(scored, probability, label).first()["auc"]}
+
+
+def _buckets_for(examples: int) -> int:
+    """Every iteration ships all weights, so few examples are not given many."""
+    return min(max(2 ** (examples // 8).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+
+
+def _spread(examples: DataFrame, count: int) -> DataFrame:
+    """Building vectors is slow enough to repay handing idle cores a part of the examples."""
+    tasks = min(examples.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
+    return examples.repartition(tasks) if examples.rdd.getNumPartitions() < tasks else examples

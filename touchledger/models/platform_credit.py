@@ -1,5 +1,7 @@
 """Predict from the shape of a conversion path whether the platform gets the credit for it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from touchledger.sources.scratch import materialize
 
 LABEL = "platform_attributed"
 PROBABILITY = "attribution_probability"
-PENALTY = 2.0
+PENALTY = 5.0
+
+COUNT_STEPS = (0, 1, 2, 4, 8)
+WAIT_STEPS = (HOUR, 4 * HOUR, 12 * HOUR, DAY, 2 * DAY, 4 * DAY, 7 * DAY, 11 * DAY, 18 * DAY)
 
 
 def score_later_paths(silver: DataFrame, training_end: int = TRAINING_END) -> DataFrame:
@@ -32,22 +37,24 @@ def score_later_paths(silver: DataFrame, training_end: int = TRAINING_END) -> Da
         )
     )
 
-    def wait_after(moment: str) -> Column:
-        return F.greatest(F.col("converted_at") - F.col(moment), F.lit(0))
-
-    inputs = {
-        "has_click": F.col("clicks") > 0,
-        "is_timed": F.col("converted_at").isNotNull(),
-        "ends_in_click": F.col("last_touch.click"),
-        "clicked_campaign": F.col("last_click.campaign"),
-        "log_clicks": F.log1p("clicks"),
-        "log_touches": F.log("impressions"),
-        "log_hours_after_click": F.log1p(wait_after("last_click.timestamp") / HOUR),
-        "root_days_after_click": F.sqrt(wait_after("last_click.timestamp") / DAY),
-        "log_days_after_touch": F.log1p(wait_after("last_touch.timestamp") / DAY),
-    }
-    rows, is_early = paths.withColumns(inputs), F.col("start") < training_end
+    converted_at = F.col("converted_at")
     scored = fit_and_score(
-        rows.where(is_early), rows.where(~is_early), list(inputs), LABEL, PROBABILITY, PENALTY
+        paths,
+        F.col("start") < training_end,
+        LABEL,
+        PROBABILITY,
+        penalty=PENALTY,
+        categories=[
+            "last_touch.click",
+            "last_click.campaign",
+            *_steps(F.col("clicks"), COUNT_STEPS),
+            *_steps(F.col("impressions"), COUNT_STEPS),
+            *_steps(converted_at - F.col("last_click.timestamp"), WAIT_STEPS),
+        ],
     )
     return scored.select("conversion_id", LABEL, PROBABILITY)
+
+
+def _steps(value: Column, limits: Sequence[int]) -> list[Column]:
+    """One yes-or-no input per limit, so that similar values share most of their weights."""
+    return [value > limit for limit in limits]

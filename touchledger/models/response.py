@@ -20,18 +20,15 @@ def score_later_impressions(
     The inputs are only what is known when the bid is made: campaign, context, time of day and the
     time since the user's last click, in steps of a factor of four.
     """
-    inputs = {
-        **{name: F.col(name) for name in ("campaign", *CONTEXT_FEATURES)},
-        "daytime": F.floor(F.col("hour_of_day") % 24 / 3),
-        "click_recency": F.floor(F.log(4.0, F.col("time_since_last_click") + 1.0)),
-    }
-    # The mark keeps null apart from every text, so that it becomes a category of its own.
-    categories = {
-        name: F.coalesce(F.concat(F.lit(":"), value), F.lit("null")) for name, value in inputs.items()
-    }
-    rows = silver.withColumns({**categories, outcome: F.col(outcome).cast("int")})
-    is_early, probability = F.col("timestamp") < training_end, f"{outcome}_probability"
+    daytime = F.floor(F.col("hour_of_day") % 24 / 3)
+    click_recency = F.floor(F.log(4.0, F.col("time_since_last_click") + 1.0))
+    probability = f"{outcome}_probability"
     scored = fit_and_score(
-        rows.where(is_early), rows.where(~is_early), list(inputs), outcome, probability, PENALTY
+        silver.withColumn(outcome, F.col(outcome).cast("int")),
+        F.col("timestamp") < training_end,
+        outcome,
+        probability,
+        penalty=PENALTY,
+        categories=["campaign", *CONTEXT_FEATURES, daytime, click_recency],
     )
     return scored.select("impression_id", outcome, probability)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.bands import band_number
 from touchledger.functions.clock import DAY, HOUR, WEEK
+from touchledger.functions.constants import constant
 from touchledger.functions.measures import sum_or_zero
 from touchledger.functions.touches import on_path
 from touchledger.operators import newton
@@ -58,7 +59,7 @@ class SequenceModel:
 
     def strength(self) -> Column:
         """The strength of an encoded touch."""
-        table = F.from_json(F.lit(str(self.weights.tolist())), "array<double>")
+        table = constant(self.weights.tolist(), "array<double>")
         log_factor = F.aggregate("codes", F.lit(0.0), lambda total, code: total + table[code])
         return F.col("exposure") * F.exp(log_factor)
 

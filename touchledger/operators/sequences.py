@@ -6,7 +6,7 @@ their finished texts meet, to be joined into the one value that the result must
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,10 @@ _STEPS = "_steps"
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate over rows, and the aggregate that merges its results for several slices."""
+    """The sum, minimum or maximum of a value: an aggregate that can merge its own results."""
 
-    of_rows: Column
-    of_slices: Callable[[Column], Column]
+    combine: Callable[[Column], Column]
+    value: Column
 
 
 @dataclass(frozen=True)
@@ -44,16 +44,6 @@ class Text:
         return F.when(F.array_max(items).isNotNull(), joined)
 
 
-def total(combine: Callable[[Column], Column], value: Column) -> Total:
-    """The sum, minimum or maximum of `value`."""
-    return Total(combine(value), combine)
-
-
-def distinct_values(value: Column) -> Total:
-    """An array of the distinct non-null values, in no particular order."""
-    return Total(F.collect_set(value), lambda sets: F.array_distinct(F.flatten(F.array_agg(sets))))
-
-
 def preceding(values: Column) -> Column:
     """An array moved one place to the right, starting with null."""
     return F.slice(F.array_prepend(values, F.lit(None)), 1, F.size(values))
@@ -61,29 +51,40 @@ def preceding(values: Column) -> Column:
 
 @dataclass(frozen=True)
 class Fold:
-    """How to fold the groups of `keys`, whose steps are structs of `order` and `payload`."""
+    """How to fold the groups of `keys`, whose steps are structs of `order` and `payload`.
+
+    `sets` maps names of the result to payload fields whose distinct non-null values they list.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     payload: Sequence[Column | str]
     totals: Mapping[str, Total]
     texts: Mapping[str, Text]
+    sets: Mapping[str, str] = field(default_factory=dict)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """One row per group: its keys, totals, texts, `first_step` and `last_step`."""
+        """One row per group: its keys, totals, texts, sets, `first_step` and `last_step`."""
         slices = plan_slices(rows, self.keys, self.order)
         if slices is None:
-            return self._fold(rows, self.keys)
+            return self.apply_to_small_groups(rows)
         cut_rows = rows.where(slices.is_cut).withColumn(SLICE, slices.number)
         pieces = self._fold(cut_rows, [*self.keys, SLICE], without_first_item=True)
-        return self._fold(rows.where(~slices.is_cut), self.keys).unionByName(self._stitch(pieces))
+        whole_groups = self.apply_to_small_groups(rows.where(~slices.is_cut))
+        return whole_groups.unionByName(self._stitch(pieces))
+
+    def apply_to_small_groups(self, rows: DataFrame) -> DataFrame:
+        """Do the work of `apply` where no group can be oversized."""
+        return self._fold(rows, self.keys)
 
     def _fold(
         self, rows: DataFrame, keys: Sequence[str], without_first_item: bool = False
     ) -> DataFrame:
-        gathered = rows.groupBy(*keys).agg(
+        # Every step has to cross the shuffle, so gathering before it would only add a sort.
+        groups = rows.repartition(*keys).groupBy(*keys)
+        gathered = groups.agg(
             F.sort_array(F.collect_list(F.struct(*self.order, *self.payload))).alias(_STEPS),
-            *(figure.of_rows.alias(name) for name, figure in self.totals.items()),
+            *(total.combine(total.value).alias(name) for name, total in self.totals.items()),
         )
         steps = F.col(_STEPS)
         items = {name: text.items(steps) for name, text in self.texts.items()}
@@ -93,6 +94,7 @@ class Fold:
             *keys,
             *self.totals,
             *(text.join(F.col(name)).alias(name) for name, text in self.texts.items()),
+            *(_as_set(steps[source]).alias(name) for name, source in self.sets.items()),
             F.element_at(steps, 1).alias(FIRST_STEP),
             F.element_at(steps, -1).alias(LAST_STEP),
         )
@@ -108,8 +110,13 @@ class Fold:
             return text.join(F.sort_array(F.collect_list(piece))[name]).alias(name)
 
         return seamed.groupBy(*self.keys).agg(
-            *(figure.of_slices(F.col(name)).alias(name) for name, figure in self.totals.items()),
+            *(total.combine(F.col(name)).alias(name) for name, total in self.totals.items()),
             *(whole_text(name, text) for name, text in self.texts.items()),
+            *(_as_set(F.flatten(F.collect_list(name))).alias(name) for name in self.sets),
             F.min(FIRST_STEP).alias(FIRST_STEP),
             F.max(LAST_STEP).alias(LAST_STEP),
         )
+
+
+def _as_set(values: Column) -> Column:
+    return F.array_compact(F.array_distinct(values))

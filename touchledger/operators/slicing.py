@@ -9,7 +9,6 @@ sort key, so even a flood of rows within one second is split. They only decide w
 processed: every row is processed, and any choice of cut points gives the same result.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from touchledger.functions.constants import constant
+
 SLICE = "_slice"
 
 # Slices smaller than this cost more in planning than they save in waiting.
@@ -87,7 +88,7 @@ def _cut_points(sample: pd.DataFrame, spacing: int) -> pd.DataFrame:
 
 def _cuts_passed(place: Column, cuts: pd.DataFrame, schema: StructType) -> Column:
     """Count the cut points at or before `place`, by binary search in a constant array."""
-    points = F.from_json(F.lit(json.dumps(cuts.to_dict("records"))), ArrayType(schema))
+    points = constant(cuts.to_dict("records"), ArrayType(schema))
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def search(target: Column) -> Column:

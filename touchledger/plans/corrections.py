@@ -4,35 +4,19 @@ An update is the whole new version of an impression. The greatest `update_id` wi
 order in which batches come, so any step here may be repeated after a failure.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import Bucketing
 from touchledger.layers.silver import is_billed, standardize
-from touchledger.layers.touchpoints import campaign_touchpoints
-from touchledger.layers.user_journeys import user_journeys
 from touchledger.operators.joins import having_keys, without_keys
-from touchledger.plans.warehouse import Warehouse
+from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
 from touchledger.schemas import CONTEXT_FEATURES
 from touchledger.sources.revised import REMOVED, RevisedTable
 from touchledger.sources.scratch import materialize
 
-# The key of each gold layer, and how its rows are built from the impressions of whole users.
-GOLD_LAYERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "user_journeys": ("uid", user_journeys),
-    "campaign_touchpoints": ("impression_id", campaign_touchpoints),
-}
-
-
-def corrected(warehouse: Warehouse, layer: str) -> RevisedTable:
-    """The silver layer or a gold layer, together with the corrections made to it."""
-    location = (warehouse.spark, warehouse.path(layer), warehouse.read(layer).schema)
-    if layer == "silver":
-        return RevisedTable(*location, keys=["impression_id"], version="update_id")
-    return RevisedTable(*location, keys=[GOLD_LAYERS[layer][0]])
-
 
 def merge_updates(
     silver: RevisedTable, updates: DataFrame, bucketing: Bucketing = "nearest"
@@ -50,24 +34,21 @@ def merge_batch_by_batch(
         merge_updates(silver, updates.where(F.col("batch_no") == batch_no), bucketing)
 
 
-def refresh_gold(
-    warehouse: Warehouse, updates: DataFrame, layers: Sequence[str] = tuple(GOLD_LAYERS)
-) -> None:
+def refresh_gold(warehouse: Warehouse, updates: DataFrame, gold: Sequence[str] = USUAL_GOLD) -> None:
     """Recompute the gold rows of the users whom `updates`, once merged into silver, affect.
 
     Those are the users of any version of an updated impression, old or new. Silver remembers old
     versions until it is compacted, so refresh before compacting.
     """
-    silver = corrected(warehouse, "silver")
-    updated = materialize(updates.select("impression_id").distinct())
-    versions = having_keys(silver.history(), updated, ["impression_id"])
+    silver = warehouse.table("silver")
+    versions = having_keys(silver.history(), updates, ["impression_id"])
     users = materialize(versions.select("uid").distinct())
     touches = materialize(having_keys(silver.read().drop(*CONTEXT_FEATURES), users, ["uid"]))
 
-    for layer in layers:
-        key, build = GOLD_LAYERS[layer]
-        table = corrected(warehouse, layer)
-        gone = without_keys(users if key == "uid" else updated, touches.select(key).distinct(), [key])
-        removals = gone.withColumn(REMOVED, F.lit(True))
-        changes = build(touches).unionByName(removals, allowMissingColumns=True)
+    for layer in gold:
+        table = warehouse.table(layer)
+        rebuilt = materialize(GOLD_LAYERS[layer].build(touches))
+        former = having_keys(table.read(), users, ["uid"]).select(*table.keys)
+        removals = without_keys(former, rebuilt, table.keys).withColumn(REMOVED, F.lit(True))
+        changes = rebuilt.unionByName(removals, allowMissingColumns=True)
         table.append(changes.withColumn(table.version, F.lit(table.next_version())))

@@ -4,7 +4,7 @@ Every stage reads the stored output of the one before, so an interrupted run can
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
@@ -16,27 +16,24 @@ from touchledger.functions.log_lines import TAB_SEPARATED, LogFormat
 from touchledger.functions.measures import sum_or_zero
 from touchledger.layers.bronze import ingest
 from touchledger.layers.silver import clean
-from touchledger.layers.touchpoints import campaign_touchpoints
-from touchledger.layers.user_journeys import user_journeys
 from touchledger.operators.reports import side_by_side
-from touchledger.plans.warehouse import LAYER_FOLDERS, Warehouse
+from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
 from touchledger.quality import profiles
 
-DERIVED_LAYERS = ("silver", "user_journeys", "campaign_touchpoints")
-
 
 @dataclass(frozen=True)
 class EtlRun:
-    """What a run leaves behind: its warehouse, the quality report and the layers that it wrote."""
+    """What a run leaves behind: its layers, those of them that it wrote, and the quality report."""
 
     warehouse: Warehouse
-    report: dict[str, Any]
+    layers: tuple[str, ...]
     rebuilt: tuple[str, ...]
+    report: dict[str, Any]
 
     @property
     def locations(self) -> dict[str, str]:
         """The path of each layer and of the report."""
-        paths = {layer: self.warehouse.path(layer) for layer in LAYER_FOLDERS}
+        paths = {layer: self.warehouse.path(layer) for layer in self.layers}
         return {**paths, "quality_report": self.warehouse.report_path}
 
 
@@ -47,41 +44,45 @@ def run_etl(
     *,
     single_delivery: bool = False,
     log_format: LogFormat = TAB_SEPARATED,
+    gold: Sequence[str] = USUAL_GOLD,
     bucketing: Bucketing = "nearest",
 ) -> EtlRun:
-    """Build all layers below `output` from the deliveries in `source`, replacing earlier ones."""
+    """Build the layers below `output` from the deliveries in `source`, replacing earlier ones."""
     warehouse = Warehouse(spark, output)
     bronze_path = warehouse.path("bronze")
     ingest(spark, source, bronze_path, single_delivery=single_delivery, log_format=log_format)
     warehouse.seal("bronze")
-    rest = resume_etl(spark, output, bucketing=bucketing)
-    return EtlRun(warehouse, rest.report, ("bronze", *rest.rebuilt))
+    run = resume_etl(spark, output, gold=gold, bucketing=bucketing)
+    return replace(run, rebuilt=("bronze", *run.rebuilt))
 
 
-def resume_etl(spark: SparkSession, output: str, *, bucketing: Bucketing = "nearest") -> EtlRun:
-    """Finish a run whose bronze layer is stored. Whatever the report finds, the layers are built."""
+def resume_etl(
+    spark: SparkSession,
+    output: str,
+    *,
+    gold: Sequence[str] = USUAL_GOLD,
+    bucketing: Bucketing = "nearest",
+) -> EtlRun:
+    """Finish a run whose bronze layer is stored. No finding of the report holds a layer back."""
     warehouse = Warehouse(spark, output)
-    rebuilt = build_layers(warehouse, bucketing=bucketing)
+    rebuilt = build_layers(warehouse, gold, bucketing)
     report = profiles.quality_report(warehouse.read("bronze"))
-    return EtlRun(warehouse, profiles.save_quality_report(report, warehouse.report_path), rebuilt)
+    figures = profiles.save_quality_report(report, warehouse.report_path)
+    return EtlRun(warehouse, ("bronze", "silver", *gold), rebuilt, figures)
 
 
 def build_layers(
-    warehouse: Warehouse, through: str = DERIVED_LAYERS[-1], bucketing: Bucketing = "nearest"
+    warehouse: Warehouse, gold: Sequence[str] = USUAL_GOLD, bucketing: Bucketing = "nearest"
 ) -> tuple[str, ...]:
-    """Write the derived layers up to `through` that are unfinished or stale; return their names."""
-    stages = {
-        "silver": ("bronze", partial(clean, bucketing=bucketing)),
-        "user_journeys": ("silver", user_journeys),
-        "campaign_touchpoints": ("silver", campaign_touchpoints),
-    }
+    """Write silver and the `gold` layers where unfinished or stale; return the names of those."""
     build_ids = {"bronze": warehouse.build_id("bronze")}
     if build_ids["bronze"] is None:
         raise FileNotFoundError(f"{warehouse.root} holds no finished bronze layer to build on")
 
+    stages = [("silver", "bronze", partial(clean, bucketing=bucketing))]
+    stages += [(layer, "silver", GOLD_LAYERS[layer].build) for layer in gold]
     rebuilt = []
-    for layer in DERIVED_LAYERS[: DERIVED_LAYERS.index(through) + 1]:
-        source, build = stages[layer]
+    for layer, source, build in stages:
         recipe = f"{source} {build_ids[source]}, {bucketing} time buckets"
         if warehouse.build_id(layer, recipe) is None:
             warehouse.store(layer, build(warehouse.read(source)), recipe)
@@ -115,8 +116,9 @@ def reconcile(run: EtlRun) -> DataFrame:
     """
 
     def totals(layer: str) -> DataFrame:
-        per_user = layer == "user_journeys"
-        return run.warehouse.read(layer).agg(
+        table = run.warehouse.read(layer)
+        per_user = "total_impressions" in table.columns
+        return table.agg(
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
             sum_or_zero("total_impressions" if per_user else F.lit(1)).alias("impressions_covered"),
@@ -124,4 +126,4 @@ def reconcile(run: EtlRun) -> DataFrame:
             F.lit(layer in run.rebuilt).alias("rebuilt"),
         )
 
-    return reduce(DataFrame.unionByName, map(totals, LAYER_FOLDERS))
+    return reduce(DataFrame.unionByName, map(totals, run.layers))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.layers.silver import read_silver
 from touchledger.plans import corrections, summary
-from touchledger.plans.warehouse import Warehouse
+from touchledger.plans.warehouse import GOLD_LAYERS, Warehouse
 from touchledger.sources import filesystem
 from touchledger.sources.scratch import scratch_folder
 from touchledger.sources.sinks import read_document, write_document
@@ -20,9 +20,9 @@ def eda_summary_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table, then merge the batches of corrections into it one after another."""
-    silver = corrections.corrected(_warehouse_with_silver(spark, data_dir, output), "silver")
+    silver = _warehouse_with_silver(spark, data_dir, output).table("silver")
     corrections.merge_batch_by_batch(silver, read_input(spark, data_dir, "impression_updates"))
-    return silver.read()
+    return silver.read_with_version()
 
 
 def user_journeys_refresh(
@@ -49,11 +49,9 @@ def _built_and_refreshed(
     spark: SparkSession, data_dir: str, output: str | None, layer: str
 ) -> DataFrame:
     warehouse = _warehouse_with_silver(spark, data_dir, output)
-    _, build = corrections.GOLD_LAYERS[layer]
-    warehouse.store(layer, build(warehouse.read("silver")))
+    warehouse.store(layer, GOLD_LAYERS[layer].build(warehouse.read("silver")))
 
     updates = read_input(spark, data_dir, "impression_updates")
-    corrections.merge_updates(corrections.corrected(warehouse, "silver"), updates)
+    corrections.merge_updates(warehouse.table("silver"), updates)
     corrections.refresh_gold(warehouse, updates, [layer])
-    table = corrections.corrected(warehouse, layer)
-    return table.read().drop(table.version)
+    return warehouse.read(layer)

@@ -1,18 +1,37 @@
 """Where the layers are stored, and how a finished layer is told from a half-written one."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.layers.touchpoints import campaign_touchpoints
+from touchledger.layers.user_journeys import journey_segments, user_journeys
 from touchledger.sources import filesystem, sinks
+from touchledger.sources.revised import RevisedTable
 
-# The folder of each layer below the root of a warehouse.
+
+class GoldLayer(NamedTuple):
+    """The keys of a gold table, and how its rows are built from the silver rows of whole users."""
+
+    keys: tuple[str, ...]
+    build: Callable[[DataFrame], DataFrame]
+
+
+GOLD_LAYERS = {
+    "user_journeys": GoldLayer(("uid",), user_journeys),
+    "journey_segments": GoldLayer(("uid", "segment_no"), journey_segments),
+    "campaign_touchpoints": GoldLayer(("impression_id",), campaign_touchpoints),
+}
+USUAL_GOLD = ("user_journeys", "campaign_touchpoints")
+
+# Bronze is named like an input table, so that `<root>/bronze` is a data folder for the queries.
 LAYER_FOLDERS = {
-    "bronze": "bronze/raw_impressions",
-    "silver": "silver/clean_impressions",
-    "user_journeys": "gold/user_journeys",
-    "campaign_touchpoints": "gold/campaign_touchpoints",
+    "bronze": "bronze/impressions.parquet",
+    "silver": "silver/clean_impressions.parquet",
+    **{layer: f"gold/{layer}.parquet" for layer in GOLD_LAYERS},
 }
 
 QUALITY_REPORT = "reports/data_quality_report.json"
@@ -42,8 +61,17 @@ class Warehouse:
         return filesystem.join(self.root, LAYER_FOLDERS[layer])
 
     def read(self, layer: str) -> DataFrame:
-        """A layer as it was built, without later corrections."""
-        return sinks.read_table(self.spark, self.path(layer))
+        """The current rows of a layer, with any corrections applied."""
+        if layer == "bronze":
+            return sinks.read_table(self.spark, self.path(layer))
+        return self.table(layer).read()
+
+    def table(self, layer: str) -> RevisedTable:
+        """Silver or a gold layer as a table that takes corrections. Bronze never changes."""
+        schema = sinks.read_table(self.spark, self.path(layer)).schema
+        if layer == "silver":
+            return RevisedTable(self.spark, self.path(layer), schema, ["impression_id"], "update_id")
+        return RevisedTable(self.spark, self.path(layer), schema, GOLD_LAYERS[layer].keys)
 
     def store(self, layer: str, rows: DataFrame, recipe: str | None = None) -> None:
         """Write and seal a layer, in place of an earlier one."""

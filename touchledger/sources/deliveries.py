@@ -18,7 +18,10 @@ from touchledger.sources.hidden_files import is_hidden, read_hidden_lines
 LOG_SUFFIXES = (".tsv", ".csv")
 
 MIN_SPLIT_BYTES = 4 * 2**20
-MAX_SPLIT_BYTES = 256 * 2**20
+USUAL_SPLIT_BYTES = 256 * 2**20
+
+# Beyond this many, which is 256 TB at the usual size, splits grow instead of multiplying.
+MAX_SPLITS = 2**20
 
 _LISTING = pa.schema(
     {
@@ -86,9 +89,10 @@ def discover(spark: SparkSession, location: str, single_delivery: bool = False)
 
 
 def split_size(spark: SparkSession, logs: Sequence[Row]) -> int:
-    """The number of bytes per task that keeps all cores busy on these logs."""
-    per_core = sum(log.size_bytes for log in logs) // spark.sparkContext.defaultParallelism + 1
-    return min(max(per_core, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+    """The number of bytes per task that reads these logs in full waves over all cores."""
+    total, cores = sum(log.size_bytes for log in logs), spark.sparkContext.defaultParallelism
+    waves = total // (cores * USUAL_SPLIT_BYTES) + 1
+    return max(total // min(waves * cores, MAX_SPLITS) + 1, MIN_SPLIT_BYTES)
 
 
 def one_split_per_task(split_bytes: int) -> dict[str, str]:

@@ -41,6 +41,10 @@ class RevisedTable:
     version: str = "revision"
 
     def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_with_version().drop(self.version)
+
+    def read_with_version(self) -> DataFrame:
         """The current rows with their version, which is null for rows that never changed."""
         return self._current(self._generation()).where(_is_present()).drop(REMOVED)
 
@@ -54,8 +58,8 @@ class RevisedTable:
 
     def append(self, changes: DataFrame) -> None:
         """Store changes that are known not to be older than what the table holds."""
-        complete = self._read(None).unionByName(changes, allowMissingColumns=True)
-        append_rows(complete, self._changes_path(self._generation()))
+        versioned = changes.withColumn(self.version, F.col(self.version).cast("long"))
+        append_rows(versioned, self._changes_path(self._generation()))
 
     def merge(self, changes: DataFrame) -> None:
         """Store the newest change of each key, unless the table has seen one at least as new."""
@@ -76,6 +80,8 @@ class RevisedTable:
 
     def _current(self, generation: int) -> DataFrame:
         snapshot = self._read(self._snapshot_path(generation))
+        if not filesystem.exists(self.spark, self._changes_path(generation)):
+            return snapshot
         changes = self._read(self._changes_path(generation))
         unchanged = without_keys(snapshot, changes, self.keys)
         return unchanged.unionByName(newest_per_key(changes, self.keys, self.version))
@@ -98,7 +104,7 @@ class RevisedTable:
     def _changes_path(self, generation: int) -> str:
         return filesystem.join(self.path, "_revisions", str(generation), "changes")
 
-    def _read(self, path: str | None) -> DataFrame:
+    def _read(self, path: str) -> DataFrame:
         marks = [StructField(self.version, LongType()), StructField(REMOVED, BooleanType())]
         return read_if_present(self.spark, path, StructType([*self.schema, *marks]))
 

@@ -15,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new shared folder that lasts as long as the Spark application."""
-    folder = filesystem.join(_shared_folder(spark), f"{purpose}-{uuid4().hex}")
+    folder = filesystem.join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
@@ -23,13 +23,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, for plans that read them again."""
     spark = rows.sparkSession
-    folder = _shared_folder(spark)
+    folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may do without and gets its own."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:

@@ -44,12 +44,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, filesystem.join(path, "_SUCCESS"))
 
 
-def read_if_present(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
-    """Read a table in a given schema. Columns that it lacks are null; without it there are no rows."""
-    if path is not None and filesystem.exists(spark, path):
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table in a given schema. Columns that it lacks are null; if absent, it is empty."""
+    if filesystem.exists(spark, path):
         return spark.read.schema(schema).parquet(filesystem.literal(path))
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).limit(0).select(*nulls)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

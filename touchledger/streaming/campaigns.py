@@ -23,7 +23,7 @@ def maintain_campaign_hours(bronze: DataFrame, destination: Destination) -> Live
     writer = fresh.writeStream.outputMode("update").foreachBatch(partial(_add_batch, table))
     with session_settings(bronze.sparkSession, STATE_ON_DISK):
         query = destination.start(writer, "campaign_hours")
-    return LiveTable([query], lambda: table.read().drop(table.version))
+    return LiveTable([query], table.read)
 
 
 def _first_arrivals(bronze: DataFrame) -> DataFrame:
@@ -66,6 +66,6 @@ def _add_batch(table: RevisedTable, fresh: DataFrame, batch_id: int) -> None:
     """Add a micro-batch to the stored hours, but for those that an earlier try of it has stored."""
     version = F.col(table.version)
     is_due = F.bool_or(version.isNull()) & ~F.bool_or(version.eqNullSafe(batch_id))
-    together = table.read().unionByName(fresh, allowMissingColumns=True)
+    together = table.read_with_version().unionByName(fresh, allowMissingColumns=True)
     hours = _hourly_totals(together, is_due.alias("is_due"))
     store_batch(table, hours.where("is_due").drop("is_due"), batch_id)

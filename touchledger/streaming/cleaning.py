@@ -29,7 +29,9 @@ def clean_lines(
     silver = clean(
         records.select(F.col("line_id").alias("impression_id"), *typed_fields(F.col("fields")))
     )
-    rejected = lines.where(is_malformed(text, log_format)).select("*", *diagnosis(text, log_format))
+    rejected = lines.where(is_malformed(text, log_format)).select(
+        "line_id", "delivery", "file_path", *diagnosis(text, log_format), text
+    )
 
     def append(rows: DataFrame, table: str) -> StreamingQuery:
         options = {"path": destination.path(table), "compression": COMPRESSION}

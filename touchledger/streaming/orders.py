@@ -55,7 +55,7 @@ def maintain_matched_orders(
     table = destination.table("matched_orders", layout, ["conversion_id"])
     writer = arrivals.writeStream.foreachBatch(partial(_match_batch, table, destination.path("clicks")))
     query = destination.start(writer, "matched_orders")
-    return LiveTable([query], lambda: table.read().drop(table.version))
+    return LiveTable([query], table.read)
 
 
 def _match_batch(table: RevisedTable, clicks_path: str, arrivals: DataFrame, batch_id: int) -> None:

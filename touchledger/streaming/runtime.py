@@ -85,4 +85,4 @@ def maintain_aggregate(
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch_id: store_batch(table, rows, batch_id)
     )
-    return LiveTable([destination.start(writer, name)], lambda: table.read().drop(table.version))
+    return LiveTable([destination.start(writer, name)], table.read)
