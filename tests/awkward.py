@@ -22,15 +22,16 @@ EDGE_SECONDS = (0, 1800, 5400, 19800, 43200, 43201, 81000, 81001, 84600, 129600,
 
 # Deliberately corrupted numbers, and unusual spellings of sound ones.
 ODD_NUMBERS = (
-    "", " 1", "1 ", "+1", "-0", "-1", "2", "01", "1.", ".5", "1.5", "1e3", "1E+3", "1e-400", "1e400",
-    "NaN", "inf", "0x1", "1d", "1_0", "\u0661", "0,25", "9223372036854775807", "9223372036854775808",
-    "-9223372036854775809", "0" * 30 + "5",
+    "", " 1", "1 ", "+1", "-0", "-1", "2", "01", "1.", ".5", "1.5", "1e3", "1E+3", "1e-400",
+    "1e400", "NaN", "inf", "0x1", "1d", "1_0", "\u0661", "0,25", "9223372036854775807",
+    "9223372036854775808", "-9223372036854775809", "0" * 30 + "5",
 )
 
 
 def random_impression(rng: random.Random) -> dict:
     def some_id(prefix: str, count: int) -> str | None:
-        return rng.choice([f"{prefix}-hot", rng.choice(ODD_TEXTS), f"{prefix}{rng.randrange(count)}"])
+        odd, plain = rng.choice(ODD_TEXTS), f"{prefix}{rng.randrange(count)}"
+        return rng.choice([f"{prefix}-hot", odd, plain])
 
     timestamp = rng.choice([rng.choice(EDGE_SECONDS), rng.randrange(2_592_000)])
     wait = rng.choice([-50, 0, 3600, 604_800, 2_592_000, 2_592_001, rng.randrange(700_000)])

@@ -74,7 +74,8 @@ def chance_of_conversion(journeys: dict, removed: str | None = None) -> float:
         target = "loss" if removed is not None and target == f"campaign {removed}" else target
         moves[names.index(origin), names.index(target)] += count
     moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
-    return np.linalg.inv(np.eye(len(names)) - moves)[names.index("start"), names.index("conversion")]
+    visits = np.linalg.inv(np.eye(len(names)) - moves)
+    return visits[names.index("start"), names.index("conversion")]
 
 
 def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:

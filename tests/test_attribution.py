@@ -96,12 +96,13 @@ class TestDecayFit:
         self.check(silver_of(spark, *rows), rows)
 
     def check(self, silver, observed):
-        found, campaigns = by_key(decay.fit_decay(silver), "campaign"), grouped(observed, "campaign")
+        found = by_key(decay.fit_decay(silver), "campaign")
+        campaigns = grouped(observed, "campaign")
         assert found.keys() == campaigns.keys()
         for name, rows in campaigns.items():
-            days = np.array([row["conversion_timestamp"] - row["timestamp"] for row in rows]) / 86400
+            delays = np.array([row["conversion_timestamp"] - row["timestamp"] for row in rows])
             credited = np.array([row["attribution"] == 1 for row in rows])
-            rate = self.most_likely_rate(days, credited)
+            rate = self.most_likely_rate(delays / 86400, credited)
             _, observations, attributed, *fit = found[name].values()
             assert (observations, attributed) == (len(rows), credited.sum())
             assert fit == (pytest.approx([rate, log(2) / rate], rel=1e-9) if rate else [rate, None])

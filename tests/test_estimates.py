@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.brute_force import grouped, having
-from tests.support import assert_same_table, by_key, column, records, run_sql, silver_of
+from tests.support import assert_same_table, by_key, column, impression, records, run_sql, silver_of
 from touchledger.campaigns import audience, budget, spend, uncertainty
 from touchledger.catalog import all_queries
 from touchledger.definitions import expand, has_definition
@@ -25,8 +25,8 @@ def test_cardinalities_are_within_five_percent(traffic):
 
 
 def test_reach_is_within_five_percent(traffic):
-    rows = [{**row, "day": round(row["timestamp"] / 86400)} for row in having(traffic.billed, "uid")]
-    days = dict(grouped(rows, "campaign", "day"))
+    rows = [{**row, "day": round(row["timestamp"] / 86400)} for row in traffic.billed]
+    days = dict(grouped(having(rows, "uid"), "campaign", "day"))
     found = by_key(audience.rolling_reach(traffic.silver), "campaign", "day_number")
     assert found.keys() == days.keys()
     for (campaign, day), estimate in found.items():
@@ -53,15 +53,17 @@ def test_price_quantiles_are_within_half_a_percent_in_rank(traffic):
 class TestCpaIntervals:
     def check(self, silver, rows):
         """Compare with a plain bootstrap that draws the users themselves."""
-        found, rng, misses = by_key(uncertainty.cpa_intervals(silver), "campaign"), np.random.default_rng(1), 0
+        found = by_key(uncertainty.cpa_intervals(silver), "campaign")
+        rng, misses = np.random.default_rng(1), 0
         for campaign, shown in grouped(having(rows, "uid", "campaign"), "campaign").items():
             users = grouped(shown, "uid").values()
             costs = np.array([sum(row["cost"] for row in own) for own in users])
             wins = np.array([sum(row["attribution"] for row in own) for own in users])
             assert (campaign in found) == ((wins > 0).sum() >= 5)
             if campaign in found:
-                _, *exact, low, high = found[campaign].values()
-                assert exact == pytest.approx([len(users), (wins > 0).sum(), costs.sum() / wins.sum()])
+                _, *counts, cpa, low, high = found[campaign].values()
+                assert counts == [len(users), (wins > 0).sum()]
+                assert cpa == pytest.approx(costs.sum() / wins.sum())
                 draws = (rng.integers(len(users), size=len(users)) for _ in range(3000))
                 cpas = [costs[draw].sum() / max(wins[draw].sum(), 1e-9) for draw in draws]
                 edges = np.percentile(cpas, [0.5, 6, 94, 99.5])
@@ -75,7 +77,7 @@ class TestCpaIntervals:
     def test_hold_when_users_far_outnumber_the_buckets(self, spark):
         rng = np.random.default_rng(2)
         rows = [
-            {"uid": str(uid), "campaign": "A", "cost": rng.exponential(), "attribution": int(uid < 600)}
+            impression(uid=str(uid), cost=rng.exponential(), attribution=int(uid < 600))
             for uid in rng.integers(15_000, size=30_000)
         ]
         assert self.check(silver_of(spark, *rows), rows) == (0, 1)
@@ -102,13 +104,15 @@ class TestBudget:
             ) using (campaign)
             where campaign is not null
         """
-        assert_same_table(budget.response_curves(awkward.silver), run_sql(expand(curves), awkward_data))
+        expected = run_sql(expand(curves), awkward_data)
+        assert_same_table(budget.response_curves(awkward.silver), expected)
 
     def test_no_transfer_of_spend_would_gain_anything(self, traffic):
         plan = budget.reallocate(budget.response_curves(traffic.silver)).toArrow().to_pandas()
         factor = plan.new_spend / plan.spend
         assert plan.new_spend.sum() == pytest.approx(plan.spend.sum(), rel=1e-11)
-        assert factor.between(0.5 - 1e-12, 2 + 1e-12).all() and (factor[plan.credit == 0] == 1).all()
+        assert factor.between(0.5 - 1e-12, 2 + 1e-12).all()
+        assert (factor[plan.credit == 0] == 1).all()
         expected = plan.credit * factor**plan.response_exponent
         assert list(plan.expected_conversions) == pytest.approx(list(expected))
 
@@ -116,8 +120,8 @@ class TestBudget:
         assert gain[factor < 2 - 1e-9].max() <= gain[factor > 0.5 + 1e-9].min() * (1 + 1e-9)
 
     def test_square_root_returns_are_split_by_squared_credit(self, spark):
-        curves = pa.table({"spend": [25.0] * 2, "credit": [3.0, 4.0], "response_exponent": [0.5] * 2})
-        plan = budget.reallocate(spark.createDataFrame(curves))
+        curves = {"spend": [25.0, 25.0], "credit": [3.0, 4.0], "response_exponent": [0.5, 0.5]}
+        plan = budget.reallocate(spark.createDataFrame(pa.table(curves)))
         assert column(plan, "new_spend", "credit") == pytest.approx([18, 32])
 
 

@@ -3,9 +3,12 @@
 import gzip
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.awkward import HEADER
 from tests.support import assert_same_table, by_key, column, log_line, write_files
+from touchledger.functions.log_lines import LogFormat
 from touchledger.layers.bronze import ingest
 from touchledger.schemas import IMPRESSIONS
 from touchledger.sources.deliveries import discover
@@ -72,8 +75,27 @@ def test_a_log_read_in_many_splits_comes_back_unchanged(spark, sample_data, tmp_
     assert_same_table(bronze, rows.add_column(0, "impression_id", [range(1, len(rows) + 1)]))
 
 
+def test_ids_are_the_same_when_every_task_is_lost_once(spark, tmp_path):
+    @F.udf("boolean")
+    def survives(line):
+        if "\t7\t" in line and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+        return True
+
+    class UnluckyFormat(LogFormat):
+        def is_record(self, line):
+            return super().is_record(line) & survives(line)
+
+    uids = [str(number % 10) for number in range(90)]
+    source = write_files(tmp_path / "raw", {"a/log.tsv": lines_for(*uids)})
+    options = {"log_format": UnluckyFormat(), "split_bytes": 2000}
+    bronze = ingest(spark, source, str(tmp_path / "bronze"), **options).table
+    assert sorted(bronze.select("impression_id", "uid").collect()) == list(enumerate(uids, 1))
+
+
 def test_unusual_file_names(spark, tmp_path):
-    names = ["a b.tsv", "100%20.tsv", "[1]{a,b}*?.tsv", "k=v/#1.tsv", "_old/x.tsv", ".x.tsv", "_ y.tsv"]
+    names = ["a b.tsv", "100%20.tsv", "[1]{a,b}*?.tsv", "k=v/#1.tsv", "_old/x.tsv", "été.tsv"]
+    names += [".x.tsv", "_ y%.tsv", "_été.tsv", "at 12:00.tsv", "12:00/log.tsv", "a\\b.tsv"]
     files = {f"{number}/{name}": lines_for(name) for number, name in enumerate(names)}
     bronze = ingest(spark, write_files(tmp_path / "raw", files), str(tmp_path / "out [1]")).table
     assert column(bronze, "uid", "impression_id") == names

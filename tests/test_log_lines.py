@@ -49,7 +49,8 @@ def test_every_odd_spelling_in_every_numeric_field(spark):
 def test_text_is_kept_exactly_and_empty_text_is_null(spark):
     lines = lines_of(spark, [log_line(uid=text, cat9=text) + "\r" for text in ODD_TEXTS])
     parsed = lines.orderBy("number").select(*typed_fields(TAB_SEPARATED.fields(F.col("line"))))
-    assert records(parsed) == [impression(uid=text or None, cat9=text or None) for text in ODD_TEXTS]
+    expected = [impression(uid=text or None, cat9=text or None) for text in ODD_TEXTS]
+    assert records(parsed) == expected
 
 
 def test_only_one_carriage_return_is_dropped(spark):

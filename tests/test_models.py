@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, having, mean_log_loss, roc_area, shapley_by_coalition_size
-from tests.support import by_key, column, records, silver_of
+from tests.support import by_key, column, silver_of
 from touchledger.models import effects, platform_credit, queries, response, sequence
 from touchledger.models.classifier import TRAINING_END
 
@@ -17,7 +17,9 @@ class TestPredictions:
         "query, outcome, least_auc",
         [(queries.click_model, "click", 0.62), (queries.conversion_model, "conversion", 0.58)],
     )
-    def test_later_impressions(self, spark, sample, sample_data, tmp_path, query, outcome, least_auc):
+    def test_later_impressions(
+        self, spark, sample, sample_data, tmp_path, query, outcome, least_auc
+    ):
         scores = query(spark, str(sample_data / "sf0.01"), str(tmp_path))
         ids, labels, chances = scores.toArrow().to_pydict().values()
         later = [row for row in sample.billed if row["timestamp"] >= TRAINING_END]
@@ -33,9 +35,10 @@ class TestPredictions:
     def test_later_paths(self, spark, sample, sample_data, tmp_path):
         scores = queries.attribution_label_model(spark, str(sample_data / "sf0.01"), str(tmp_path))
         ids, labels, chances = scores.toArrow().to_pydict().values()
+        paths = grouped(having(sample.billed, "conversion_id"), "conversion_id")
         assert dict(zip(ids, labels)) == {
             path: max(row["attribution"] for row in rows)
-            for path, rows in grouped(having(sample.billed, "conversion_id"), "conversion_id").items()
+            for path, rows in paths.items()
             if rows[0]["timestamp"] >= TRAINING_END
         }
         assert roc_area(labels, chances) >= 0.75

@@ -233,7 +233,8 @@ class TestShapleyValues:
         return with_shapley_value(players, ["game"], "chance", slices)
 
     def test_equal_those_from_all_coalitions(self, spark, either_way):
-        games = [[0.3], [1.0], [1.0, 1.0, 0.2], [1e-9, 0.5], [0.0, 0.9], [n / 11 for n in range(11)]]
+        games = [[0.3], [1.0], [1.0, 1.0, 0.2], [1e-9, 0.5], [0.0, 0.9]]
+        games.append([seat / 11 for seat in range(11)])
         found = column(self.players(spark, games), "shapley_value", "game", "seat")
         expected = [value for chances in games for value in shapley_by_coalitions(chances)]
         assert found == pytest.approx(expected, rel=1e-10)

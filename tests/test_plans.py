@@ -106,7 +106,7 @@ class TestCorrections:
         expected = run_sql(sql_definition("silver_upsert"), awkward_data)
         assert_same_table(silver.read_with_version(), expected)
 
-    def test_a_repeated_refresh_equals_a_rebuild_and_spares_others(self, warehouse, updates, awkward):
+    def test_refreshing_equals_a_rebuild_and_spares_other_users(self, warehouse, updates, awkward):
         gold = ("user_journeys", "journey_segments")
         for layer in gold:
             warehouse.store(layer, GOLD_LAYERS[layer].build(warehouse.read("silver")))
@@ -142,7 +142,9 @@ class TestSummary:
             "attribution_baseline": rows(
                 "attribution_summary", "* exclude (clickless_conversion_pct, investigate)"
             ),
-            "user_journey_stats": rows("journey_length_stats", "* exclude status", "status = 'All'"),
+            "user_journey_stats": rows(
+                "journey_length_stats", "* exclude status", "status = 'All'"
+            ),
             wait: rows("time_to_conversion_stats", f"median_hours as {wait}"),
             gap: rows("cpa_vs_cpo_gap", f"gap_pct as {gap}"),
         }

@@ -58,12 +58,13 @@ def test_malformed_lines_reach_the_quarantine_once(spark, awkward_data, tmp_path
     for _ in range(2):
         stream_raw_to_silver(spark, str(awkward_data), str(tmp_path))
     rejects = f"select * exclude line_no from ({sql_definition('raw_line_rejects')})"
-    assert_same_table(spark.read.parquet(str(tmp_path / "quarantine")), run_sql(rejects, awkward_data))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_table(quarantine, run_sql(rejects, awkward_data))
 
 
 def test_a_click_that_comes_after_its_order_revises_the_match(spark, tmp_path):
     data_dir = tmp_path / "data"
-    at_the_order, in_time = numbered([{"click": 1, "timestamp": 100}, {"click": 1, "timestamp": 40}])
+    at_the_order, in_time = numbered({"click": 1, "timestamp": time} for time in (100, 40))
     order = {"conversion_id": "o", "uid": "u", "order_timestamp": 100, "revenue": 5.0}
     add_file(data_dir, "conversion_orders", [order, order])
 
@@ -79,7 +80,8 @@ def test_a_click_that_comes_after_its_order_revises_the_match(spark, tmp_path):
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
     add_file(tmp_path, "impressions", numbered([{"timestamp": 2_000_000}]))
     bronze = stream_input(spark, str(tmp_path), "impressions", bytes_per_batch=1)
-    live = monitor_quality(bronze, runtime.Destination(str(tmp_path / "stream"), "100 milliseconds"))
+    destination = runtime.Destination(str(tmp_path / "stream"), "100 milliseconds")
+    live = monitor_quality(bronze, destination)
     try:
         live.queries[0].processAllAvailable()
         assert column(live.read(), "meets_expectations") == [True]

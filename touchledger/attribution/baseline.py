@@ -96,7 +96,10 @@ def by_journey_position(silver: DataFrame, favoured_pct: float = 70) -> DataFram
         .select(F.inline("parts"))
         .where(F.col("rows") > 0)
         .groupBy("position_type")
-        .agg(F.sum("rows").alias("total_impressions"), F.sum("hits").alias("attributed_impressions"))
+        .agg(
+            F.sum("rows").alias("total_impressions"),
+            F.sum("hits").alias("attributed_impressions"),
+        )
         .withColumn("attribution_rate", percent("attributed_impressions", "total_impressions"))
     )
 

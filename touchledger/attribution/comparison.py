@@ -32,9 +32,8 @@ def model_agreement(silver: DataFrame) -> DataFrame:
         (2 * F.count_if(F.col("clicks") > 0) >= F.count("*")).alias("shapley"),
         F.bool_or("credited").alias("credited"),
     )
-    scores = [
-        F.struct(*agreement_scores(F.col(model), F.col("credited"))).alias(model) for model in MODELS
-    ]
+    credited = F.col("credited")
+    scores = [F.struct(*agreement_scores(F.col(model), credited)).alias(model) for model in MODELS]
     return paths.agg(*scores).unpivot([], None, "model", "scores").select("model", "scores.*")
 
 
@@ -69,9 +68,10 @@ def undervalued(silver: DataFrame) -> DataFrame:
     Last-click credit falls back on the last touch where nothing was clicked. `middle_share` tells
     how much of a campaign's work is done in mid-path, where such credit rarely reaches.
     """
-    baseline, shapley, touches = F.count_if("has_last_click"), F.sum("shapley_credit"), F.col("touches")
+    baseline, shapley = F.count_if("has_last_click"), F.sum("shapley_credit")
+    touches, ends = F.col("touches"), F.col("first_touch_credit") + F.col("last_touch_credit")
     # The only touch of a path is both of its ends.
-    middle = F.greatest(touches - F.col("first_touch_credit") - F.col("last_touch_credit"), F.lit(0))
+    middle = F.greatest(touches - ends, F.lit(0))
     return (
         path_roles(silver)
         .where("platform_attributed")

@@ -24,4 +24,6 @@ def shapley_credit(silver: DataFrame) -> DataFrame:
     players = look_up(members, chances, ["campaign"])
     valued = with_shapley_value(players, ["conversion_id"], "conversion_chance")
     credits = credit_in_proportion(valued.withColumnRenamed("shapley_value", "weight"))
-    return credits.join(chances, "campaign").select("campaign", "paths", "conversion_chance", "credit")
+    return credits.join(chances, "campaign").select(
+        "campaign", "paths", "conversion_chance", "credit"
+    )

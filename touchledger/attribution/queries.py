@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.attribution import baseline, comparison, cooperation, decay, markov, rules
 from touchledger.layers.silver import read_silver
 from touchledger.layers.touchpoints import campaign_touchpoints
-from touchledger.sources.sinks import publish
+from touchledger.sources.sinks import publish, stage
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def gold_attributed_conversions(
 ) -> DataFrame:
     """Store each conversion's split between campaigns by four models, from stored touchpoints."""
     touchpoints = campaign_touchpoints(read_silver(spark, data_dir))
-    credits = rules.attributed_conversions(publish(touchpoints, None, "campaign_touchpoints"))
+    credits = rules.attributed_conversions(stage(touchpoints, "campaign_touchpoints"))
     return publish(credits, output, "attributed_conversions")
 
 

@@ -37,7 +37,7 @@ def path_roles(touches: DataFrame) -> DataFrame:
         )
     )
     closes, final_click = last == over_path(F.max(last)), over_path(F.max(last_click))
-    clicked_last = F.when(final_click.isNull(), closes).otherwise(last_click.eqNullSafe(final_click))
+    clicked_last = F.nvl2(final_click, last_click.eqNullSafe(final_click), closes)
     return roles.select(
         "conversion_id",
         "campaign",

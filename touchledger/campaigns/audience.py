@@ -43,29 +43,37 @@ def rolling_reach(silver: DataFrame, week: int = 7) -> DataFrame:
     ).drop("users")
 
 
+def campaigns_by_user(silver: DataFrame) -> DataFrame:
+    """For each user, the sorted `campaigns` they saw and whether they `converted`.
+
+    However busy a user is, the set is no larger than the catalogue. Impressions that lack a user or
+    a campaign take no part.
+    """
+    users = silver.where(is_identified()).groupBy("uid")
+    return users.agg(
+        F.sort_array(F.collect_set("campaign")).alias("campaigns"),
+        F.bool_or("conversion").alias("converted"),
+    ).drop("uid")
+
+
 def overlap(silver: DataFrame) -> DataFrame:
     """For every two campaigns with a user in common, exactly how much their audiences overlap.
 
     The counts are the user-by-campaign matrix multiplied with itself. Each task multiplies its own
     block of users and passes on only sums, so no user gives rise to rows of campaign pairs.
-    Impressions that lack a user or a campaign take no part.
     """
-    users = (
-        silver.where(is_identified())
-        .groupBy("uid")
-        .agg(F.collect_set("campaign").alias("campaigns"), F.bool_or("conversion").alias("converted"))
-    )
     shared = (
-        users.drop("uid")
+        campaigns_by_user(silver)
         .mapInArrow(_shared_counts, _SHARED)
         .groupBy("campaign_a", "campaign_b")
         .agg(F.sum("users").alias("shared_users"), F.sum("converters").alias("shared_converters"))
     )
     # What a campaign shares with itself is its audience.
     with_itself, common = F.col("campaign_a") == F.col("campaign_b"), F.col("shared_users")
+    audience = F.max(F.when(with_itself, common))
     audiences = {
-        f"users_{side}": F.max(F.when(with_itself, common)).over(Window.partitionBy(f"campaign_{side}"))
-        for side in "ab"
+        "users_a": audience.over(Window.partitionBy("campaign_a")),
+        "users_b": audience.over(Window.partitionBy("campaign_b")),
     }
     jaccard = (common / (F.col("users_a") + F.col("users_b") - common)).alias("jaccard")
     return (

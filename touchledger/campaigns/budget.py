@@ -27,18 +27,23 @@ TRIALS_PER_STEP = 2048
 
 
 def response_curves(silver: DataFrame) -> DataFrame:
-    """Each named campaign's `spend`, the `credit` it earns under linear attribution, and the
-    `response_exponent` by which that credit is taken to grow with spend.
+    """Each named campaign's `spend`, linear `credit` and `response_exponent`.
+
+    Credit is taken to grow like spend to the power of that exponent.
     """
+    credits = attributed_conversions(silver).groupBy("campaign")
     campaigns = side_by_side(
         ["campaign"],
         silver.groupBy("campaign").agg(*measures("spend")),
-        attributed_conversions(silver).groupBy("campaign").agg(F.sum("linear_credit").alias("credit")),
+        credits.agg(F.sum("linear_credit").alias("credit")),
         spend_elasticity(silver).select("campaign", "elasticity"),
     )
     exponent = clamp(F.coalesce("elasticity", F.lit(ASSUMED_EXPONENT)), *EXPONENT_RANGE)
     return campaigns.where(F.col("campaign").isNotNull()).select(
-        "campaign", "spend", F.zeroifnull("credit").alias("credit"), exponent.alias("response_exponent")
+        "campaign",
+        "spend",
+        F.zeroifnull("credit").alias("credit"),
+        exponent.alias("response_exponent"),
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.measures import CPO, measures, percent, settled
+from touchledger.functions.sketches import merge_group, quantile_sketch
 from touchledger.operators.distributions import describe
-from touchledger.operators.reports import with_constants
+from touchledger.operators.reports import side_by_side, with_constants
 from touchledger.operators.running import earlier, overall, with_running
 from touchledger.sources.scratch import materialize
 
@@ -17,27 +18,22 @@ def tiers_and_outliers(silver: DataFrame, fence_widths: float = 1.5) -> DataFram
 
     An outlier lies more than `fence_widths` interquartile ranges above the third quartile.
     """
-    campaigns = materialize(silver.groupBy("campaign").agg(*measures("impressions", "spend", "cpm")))
-    figures = ["spend", "cpm"]
-    described = describe(campaigns.unpivot([], figures, "figure", "value"), "value", "n", ["figure"])
-    norms = described.agg(
-        *(
-            F.max(F.when(F.col("figure") == name, F.struct(*described.columns))).alias(f"{name}s")
-            for name in figures
-        )
+    totals = measures("impressions", "spend", "cpm")
+    campaigns = materialize(silver.groupBy("campaign").agg(*totals))
+    norms = side_by_side(
+        [], *(describe(campaigns, figure, count_as="campaigns") for figure in ("spend", "cpm"))
     )
-    spend, spends, cpms = settled("spend"), F.col("spends"), F.col("cpms")
     tier = (
-        F.when(spend > settled(spends.p75_value), "high")
-        .when(spend < settled(spends.p25_value), "low")
+        F.when(settled("spend") > settled("p75_spend"), "high")
+        .when(settled("spend") < settled("p25_spend"), "low")
         .otherwise("mid")
     )
-    fence = cpms.p75_value + fence_widths * (cpms.p75_value - cpms.p25_value)
+    fence = F.col("p75_cpm") + fence_widths * (F.col("p75_cpm") - F.col("p25_cpm"))
     return with_constants(campaigns, norms).select(
         "campaign",
         "impressions",
         "spend",
-        percent("spend", spends.avg_value * spends.n).alias("spend_pct"),
+        percent("spend", F.col("avg_spend") * F.col("campaigns")).alias("spend_pct"),
         tier.alias("spend_tier"),
         "cpm",
         fence.alias("cpm_fence"),
@@ -63,15 +59,25 @@ def cost_deciles(silver: DataFrame) -> DataFrame:
     )
 
 
-def estimate_price_quantiles(silver: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quartiles and upper tail of cost and cpo per campaign, within 1 / `accuracy` in rank."""
-    prices = silver.withColumnRenamed(CPO, "cpo").unpivot(
-        "campaign", ["cost", "cpo"], "measure", "value"
+def estimate_price_quantiles(silver: DataFrame) -> DataFrame:
+    """Quartiles and upper tail of cost and cpo per campaign, within half a percent in rank."""
+    keys = ["campaign", "measure"]
+    parts = (
+        silver.withColumnRenamed(CPO, "cpo")
+        .unpivot("campaign", ["cost", "cpo"], "measure", "value")
+        .groupBy(*keys, merge_group())
+        .agg(
+            *measures("impressions"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            quantile_sketch(F.col("value")).alias("sketch"),
+        )
     )
-    quantiles = F.percentile_approx("value", list(PRICE_QUANTILES.values()), accuracy)
-    return prices.groupBy("campaign", "measure").agg(
-        *measures("impressions"),
-        F.min("value").alias("min_value"),
+    shares = F.lit(list(PRICE_QUANTILES.values()))
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
+    return parts.groupBy(*keys).agg(
+        F.sum("impressions").alias("impressions"),
+        F.min("least").alias("min_value"),
         *(quantiles[place].alias(name) for place, name in enumerate(PRICE_QUANTILES)),
-        F.max("value").alias("max_value"),
+        F.max("greatest").alias("max_value"),
     )

@@ -23,7 +23,8 @@ ship_with_tasks(__name__)
 BUCKETS = 2048
 
 _INTERVAL = (
-    "campaign string, users long, attributed_users long, cpa double, cpa_low double, cpa_high double"
+    "campaign string, users long, attributed_users long, "
+    "cpa double, cpa_low double, cpa_high double"
 )
 
 
@@ -64,5 +65,5 @@ def cpa_intervals(
         return pd.DataFrame([(*key, *counts, spend.sum() / acquisitions.sum(), *bounds)])
 
     evidence = F.sum("attributed_users").over(Window.partitionBy("campaign"))
-    proven = buckets.withColumn("evidence", evidence).where(F.col("evidence") >= min_attributed_users)
+    proven = buckets.withColumn("is_proven", evidence >= min_attributed_users).where("is_proven")
     return proven.groupBy("campaign").applyInPandas(interval, _INTERVAL)

@@ -1,12 +1,27 @@
-"""Mergeable sketches for counting different values."""
+"""Mergeable sketches of how many different values there are and of how they are distributed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error of 0.8% in a sketch of about 8 KB.
-PRECISION = 14
+DISTINCT_PRECISION = 14
+
+# Ranks are right to 0.14% in 99 cases of 100, in a sketch of about 50 KB.
+QUANTILE_RESOLUTION = 2048
+
+MERGE_GROUPS = 256
 
 
 def distinct_sketch(value: Column) -> Column:
     """A HyperLogLog sketch of the non-null values. They are hashed, or empty text would be lost."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), PRECISION)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
+
+
+def quantile_sketch(value: Column) -> Column:
+    """A KLL sketch of the non-null numbers."""
+    return F.kll_sketch_agg_double(value, QUANTILE_RESOLUTION)
+
+
+def merge_group() -> Column:
+    """An extra key for a first aggregation, so that no task merges the sketches of all others."""
+    return F.spark_partition_id() % MERGE_GROUPS

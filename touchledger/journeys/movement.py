@@ -28,9 +28,8 @@ def frequency_response(silver: DataFrame, last_exposure: int = 20) -> DataFrame:
 
 def transitions(silver: DataFrame) -> DataFrame:
     """For each campaign and the one seen next: how often, how soon and how often it converts."""
-    steps = with_running(
-        silver.where(is_identified()), ["uid"], TOUCH_ORDER, origin=previous("campaign", "timestamp")
-    )
+    touches = silver.where(is_identified())
+    steps = with_running(touches, ["uid"], TOUCH_ORDER, origin=previous("campaign", "timestamp"))
     moves = F.count("*")
     return (
         steps.where(F.col("origin").isNotNull())

@@ -16,7 +16,12 @@ from touchledger.operators.reports import percent_of_report
 
 # The reported windows, each with the longest wait in hours that it includes.
 WINDOWS = {
-    "0-1 hours": 1, "1-6 hours": 6, "6-24 hours": 24, "1-3 days": 72, "3-7 days": 168, "7+ days": inf
+    "0-1 hours": 1,
+    "1-6 hours": 6,
+    "6-24 hours": 24,
+    "1-3 days": 72,
+    "3-7 days": 168,
+    "7+ days": inf,
 }
 
 

@@ -102,8 +102,8 @@ def _numbered_records(lines: DataFrame, log_format: LogFormat, splits: Sequence[
     impression_id = F.col("counter") + constant(shifts, "array<long>")[F.col("task")]
 
     line = F.col("line")
-    records = lines.where(log_format.is_record(line)).select(log_format.fields(line).alias("fields"))
-    return _with_counter(records).select(
+    records = _with_counter(lines.where(log_format.is_record(line)))
+    return records.withColumn("fields", log_format.fields(line)).select(
         impression_id.alias("impression_id"), *typed_fields(F.col("fields"))
     )
 

@@ -15,8 +15,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.campaigns.audience import campaigns_by_user
 from touchledger.functions.measures import sum_or_zero
-from touchledger.functions.touches import is_identified
 from touchledger.operators import newton
 from touchledger.operators.sparse import SparseRows
 from touchledger.session import ship_with_tasks
@@ -58,12 +58,7 @@ def campaign_effects(silver: DataFrame, max_dense: int = newton.MAX_WEIGHTS) ->
 def _campaign_mixes(silver: DataFrame) -> DataFrame:
     """Users who saw the same set of campaigns are one example, counted with its converters."""
     return (
-        silver.where(is_identified())
-        .groupBy("uid")
-        .agg(
-            F.sort_array(F.collect_set("campaign")).alias("campaigns"),
-            F.bool_or("conversion").alias("converted"),
-        )
+        campaigns_by_user(silver)
         .groupBy("campaigns")
         .agg(F.count("*").alias("users"), F.count_if("converted").alias("converters"))
     )

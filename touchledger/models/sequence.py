@@ -33,6 +33,7 @@ from touchledger.operators.sparse import SparseRows
 from touchledger.schemas import TOUCH_ORDER
 from touchledger.session import ship_with_tasks
 from touchledger.sources.scratch import materialize
+from touchledger.sources.sinks import stage
 
 ship_with_tasks(__name__)
 
@@ -46,9 +47,10 @@ COUNT_BANDS = (0, 1, 2, 4, 8, 16, 64, 256)
 # The busiest campaigns get a weight of their own; any others share one with unnamed campaigns.
 WEIGHTED_CAMPAIGNS = 1900
 
-# How firmly the weights of campaigns, and of the settings of a touch, are pulled towards 0.
-CAMPAIGN_PENALTY = 10.0
+# How firmly weights are pulled towards 0: the one all touches share, settings, and campaigns.
+BASE_PENALTY = 0.01
 SETTING_PENALTY = 5.0
+CAMPAIGN_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
@@ -115,22 +117,21 @@ def encode(silver: DataFrame) -> DataFrame:
             "gap_seconds": timestamp - F.col("before.timestamp"),
         }
     )
-    values, sizes = zip(*_settings())
-    starts = accumulate(sizes, initial=0)
-    codes = [start + value for start, value in zip(starts, [*values, F.zeroifnull("campaign_rank")])]
-    return materialize(
-        look_up(placed, materialize(ranks.drop("count")), ["campaign"]).select(
-            *JOURNEY,
-            *TOUCH_ORDER,
-            "uid",
-            "campaign",
-            "click",
-            "touch_position",
-            "gap_seconds",
-            (1 / F.col("touch_position")).alias("exposure"),
-            F.array(*codes).alias("codes"),
-        )
+    traits, sizes = zip(*_settings())
+    traits = [*traits, F.zeroifnull("campaign_rank")]
+    codes = [start + trait for start, trait in zip(accumulate(sizes, initial=0), traits)]
+    touches = look_up(placed, materialize(ranks.drop("count")), ["campaign"]).select(
+        *JOURNEY,
+        *TOUCH_ORDER,
+        "uid",
+        "campaign",
+        "click",
+        "touch_position",
+        "gap_seconds",
+        (1 / F.col("touch_position")).alias("exposure"),
+        F.array(*codes).alias("codes"),
     )
+    return stage(touches, "encoded_touches")
 
 
 def fit(touches: DataFrame) -> SequenceModel:
@@ -158,13 +159,14 @@ def fit(touches: DataFrame) -> SequenceModel:
     used = (last_code or settings) + 1
     weights = np.zeros(settings + WEIGHTED_CAMPAIGNS + 1)
     weights[0] = np.log((conversions + 1) / (exposure + 2))
-    penalties = np.repeat([0.01, SETTING_PENALTY, CAMPAIGN_PENALTY], [1, settings - 1, used - settings])
+    penalties = np.where(np.arange(used) < settings, SETTING_PENALTY, CAMPAIGN_PENALTY)
+    penalties[0] = BASE_PENALTY
     weights[:used] = newton.minimize(examples, _log_loss, weights[:used], penalties, tolerance=0.02)
     return SequenceModel(weights)
 
 
 def _settings() -> list[tuple[Column, int]]:
-    """Each trait of a touch other than its campaign, as a number from 0, with its count of values."""
+    """The traits of a touch besides its campaign: a number from 0, and how many there are."""
     click, position = F.col("click").cast("int"), F.col("touch_position")
     times, counts = len(TIME_BANDS) + 1, len(COUNT_BANDS) + 1
     repeats = F.col("campaign").eqNullSafe(F.col("before.campaign")).cast("int")
@@ -194,7 +196,9 @@ def _log_loss(block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
     slopes = np.where(converted, -misses / chances, 1.0)
     bends = np.where(converted, misses / chances**2, 0.0)
 
-    cells, cell_of = np.unique(journey_of[inputs.rows] * width + inputs.columns, return_inverse=True)
+    # How each journey's summed strength changes with each weight.
+    places = journey_of[inputs.rows] * width + inputs.columns
+    cells, cell_of = np.unique(places, return_inverse=True)
     pulls = np.bincount(cell_of, strengths[inputs.rows])
     journeys = SparseRows(np.bincount(cells // width), cells % width, width, pulls)
     hessian = inputs.gram(slopes[journey_of] * strengths) + journeys.gram(bends)

@@ -36,8 +36,8 @@ def minimize(
 ) -> np.ndarray:
     """The weights that minimise the loss plus half the penalised sum of their squares.
 
-    It ends with the first step that moves no weight by more than `tolerance`; the error left is then
-    about the square of that. `examples` are read once per pass, so materialize them.
+    It ends with the first step that moves no weight by more than `tolerance`; the error left is
+    then about the square of that. `examples` are read once per pass, so materialize them.
     """
     if len(start) > MAX_WEIGHTS:
         raise ValueError(f"Newton's method is limited to {MAX_WEIGHTS} weights")

@@ -34,7 +34,9 @@ def merge_batch_by_batch(
         merge_updates(silver, updates.where(F.col("batch_no") == batch_no), bucketing)
 
 
-def refresh_gold(warehouse: Warehouse, updates: DataFrame, gold: Sequence[str] = USUAL_GOLD) -> None:
+def refresh_gold(
+    warehouse: Warehouse, updates: DataFrame, gold: Sequence[str] = USUAL_GOLD
+) -> None:
     """Recompute the gold rows of the users whom `updates`, once merged into silver, affect.
 
     Those are the users of any version of an updated impression, old or new. Silver remembers old

@@ -92,7 +92,7 @@ def build_layers(
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """One row with the stored quality report and the totals of the stored silver and gold tables."""
+    """One row with the quality report and the totals of silver and gold, all as stored."""
     return side_by_side(
         [],
         profiles.read_quality_report(warehouse.spark, warehouse.report_path),

@@ -43,7 +43,8 @@ def summarize(silver: DataFrame) -> dict[str, Any]:
     with ThreadPoolExecutor(len(analyses)) as pool:
         inheriting = inheritable_thread_target(silver.sparkSession)
         running = [pool.submit(inheriting(rows_of), analysis) for analysis in analyses]
-    (overview,), (cpo,), leaders, (credit,), users, (wait,), (gap,) = (job.result() for job in running)
+    results = [job.result() for job in running]
+    (overview,), (cpo,), leaders, (credit,), users, (wait,), (gap,) = results
 
     everyone = next((row for row in users if row["status"] == "All"), {})
     return {

@@ -68,10 +68,11 @@ class Warehouse:
 
     def table(self, layer: str) -> RevisedTable:
         """Silver or a gold layer as a table that takes corrections. Bronze never changes."""
-        schema = sinks.read_table(self.spark, self.path(layer)).schema
+        path = self.path(layer)
+        schema = sinks.read_table(self.spark, path).schema
         if layer == "silver":
-            return RevisedTable(self.spark, self.path(layer), schema, ["impression_id"], "update_id")
-        return RevisedTable(self.spark, self.path(layer), schema, GOLD_LAYERS[layer].keys)
+            return RevisedTable(self.spark, path, schema, ["impression_id"], version="update_id")
+        return RevisedTable(self.spark, path, schema, GOLD_LAYERS[layer].keys)
 
     def store(self, layer: str, rows: DataFrame, recipe: str | None = None) -> None:
         """Write and seal a layer, in place of an earlier one."""

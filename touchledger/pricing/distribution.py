@@ -38,9 +38,8 @@ def by_row_type(silver: DataFrame) -> DataFrame:
     """Actual and predicted cpo of attributed, merely converted and unconverted impressions."""
     kind = F.when(F.col("attribution"), 1).when(F.col("conversion"), 2).otherwise(3)
     kinds = silver.groupBy(kind.alias("sort_order")).agg(
-        *measures(
-            row_count="impressions", avg_actual_cpo="avg_attributed_cpo", avg_predicted_cpo="avg_cpo"
-        ),
+        *measures(row_count="impressions"),
+        *measures(avg_actual_cpo="avg_attributed_cpo", avg_predicted_cpo="avg_cpo"),
         *measures("min_cpo", "max_cpo", "stddev_cpo"),
     )
     row_type = band_label(F.col("sort_order") - 1, ROW_TYPES).alias("row_type")

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from touchledger.functions import clock
 from touchledger.functions.measures import sum_or_zero
-from touchledger.functions.sketches import distinct_sketch
+from touchledger.functions.sketches import distinct_sketch, merge_group
 from touchledger.layers.silver import is_billed, present
 from touchledger.operators.reports import side_by_side
 from touchledger.schemas import ABSENT, CONTEXT_FEATURES
 from touchledger.sources.sinks import read_document, write_document
 
-# The sketches of all scan tasks are merged in this many groups before they meet.
-SKETCH_MERGE_GROUPS = 256
-
 
 def fault_counts() -> list[Column]:
     """Aggregates over bronze rows that count what a sound log should not contain."""
@@ -147,7 +144,7 @@ def estimate_cardinalities(bronze: DataFrame) -> DataFrame:
         for name in values
     ]
     return (
-        bronze.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        bronze.groupBy(merge_group())
         .agg(*(sketched(value).alias(name) for name, value in values.items()))
         .agg(*merged)
         .unpivot([], None, "column_name", "profile")

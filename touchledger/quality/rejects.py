@@ -35,7 +35,8 @@ def rejected_lines(lines: DataFrame, log_format: LogFormat = TAB_SEPARATED) -> D
     """Every malformed line of the log files, with its line number and diagnosis."""
     text, file = F.col("line_text"), ["delivery", "file_path"]
     # Good lines only need to be counted, so their text stays out of the shuffle.
-    slim = log_file_lines(lines).withColumn("line_text", F.when(is_malformed(text, log_format), text))
+    bad_text = F.when(is_malformed(text, log_format), text)
+    slim = log_file_lines(lines).withColumn("line_text", bad_text)
     numbered = with_running(slim, file, ["line_id"], lines_before=earlier(F.sum, F.lit(1)))
     line_no = (F.zeroifnull("lines_before") + 1).alias("line_no")
     rejected = numbered.where(text.isNotNull())

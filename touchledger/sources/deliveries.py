@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger.sources import filesystem
 from touchledger.sources.filesystem import Entry
-from touchledger.sources.hidden_files import is_hidden, read_hidden_lines
+from touchledger.sources.odd_names import has_odd_name, read_by_range
 
 # File name endings of logs, the preferred one first. Both hold the same format.
 LOG_SUFFIXES = (".tsv", ".csv")
@@ -109,14 +109,14 @@ def one_split_per_task(split_bytes: int) -> dict[str, str]:
 
 def read_lines(spark: SparkSession, logs: Sequence[Row], split_bytes: int) -> DataFrame:
     """Every `line` of the chosen logs, with the `uri` and `split_start` it was read from."""
-    paths = [filesystem.literal(log.path) for log in logs if not is_hidden(log.path)]
+    paths = [filesystem.literal(log.path) for log in logs if not has_odd_name(log.path)]
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    hidden = {log.uri: log.size_bytes for log in logs if is_hidden(log.path)}
-    return lines.unionByName(read_hidden_lines(spark, hidden, split_bytes)) if hidden else lines
+    others = {log.uri: log.size_bytes for log in logs if has_odd_name(log.path)}
+    return lines.unionByName(read_by_range(spark, others, split_bytes)) if others else lines
 
 
 def _files_of(spark: SparkSession, delivery: Entry) -> Iterator[dict]:

@@ -1,8 +1,13 @@
-"""Read text files whose names start with '_' or '.', which Spark's readers skip without a word."""
+"""Read text files whose names Spark's readers cannot cope with.
+
+They skip names that start with '_' or '.' without a word, and fail on names that hold a colon.
+"""
 
 import io
+import re
 from collections.abc import Iterator, Mapping
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,12 +20,13 @@ ship_with_tasks(__name__)
 _LINES_PER_BATCH = 10_000
 
 
-def is_hidden(path: str) -> bool:
-    """Tell whether Spark's readers would skip the file."""
-    return path.rpartition("/")[2].startswith(("_", "."))
+def has_odd_name(path: str) -> bool:
+    """Tell whether Spark's readers would skip the file or fail on it."""
+    name = path.rpartition("/")[2]
+    return name.startswith(("_", ".")) or ":" in name
 
 
-def read_hidden_lines(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int) -> DataFrame:
+def read_by_range(spark: SparkSession, sizes: Mapping[str, int], split_bytes: int) -> DataFrame:
     """The `uri`, `split_start` and `line` of every line of the files, one task per byte range."""
     splits = [(uri, start) for uri, size in sizes.items() for start in range(0, size, split_bytes)]
 
@@ -37,7 +43,8 @@ def read_hidden_lines(spark: SparkSession, sizes: Mapping[str, int], split_bytes
 
 
 def _lines_starting_in(uri: str, start: int, end: int) -> Iterator[str]:
-    system, path = FileSystem.from_uri(uri)
+    # Hadoop leaves letters beyond ASCII unescaped, and has its own name for the S3 scheme.
+    system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:@")))
     with io.BufferedReader(system.open_input_file(path), buffer_size=2**20) as file:
         position = 0
         if start > 0:

@@ -29,9 +29,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate table in scratch space. Unlike a checkpoint, it can be read in part."""
+    return write_table(rows, scratch_folder(rows.sparkSession, name))
+
+
 def publish(rows: DataFrame, path: str | None, name: str) -> DataFrame:
-    """Store `rows` at `path`, or without one in a scratch folder named after the table."""
-    return write_table(rows, path or scratch_folder(rows.sparkSession, name))
+    """Store a result at `path`, or without one in scratch space."""
+    return write_table(rows, path) if path else stage(rows, name)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:

@@ -12,6 +12,8 @@ from touchledger.session import session_settings
 from touchledger.sources.revised import RevisedTable
 from touchledger.streaming.runtime import STATE_ON_DISK, Destination, LiveTable, store_batch
 
+TABLE = "campaign_hours"
+
 _KEYS = ("campaign", "hour_start")
 _SUMMED = ("impressions", "clicks", "conversions", "attributed_conversions", "spend")
 
@@ -19,10 +21,10 @@ _SUMMED = ("impressions", "clicks", "conversions", "attributed_conversions", "sp
 def maintain_campaign_hours(bronze: DataFrame, destination: Destination) -> LiveTable:
     """Keep spend, outcomes and cost per acquisition stored for every campaign and full hour."""
     fresh = _first_arrivals(bronze.where(is_billed()))
-    table = destination.table("campaign_hours", _hourly_totals(fresh), _KEYS)
+    table = destination.table(bronze.sparkSession, TABLE, _hourly_totals(fresh).schema, _KEYS)
     writer = fresh.writeStream.outputMode("update").foreachBatch(partial(_add_batch, table))
     with session_settings(bronze.sparkSession, STATE_ON_DISK):
-        query = destination.start(writer, "campaign_hours")
+        query = destination.start(writer, TABLE)
     return LiveTable([query], table.read)
 
 

@@ -9,23 +9,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from touchledger.functions.clock import CONVERSION_WINDOW
 from touchledger.layers.silver import is_billed
 from touchledger.operators.asof import with_nearest_event
 from touchledger.operators.joins import having_keys
-from touchledger.schemas import CONVERSION_ORDERS, TOUCH_ORDER
+from touchledger.schemas import CONVERSION_ORDERS, IMPRESSIONS, TOUCH_ORDER
 from touchledger.sources.revised import RevisedTable
 from touchledger.sources.scratch import materialize
 from touchledger.sources.sinks import append_rows, read_if_present
 from touchledger.streaming.runtime import Destination, LiveTable, store_batch
 
+TABLE = "matched_orders"
+
 _CLICK = ("uid", *TOUCH_ORDER, "campaign")
+_MATCHED_ORDERS = StructType(
+    [
+        *CONVERSION_ORDERS,
+        IMPRESSIONS["impression_id"],
+        IMPRESSIONS["campaign"],
+        StructField("delay_seconds", LongType()),
+    ]
+)
 
 
 def billed_clicks(bronze: DataFrame) -> DataFrame:
     """The clicks that can earn an order: billed, and by a known user."""
-    return bronze.where(is_billed() & (F.col("click") == 1) & F.col("uid").isNotNull()).select(*_CLICK)
+    qualifies = is_billed() & (F.col("click") == 1) & F.col("uid").isNotNull()
+    return bronze.where(qualifies).select(*_CLICK)
 
 
 def with_last_click(orders: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -49,12 +61,9 @@ def maintain_matched_orders(
 ) -> LiveTable:
     """Keep `with_last_click` stored for a stream of impressions and a stream of orders."""
     arrivals = orders.unionByName(billed_clicks(bronze), allowMissingColumns=True)
-    layout = arrivals.select(
-        *CONVERSION_ORDERS.names, "impression_id", "campaign", F.col("timestamp").alias("delay_seconds")
-    )
-    table = destination.table("matched_orders", layout, ["conversion_id"])
-    writer = arrivals.writeStream.foreachBatch(partial(_match_batch, table, destination.path("clicks")))
-    query = destination.start(writer, "matched_orders")
+    table = destination.table(bronze.sparkSession, TABLE, _MATCHED_ORDERS, ["conversion_id"])
+    match = partial(_match_batch, table, destination.path("clicks"))
+    query = destination.start(arrivals.writeStream.foreachBatch(match), TABLE)
     return LiveTable([query], table.read)
 
 
@@ -79,5 +88,5 @@ def _match_batch(table: RevisedTable, clicks_path: str, arrivals: DataFrame, bat
 
 
 def _users_of(rows: DataFrame) -> DataFrame:
-    """Stored, because adaptive execution splits hot keys only in joins of plainly shuffled sides."""
+    """Stored, since adaptive execution splits no hot key in a join with a fresh aggregate."""
     return materialize(rows.select("uid").distinct())

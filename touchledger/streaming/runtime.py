@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from touchledger.sources import filesystem
 from touchledger.sources.revised import RevisedTable
@@ -37,9 +38,11 @@ class Destination:
         """Where one of the stream's tables is stored."""
         return filesystem.join(self.folder, table)
 
-    def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> RevisedTable:
-        """A table with the columns of `like`, whose rows are versioned by micro-batch."""
-        return RevisedTable(like.sparkSession, self.path(name), like.schema, keys)
+    def table(
+        self, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
+    ) -> RevisedTable:
+        """One of the stream's tables, whose rows are versioned by micro-batch."""
+        return RevisedTable(spark, self.path(name), schema, keys)
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query with a checkpoint of its own."""
@@ -71,7 +74,7 @@ class LiveTable:
 
 
 def store_batch(table: RevisedTable, rows: DataFrame, batch_id: int) -> None:
-    """Store the rows that a micro-batch changed. A replayed batch stores the same versions again."""
+    """Store the rows that a micro-batch changed. A replay stores the same versions again."""
     table.append(rows.withColumn(table.version, F.lit(batch_id)))
     if (batch_id + 1) % COMPACT_EVERY == 0:
         table.compact()
@@ -81,7 +84,7 @@ def maintain_aggregate(
     aggregate: DataFrame, keys: Sequence[str], destination: Destination, name: str
 ) -> LiveTable:
     """Keep a streaming aggregate stored, writing only the groups that each micro-batch changes."""
-    table = destination.table(name, aggregate, keys)
+    table = destination.table(aggregate.sparkSession, name, aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch_id: store_batch(table, rows, batch_id)
     )

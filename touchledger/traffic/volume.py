@@ -27,8 +27,9 @@ def overview(silver: DataFrame) -> DataFrame:
 
 def by_context(silver: DataFrame) -> DataFrame:
     """Volume, spend and rates for every value of every context feature, null included."""
+    measured = ["click", "conversion", "cost"]
     return (
-        silver.unpivot(["click", "conversion", "cost"], CONTEXT_FEATURES, "feature", "feature_value")
+        silver.unpivot(measured, CONTEXT_FEATURES, "feature", "feature_value")
         .groupBy("feature", "feature_value")
         .agg(*measures("impressions", "clicks", "conversions", "spend", "ctr", "cvr"))
     )
