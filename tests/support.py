@@ -1,12 +1,13 @@
 """Build small tables, and compare results with SQL that DuckDB runs."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -134,12 +135,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
     exact_first = sorted(layouts[0], key=lambda named_type: named_type[1] == "double")
     order = [(name, "ascending") for name, _ in exact_first]
-    for found, wanted in zip(*(table.sort_by(order).to_pylist() for table in tables)):
-        wrong = {name: value for name, value in found.items() if not _close(value, wanted[name])}
-        assert not wrong, f"got {wrong} in place of {wanted}"
-
-
-def _close(found, wanted) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-11)
-    return found == wanted
+    found, wanted = (table.sort_by(order) for table in tables)
+    for name in found.column_names:
+        wrong = np.flatnonzero(~_agreement(found[name], wanted[name]))[:1]
+        assert not wrong.size, f"{name}: {found.take(wrong)} in place of {wanted.take(wrong)}"
+
+
+def _agreement(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(found.type):
+        alike = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12)
+    else:
+        alike = pc.equal(found, wanted).fill_null(False).to_numpy()
+    return alike | pc.and_(found.is_null(), wanted.is_null()).to_numpy()

@@ -130,5 +130,5 @@ def test_queries_without_sql_cope_with_an_empty_log(spark, empty_data, name):
     rows = records(all_queries()[name](spark, str(empty_data)))
     if name == "approx_column_cardinality":
         assert [(row["missing_rows"], row["approx_distinct"]) for row in rows] == [(0, 0)] * 12
-    elif name != "eda_summary_report":
+    else:
         assert rows == []

@@ -11,6 +11,7 @@ from tests.support import assert_same_table, by_key, column, log_line, write_fil
 from touchledger.functions.log_lines import LogFormat
 from touchledger.layers.bronze import ingest
 from touchledger.schemas import IMPRESSIONS
+from touchledger.sources import sinks
 from touchledger.sources.deliveries import discover
 
 
@@ -93,10 +94,24 @@ def test_ids_are_the_same_when_every_task_is_lost_once(spark, tmp_path):
     assert sorted(bronze.select("impression_id", "uid").collect()) == list(enumerate(uids, 1))
 
 
+def test_a_log_that_changes_between_the_passes_is_not_committed(spark, tmp_path, monkeypatch):
+    source = write_files(tmp_path / "raw", {"a/log.tsv": lines_for("a", "b")})
+    output, write_draft = str(tmp_path / "bronze"), sinks.write_draft
+
+    def spoil_a_line_first(rows, folder):
+        write_files(tmp_path / "raw", {"a/log.tsv": [log_line(click=2), *lines_for("b")]})
+        return write_draft(rows, folder)
+
+    monkeypatch.setattr(sinks, "write_draft", spoil_a_line_first)
+    with pytest.raises(RuntimeError, match="changed"):
+        ingest(spark, source, output)
+    assert sinks.current_version(spark, output) is None
+
+
 def test_unusual_file_names(spark, tmp_path):
     names = ["a b.tsv", "100%20.tsv", "[1]{a,b}*?.tsv", "k=v/#1.tsv", "_old/x.tsv", "été.tsv"]
     names += [".x.tsv", "_ y%.tsv", "_été.tsv", "at 12:00.tsv", "12:00/log.tsv", "a\\b.tsv"]
-    files = {f"{number}/{name}": lines_for(name) for number, name in enumerate(names)}
+    files = {f"{number:02}/{name}": lines_for(name) for number, name in enumerate(names)}
     bronze = ingest(spark, write_files(tmp_path / "raw", files), str(tmp_path / "out [1]")).table
     assert column(bronze, "uid", "impression_id") == names
 

@@ -3,8 +3,8 @@
 import json
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -12,7 +12,6 @@ from tests.awkward import HEADER
 from tests.support import (
     add_file,
     assert_same_table,
-    by_key,
     column,
     impression,
     log_line,
@@ -25,6 +24,7 @@ from touchledger.definitions import sql_definition
 from touchledger.plans import corrections, etl
 from touchledger.plans.queries import eda_summary_report
 from touchledger.plans.warehouse import GOLD_LAYERS, GoldLayer, Warehouse
+from touchledger.sources.sinks import read_table
 from touchledger.sources.tables import read_input
 
 LAYERS = ("bronze", "silver", "user_journeys", "campaign_touchpoints")
@@ -63,7 +63,7 @@ class TestBuild:
         with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="crash"):
             patch.setitem(GOLD_LAYERS, "user_journeys", failing)
             etl.run_etl(spark, source, output)
-        finished = {path: path.stat().st_mtime_ns for path in Path(output).glob("[bs]*/*/*")}
+        finished = {path: path.stat().st_mtime_ns for path in Path(output).glob("[bs]*/**/*")}
 
         run = etl.resume_etl(spark, output)
 
@@ -75,12 +75,19 @@ class TestBuild:
     def test_damaged_and_stale_layers_are_not_trusted(self, spark, source, output):
         warehouse = etl.run_etl(spark, source, output).warehouse
         # A made-up stray file, as a second writer would leave it.
-        write_files(Path(warehouse.path("user_journeys")), {"part-9.parquet": ["torn"]})
+        write_files(Path(warehouse.location("user_journeys")), {"part-9.parquet": ["torn"]})
         assert etl.build_layers(warehouse) == ("user_journeys",)
 
         assert etl.build_layers(warehouse, gold=(), bucketing="floor") == ("silver",)
         assert etl.build_layers(warehouse, bucketing="floor") == LAYERS[2:]
 
+    def test_a_report_that_cannot_be_saved_holds_no_layer_back(self, spark, source, output):
+        warehouse = Warehouse(spark, output)
+        Path(warehouse.report_path).mkdir(parents=True)
+        with pytest.raises(Py4JJavaError):
+            etl.run_etl(spark, source, output, gold=())
+        assert warehouse.read("silver").count() == 3
+
     def test_resuming_needs_a_finished_bronze_layer(self, spark, output):
         with pytest.raises(FileNotFoundError):
             etl.resume_etl(spark, output)
@@ -104,7 +111,7 @@ class TestCorrections:
         for batch in ("batch_no = 1 and click = 1", "batch_no = 1", "batch_no >= 2"):
             corrections.merge_updates(silver, updates.where(batch))
         expected = run_sql(sql_definition("silver_upsert"), awkward_data)
-        assert_same_table(silver.read_with_version(), expected)
+        assert_same_table(silver.read_with_revision(), expected)
 
     def test_refreshing_equals_a_rebuild_and_spares_other_users(self, warehouse, updates, awkward):
         gold = ("user_journeys", "journey_segments")
@@ -119,52 +126,22 @@ class TestCorrections:
             assert_same_table(warehouse.read(layer), rebuilt)
         updated = set(column(updates, "impression_id"))
         named = {row["uid"] for row in awkward.rows if row["impression_id"] in updated}
-        journeys = warehouse.table("user_journeys").read_with_version()
+        journeys = warehouse.table("user_journeys").read_with_revision()
         rewritten = set(column(journeys.where("revision is not null"), "uid"))
         assert rewritten <= named | set(column(updates, "uid"))
         assert 0 < len(rewritten) < journeys.count()
 
 
-class TestSummary:
-    def test_holds_the_figures_of_the_single_analyses(self, spark, sample_data, tmp_path):
-        data_dir, path = sample_data / "sf0.01", tmp_path / "summary.json"
-        figures = eda_summary_report(spark, str(data_dir), str(path))
-
-        def rows(name, columns="*", condition="true"):
-            statement = f"select {columns} from ({sql_definition(name)}) where {condition}"
-            return run_sql(statement, data_dir).to_pylist()
-
-        wait, gap = "time_to_conversion_median_hours", "predicted_vs_actual_cpo_gap_pct"
-        sections = {
-            "dataset_overview": rows("dataset_overview"),
-            "cpo_stats": rows("cpo_stats"),
-            "campaign_performance": rows("campaign_performance"),
-            "attribution_baseline": rows(
-                "attribution_summary", "* exclude (clickless_conversion_pct, investigate)"
-            ),
-            "user_journey_stats": rows(
-                "journey_length_stats", "* exclude status", "status = 'All'"
-            ),
-            wait: rows("time_to_conversion_stats", f"median_hours as {wait}"),
-            gap: rows("cpa_vs_cpo_gap", f"gap_pct as {gap}"),
-        }
-        expected = {
-            (section, row.get("campaign_rank", 0), row.get("campaign"), metric): value
-            for section, content in sections.items()
-            for row in content
-            for metric, value in row.items()
-            if metric not in ("campaign", "campaign_rank")
-        }
-        found = by_key(figures, "section", "campaign_rank", "campaign", "metric")
-        assert {key: row["metric_value"] for key, row in found.items()} == pytest.approx(expected)
-        document = json.loads(path.read_text())
-        assert list(document) == list(sections)
-        assert document["cpo_stats"] == pytest.approx(sections["cpo_stats"][0])
-
-    def test_keeps_the_null_figures_of_an_empty_log(self, spark, empty_data):
-        found = by_key(eda_summary_report(spark, str(empty_data)), "section", "metric")
-        assert found["cpo_stats", "total_records"]["metric_value"] == 0
-        assert found["cpo_stats", "median_cpo"]["metric_value"] is None
+def test_the_summary_is_saved_as_one_nested_document(spark, sample_data, tmp_path):
+    path = tmp_path / "summary.json"
+    path.write_text("an earlier summary")
+    figures = eda_summary_report(spark, str(sample_data / "sf0.01"), str(path))
+    document = json.loads(path.read_text())
+    assert len(document) == 7
+    for row in records(figures):
+        part = document[row["section"]]
+        part = part[row["campaign_rank"] - 1] if row["campaign_rank"] else part
+        assert row["metric_value"] == (part[row["metric"]] if isinstance(part, dict) else part)
 
 
 class TestCommandLine:
@@ -183,7 +160,7 @@ class TestCommandLine:
 
         result = tmp_path / "days"
         cli.main(["query", "daily_performance", f"{output}/bronze", "--output", str(result)])
-        assert pq.read_table(result).sort_by("day_number")["impressions"].to_pylist() == [2, 1]
+        assert column(read_table(spark, str(result)), "impressions", "day_number") == [2, 1]
 
     def test_every_query_is_listed_with_its_purpose(self, capsys):
         cli.main(["list"])

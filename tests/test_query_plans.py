@@ -7,7 +7,7 @@ import pytest
 from touchledger.campaigns import performance
 from touchledger.journeys import lengths, paths
 from touchledger.layers.touchpoints import campaign_touchpoints
-from touchledger.layers.user_journeys import user_journeys
+from touchledger.layers.user_journeys import journey_segments, user_journeys
 from touchledger.quality import audits, profiles
 from touchledger.sources.sinks import stage
 from touchledger.sources.tables import read_input
@@ -56,14 +56,14 @@ def test_user_totals_are_added_up_before_the_shuffle(sample, plan_of):
     assert plan.index("partial_count") < plan.index("hashpartitioning(uid")
 
 
-@pytest.mark.parametrize("build", [user_journeys, campaign_touchpoints])
+@pytest.mark.parametrize("build", [user_journeys, journey_segments, campaign_touchpoints])
 def test_a_gold_table_takes_one_shuffle_and_no_join(sample, plan_of, build):
     plan = plan_of(build(sample.silver))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
     assert not re.search("Join|Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("build", [user_journeys, campaign_touchpoints])
+@pytest.mark.parametrize("build", [user_journeys, journey_segments, campaign_touchpoints])
 def test_hot_users_are_shuffled_by_slice_without_a_join(awkward, tiny_slices, plan_of, build):
     plan = plan_of(build(awkward.silver))
     assert re.search(r"hashpartitioning\(uid#\d+, _slice", plan)

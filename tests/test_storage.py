@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import by_key, column, write_files
 from touchledger.session import session_settings
@@ -15,18 +16,25 @@ from touchledger.sources.revised import REMOVED, RevisedTable
 
 class TestSinks:
     def test_a_table_is_zstd_and_replaces_the_earlier_one(self, spark, tmp_path):
-        sinks.write_table(spark.range(100), str(tmp_path))
-        assert column(sinks.write_table(spark.range(2), str(tmp_path)), "id", "id") == [0, 1]
-        footers = [pq.read_metadata(path) for path in tmp_path.glob("part-*")]
+        path = str(tmp_path)
+        sinks.write_table(spark.range(100), path)
+        sinks.write_table(spark.range(2), path)
+        assert column(sinks.read_table(spark, path), "id", "id") == [0, 1]
+        footers = map(pq.read_metadata, Path(sinks.current_version(spark, path)).glob("part-*"))
         codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
         assert codecs == {"ZSTD"}
 
-    @pytest.mark.parametrize("target", ["", "thesis.txt"])
-    def test_nothing_but_a_table_is_overwritten(self, spark, tmp_path, target):
+    def test_a_failed_write_leaves_the_earlier_table_in_force(self, spark, tmp_path):
+        sinks.write_table(spark.range(2), str(tmp_path))
+        with pytest.raises(SparkRuntimeException):
+            sinks.write_table(spark.range(9).where("assert_true(id < 8) is null"), str(tmp_path))
+        assert sinks.read_table(spark, str(tmp_path)).count() == 2
+
+    def test_writing_deletes_nothing(self, spark, tmp_path):
         write_files(tmp_path, {"thesis.txt": ["precious"]})
-        with pytest.raises(FileExistsError):
-            sinks.write_table(spark.range(1), str(tmp_path / target))
-        assert (tmp_path / "thesis.txt").read_text() == "precious\n"
+        earlier = sinks.write_table(spark.range(3), str(tmp_path))
+        sinks.write_table(spark.range(1), str(tmp_path))
+        assert earlier.count() == 3 and (tmp_path / "thesis.txt").read_text() == "precious\n"
 
     def test_a_document_is_one_file_and_replaces_the_earlier_one(self, spark, tmp_path):
         path, document = tmp_path / "deep" / "report.json", {"é": [0.1, None]}
@@ -70,24 +78,25 @@ class TestRevisedTable:
     def content(self, table):
         return {key: row["value"] for key, row in by_key(table.read(), "key").items()}
 
-    def test_the_newest_version_wins_and_stored_files_stay(self, table, tmp_path):
-        files = set(tmp_path.glob("part-*"))
+    def test_the_newest_change_wins_without_a_rewrite(self, spark, table):
+        version = sinks.current_version(spark, table.path)
         self.merge(table, ("a", 10, 1), ("a", 20, 5), ("b", None, 4), (None, 30, 2), ("c", 40, 3))
         self.merge(table, ("a", 99, 2), ("b", 99, 3), ("c", None, 6))
         assert self.content(table) == {"a": 20, None: 30}
-        assert set(tmp_path.glob("part-*")) == files
-        assert table.next_version() == 7
+        assert sinks.current_version(spark, table.path) == version
+        assert table.next_revision() == 7
 
     def test_compaction_remembers_removals(self, table):
         self.merge(table, ("a", None, 5), ("b", 20, 5))
         table.compact()
+        assert sorted(pq.read_table(table.compact())["value"].to_pylist()) == [3, 20]
         self.merge(table, ("a", 99, 4), ("b", 21, 6))
         assert self.content(table) == {"b": 21, None: 3}
 
-    def test_an_unfinished_compaction_is_ignored(self, table, tmp_path):
+    def test_an_unfinished_compaction_is_ignored(self, spark, table):
         self.merge(table, ("a", 10, 1))
         # Made-up debris of a job that died while writing.
-        write_files(tmp_path, {"_revisions/1/snapshot/part-0.parquet": ["torn"]})
+        write_files(Path(sinks.new_version(spark, table.path)), {"part-0.parquet": ["torn"]})
         assert self.content(table) == {"a": 10, "b": 2, None: 3}
         table.compact()
         assert self.content(table) == {"a": 10, "b": 2, None: 3}

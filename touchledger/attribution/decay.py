@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.clock import DAY
 from touchledger.functions.touches import on_path, touch
+from touchledger.operators.slicing import spread
 from touchledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,20 +51,20 @@ def fit_decay(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("clicks"),
             F.avg("delay").alias("centre"),
-            F.stddev_pop("delay").alias("spread"),
+            F.stddev_pop("delay").alias("radius"),
         )
     )
-    fits = bins.groupBy("campaign").applyInPandas(_fit_campaign, _FIT)
+    fits = spread(bins, "campaign").groupBy("campaign").applyInPandas(_fit_campaign, _FIT)
     return fits.withColumn("half_life_days", F.try_divide(F.lit(log(2)), "decay_per_day"))
 
 
 def _fit_campaign(key: tuple[str], bins: pd.DataFrame) -> pd.DataFrame:
     credited = bins["attribution"].to_numpy()
-    clicks, centre, spread = (bins[name].to_numpy() for name in ("clicks", "centre", "spread"))
+    clicks, centre, radius = (bins[name].to_numpy() for name in ("clicks", "centre", "radius"))
     if credited.all() or not credited.any():
         rate = 0.0 if credited.all() else None
     else:
-        delays = np.stack([centre - spread, centre + spread])[:, ~credited]
+        delays = np.stack([centre - radius, centre + radius])[:, ~credited]
         rate = _most_likely_rate(delays, clicks[~credited] / 2, clicks[credited] @ centre[credited])
     return pd.DataFrame([(*key, clicks.sum(), clicks[credited].sum(), rate)])
 

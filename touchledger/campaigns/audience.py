@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.measures import measures
-from touchledger.functions.sketches import distinct_sketch
+from touchledger.functions.sketches import distinct_sketch, fingerprint
 from touchledger.functions.touches import is_identified
 from touchledger.operators.sparse import SparseRows, in_blocks
 from touchledger.session import ship_with_tasks
@@ -27,7 +27,7 @@ def rolling_reach(silver: DataFrame, week: int = 7) -> DataFrame:
     days = (
         silver.where(F.col("uid").isNotNull())
         .groupBy("campaign", "day_number")
-        .agg(*measures("impressions"), distinct_sketch(F.col("uid")).alias("users"))
+        .agg(*measures("impressions"), distinct_sketch(fingerprint(F.col("uid"))).alias("users"))
     )
 
     def reach_since(start: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import measures
 from touchledger.functions.touches import is_identified
+from touchledger.operators.slicing import spread
 from touchledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,5 +66,10 @@ def cpa_intervals(
         return pd.DataFrame([(*key, *counts, spend.sum() / acquisitions.sum(), *bounds)])
 
     evidence = F.sum("attributed_users").over(Window.partitionBy("campaign"))
-    proven = buckets.withColumn("is_proven", evidence >= min_attributed_users).where("is_proven")
-    return proven.groupBy("campaign").applyInPandas(interval, _INTERVAL)
+    return (
+        spread(buckets, "campaign")
+        .withColumn("is_proven", evidence >= min_attributed_users)
+        .where("is_proven")
+        .groupBy("campaign")
+        .applyInPandas(interval, _INTERVAL)
+    )

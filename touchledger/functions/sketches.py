@@ -12,9 +12,14 @@ QUANTILE_RESOLUTION = 2048
 MERGE_GROUPS = 256
 
 
-def distinct_sketch(value: Column) -> Column:
-    """A HyperLogLog sketch of the non-null values. They are hashed, or empty text would be lost."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
+def fingerprint(value: Column) -> Column:
+    """A hash that stands for a value in a sketch, which would ignore empty text; null for null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """A HyperLogLog sketch of the non-null fingerprints."""
+    return F.hll_sketch_agg(fingerprints, DISTINCT_PRECISION)
 
 
 def quantile_sketch(value: Column) -> Column:

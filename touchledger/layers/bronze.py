@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.constants import constant
 from touchledger.functions.log_lines import TAB_SEPARATED, LogFormat, typed_fields
 from touchledger.session import session_settings
-from touchledger.sources import deliveries
-from touchledger.sources.sinks import write_table
+from touchledger.sources import deliveries, sinks
 
 logger = logging.getLogger(__name__)
 
@@ -41,29 +40,26 @@ def ingest(
     log_format: LogFormat = TAB_SEPARATED,
     split_bytes: int | None = None,
 ) -> Ingested:
-    """Store the well-formed lines of each delivery's main log, in place of an earlier table.
+    """Store the well-formed lines of each delivery's main log, replacing an earlier table.
 
     `impression_id` runs from 1 without gaps, by delivery name and then position in the file.
     A delivery without a log adds nothing; with `single_delivery` it is a FileNotFoundError.
     """
-    files = deliveries.list_files(spark, location, single_delivery)
-    chosen = sorted(deliveries.choose_main_files(files).collect(), key=lambda row: row.delivery)
-    logs = [row for row in chosen if row.main_file is not None]
-    without_log = tuple(row.delivery for row in chosen if row.main_file is None)
-    if single_delivery and not logs:
-        raise FileNotFoundError(f"{location} holds no {' or '.join(deliveries.LOG_SUFFIXES)} file")
+    logs, without_log = deliveries.main_logs(spark, location, single_delivery)
     if without_log:
         logger.warning("No log file in: %s", ", ".join(without_log))
 
+    version = sinks.new_version(spark, bronze_path)
     split_bytes = split_bytes or deliveries.split_size(spark, logs)
     with session_settings(spark, deliveries.one_split_per_task(split_bytes)):
         lines = deliveries.read_lines(spark, logs, split_bytes)
         splits = _count_splits(lines, log_format, [log.uri for log in logs])
-        table = write_table(_numbered_records(lines, log_format, splits), bronze_path)
+        table = sinks.write_draft(_numbered_records(lines, log_format, splits), version)
 
     rows = sum(split.records for split in splits)
     malformed = sum(split.candidates for split in splits) - rows
     _check_numbering(table, rows)
+    sinks.commit(spark, version)
     logger.info("Ingested %d rows; left out %d malformed lines", rows, malformed)
     return Ingested(table, rows, malformed, without_log)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import CPO
 from touchledger.functions.touches import conversion_time
-from touchledger.operators.running import earlier, with_running
+from touchledger.operators.running import earlier, with_running_in_slices
 from touchledger.operators.sequences import Fold, Text, Total, preceding
+from touchledger.operators.slicing import Slices, plan_slices
 from touchledger.schemas import TOUCH_ORDER
 
 SEPARATOR = "|"
@@ -30,10 +31,20 @@ def journey_segments(silver: DataFrame, touches_per_segment: int = 1000) -> Data
     Spark allows, as the sequence of a shared device does at some 200 million touches.
     """
     keys = ["uid", "segment_no"]
-    numbered = with_running(silver, ["uid"], TOUCH_ORDER, touches_before=earlier(F.sum, F.lit(1)))
-    segment_no = F.floor(F.zeroifnull("touches_before") / touches_per_segment) + 1
-    segments = numbered.withColumn("segment_no", segment_no)
-    return _described(_journey_fold(keys).apply_to_small_groups(segments), keys)
+
+    def fold(rows: DataFrame, slices: Slices | None) -> DataFrame:
+        counter = {"touches_before": earlier(F.sum, F.lit(1))}
+        numbered = with_running_in_slices(rows, ["uid"], TOUCH_ORDER, slices, counter)
+        segment_no = F.floor(F.zeroifnull("touches_before") / touches_per_segment) + 1
+        segments = numbered.withColumn("segment_no", segment_no)
+        return _described(_journey_fold(keys).apply_to_small_groups(segments), keys)
+
+    slices = plan_slices(silver, ["uid"], TOUCH_ORDER)
+    if slices is None:
+        return fold(silver, None)
+    # Segments straddle slices, so sliced journeys need a second shuffle. The others are spared it.
+    uncut = fold(silver.where(~slices.is_cut), None)
+    return uncut.unionByName(fold(silver.where(slices.is_cut), slices))
 
 
 def _described(folded: DataFrame, keys: Sequence[str]) -> DataFrame:

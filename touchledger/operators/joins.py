@@ -30,16 +30,17 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(*_key_match(unwanted, keys), "left_anti")
 
 
-def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The rows for whose key `known` holds no equal or greater version. Null matches null."""
-    other, same_key = _key_match(known, keys, version)
-    return rows.join(other, [*same_key, F.col(version) <= F.col(f"_other_{version}")], "left_anti")
+def newer_than(rows: DataFrame, known: DataFrame, keys: Sequence[str], revision: str) -> DataFrame:
+    """The rows for whose key `known` holds no equal or greater revision. Null matches null."""
+    other, same_key = _key_match(known, keys, revision)
+    is_stale = F.col(revision) <= F.col(f"_other_{revision}")
+    return rows.join(other, [*same_key, is_stale], "left_anti")
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """For each key, its row with the greatest version. Rows of equal version count as copies."""
+def newest_per_key(rows: DataFrame, keys: Sequence[str], revision: str) -> DataFrame:
+    """For each key, its row with the greatest revision. Rows of equal revision count as copies."""
     details = [name for name in rows.columns if name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*details), version).alias("_newest"))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*details), revision).alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.slicing import SLICE, Slices, plan_slices
+from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
 
 # An aggregate that skips nulls and can be applied to its own results: sum, min or max.
 Combine = Callable[[Column], Column]
@@ -81,7 +81,8 @@ def with_running_in_slices(
         carries = _carry_rows(cut_rows, keys, within, order, alike)
         stacked = stacked.unionByName(carries, allowMissingColumns=True)
     return (
-        stacked.withColumns(_windows(columns, [*keys, SLICE], order))
+        spread(stacked, *keys, SLICE)
+        .withColumns(_windows(columns, [*keys, SLICE], order))
         .where(F.col(_IS_CARRY).isNull())
         .drop(SLICE, _IS_CARRY)
     )

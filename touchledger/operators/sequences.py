@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.slicing import SLICE, plan_slices
+from touchledger.operators.slicing import SLICE, plan_slices, spread
 
 FIRST_STEP = "first_step"
 LAST_STEP = "last_step"
@@ -66,11 +66,14 @@ class Fold:
     def apply(self, rows: DataFrame) -> DataFrame:
         """One row per group: its keys, totals, texts, sets, `first_step` and `last_step`."""
         slices = plan_slices(rows, self.keys, self.order)
+        uncut_rows = rows if slices is None else rows.where(~slices.is_cut)
+        # Every step has to cross the shuffle, so gathering before it would only add a sort.
+        whole_groups = self.apply_to_small_groups(uncut_rows.repartition(*self.keys))
         if slices is None:
-            return self.apply_to_small_groups(rows)
+            return whole_groups
         cut_rows = rows.where(slices.is_cut).withColumn(SLICE, slices.number)
-        pieces = self._fold(cut_rows, [*self.keys, SLICE], without_first_item=True)
-        whole_groups = self.apply_to_small_groups(rows.where(~slices.is_cut))
+        slice_keys = [*self.keys, SLICE]
+        pieces = self._fold(spread(cut_rows, *slice_keys), slice_keys, without_first_item=True)
         return whole_groups.unionByName(self._stitch(pieces))
 
     def apply_to_small_groups(self, rows: DataFrame) -> DataFrame:
@@ -80,9 +83,7 @@ class Fold:
     def _fold(
         self, rows: DataFrame, keys: Sequence[str], without_first_item: bool = False
     ) -> DataFrame:
-        # Every step has to cross the shuffle, so gathering before it would only add a sort.
-        groups = rows.repartition(*keys).groupBy(*keys)
-        gathered = groups.agg(
+        gathered = rows.groupBy(*keys).agg(
             F.sort_array(F.collect_list(F.struct(*self.order, *self.payload))).alias(_STEPS),
             *(total.combine(total.value).alias(name) for name, total in self.totals.items()),
         )

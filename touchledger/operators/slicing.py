@@ -70,11 +70,23 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slices(is_cut, F.when(is_cut, number).otherwise(0))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into a fixed number of tasks, for rows that are more work than bytes.
+
+    Adaptive execution merges partitions by their compressed size. The rows of a hot key compress
+    so well that it would put their slices together again.
+    """
+    return rows.repartition(_tasks(rows.sparkSession), *keys)
+
+
+def _tasks(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def _rows_per_slice(spark: SparkSession, total: int) -> int:
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    fair_share = min(total // (SLICES_PER_TASK * tasks), COMFORTABLE_SLICE_ROWS)
+    fair_share = min(total // (SLICES_PER_TASK * _tasks(spark)), COMFORTABLE_SLICE_ROWS)
     return max(least, fair_share, total // MAX_SLICES + 1)
 
 

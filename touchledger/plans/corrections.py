@@ -43,7 +43,8 @@ def refresh_gold(
     versions until it is compacted, so refresh before compacting.
     """
     silver = warehouse.table("silver")
-    versions = having_keys(silver.history(), updates, ["impression_id"])
+    updated = updates.select("impression_id").distinct()
+    versions = having_keys(silver.history(), updated, ["impression_id"])
     users = materialize(versions.select("uid").distinct())
     touches = materialize(having_keys(silver.read().drop(*CONTEXT_FEATURES), users, ["uid"]))
 
@@ -53,4 +54,4 @@ def refresh_gold(
         former = having_keys(table.read(), users, ["uid"]).select(*table.keys)
         removals = without_keys(former, rebuilt, table.keys).withColumn(REMOVED, F.lit(True))
         changes = rebuilt.unionByName(removals, allowMissingColumns=True)
-        table.append(changes.withColumn(table.version, F.lit(table.next_version())))
+        table.append(changes.withColumn(table.revision, F.lit(table.next_revision())))

@@ -19,6 +19,7 @@ from touchledger.layers.silver import clean
 from touchledger.operators.reports import side_by_side
 from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
 from touchledger.quality import profiles
+from touchledger.session import run_together
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class EtlRun:
 
     @property
     def locations(self) -> dict[str, str]:
-        """The path of each layer and of the report."""
-        paths = {layer: self.warehouse.path(layer) for layer in self.layers}
+        """The Parquet folder of each layer, and the path of the report."""
+        paths = {layer: self.warehouse.location(layer) for layer in self.layers}
         return {**paths, "quality_report": self.warehouse.report_path}
 
 
@@ -51,7 +52,6 @@ def run_etl(
     warehouse = Warehouse(spark, output)
     bronze_path = warehouse.path("bronze")
     ingest(spark, source, bronze_path, single_delivery=single_delivery, log_format=log_format)
-    warehouse.seal("bronze")
     run = resume_etl(spark, output, gold=gold, bucketing=bucketing)
     return replace(run, rebuilt=("bronze", *run.rebuilt))
 
@@ -63,11 +63,17 @@ def resume_etl(
     gold: Sequence[str] = USUAL_GOLD,
     bucketing: Bucketing = "nearest",
 ) -> EtlRun:
-    """Finish a run whose bronze layer is stored. No finding of the report holds a layer back."""
+    """Finish a run whose bronze layer is stored.
+
+    The quality report is made alongside the layers; neither its findings nor its failure stop them.
+    """
     warehouse = Warehouse(spark, output)
-    rebuilt = build_layers(warehouse, gold, bucketing)
     report = profiles.quality_report(warehouse.read("bronze"))
-    figures = profiles.save_quality_report(report, warehouse.report_path)
+    rebuilt, figures = run_together(
+        spark,
+        partial(build_layers, warehouse, gold, bucketing),
+        partial(profiles.save_quality_report, report, warehouse.report_path),
+    )
     return EtlRun(warehouse, ("bronze", "silver", *gold), rebuilt, figures)
 
 
@@ -76,9 +82,6 @@ def build_layers(
 ) -> tuple[str, ...]:
     """Write silver and the `gold` layers where unfinished or stale; return the names of those."""
     build_ids = {"bronze": warehouse.build_id("bronze")}
-    if build_ids["bronze"] is None:
-        raise FileNotFoundError(f"{warehouse.root} holds no finished bronze layer to build on")
-
     stages = [("silver", "bronze", partial(clean, bucketing=bucketing))]
     stages += [(layer, "silver", GOLD_LAYERS[layer].build) for layer in gold]
     rebuilt = []

@@ -22,7 +22,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the clean table, then merge the batches of corrections into it one after another."""
     silver = _warehouse_with_silver(spark, data_dir, output).table("silver")
     corrections.merge_batch_by_batch(silver, read_input(spark, data_dir, "impression_updates"))
-    return silver.read_with_version()
+    return silver.read_with_revision()
 
 
 def user_journeys_refresh(

@@ -1,17 +1,17 @@
 """Gather the headline figures of the exploratory analyses into one document."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.attribution import baseline
 from touchledger.campaigns import performance
 from touchledger.journeys import lengths, waits
 from touchledger.pricing import bidding, distribution
+from touchledger.session import run_together
 from touchledger.traffic import volume
 
 _FIGURES = pa.schema(
@@ -40,10 +40,7 @@ def summarize(silver: DataFrame) -> dict[str, Any]:
     def rows_of(analysis: Callable[[DataFrame], DataFrame]) -> list[dict[str, Any]]:
         return [row.asDict() for row in analysis(silver).collect()]
 
-    with ThreadPoolExecutor(len(analyses)) as pool:
-        inheriting = inheritable_thread_target(silver.sparkSession)
-        running = [pool.submit(inheriting(rows_of), analysis) for analysis in analyses]
-    results = [job.result() for job in running]
+    results = run_together(silver.sparkSession, *(partial(rows_of, one) for one in analyses))
     (overview,), (cpo,), leaders, (credit,), users, (wait,), (gap,) = results
 
     everyone = next((row for row in users if row["status"] == "All"), {})

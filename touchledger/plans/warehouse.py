@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from json import JSONDecodeError
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +30,8 @@ USUAL_GOLD = ("user_journeys", "campaign_touchpoints")
 # Bronze is named like an input table, so that `<root>/bronze` is a data folder for the queries.
 LAYER_FOLDERS = {
     "bronze": "bronze/impressions.parquet",
-    "silver": "silver/clean_impressions.parquet",
-    **{layer: f"gold/{layer}.parquet" for layer in GOLD_LAYERS},
+    "silver": "silver/clean_impressions",
+    **{layer: f"gold/{layer}" for layer in GOLD_LAYERS},
 }
 
 QUALITY_REPORT = "reports/data_quality_report.json"
@@ -43,9 +43,8 @@ _SEAL = "_seal.json"
 class Warehouse:
     """The layers of one log, below one root folder.
 
-    The last step of writing a layer puts a seal into it. The seal records an id for this build,
-    the `recipe` it was made by and its number of files. Rewriting the layer takes the seal away
-    first, so a layer counts as finished only while a seal vouches for it.
+    Silver and the gold layers are sealed just before they are committed. The seal records the
+    `recipe` that a layer was made by, which names the build of its source, and what came of it.
     """
 
     spark: SparkSession
@@ -57,7 +56,7 @@ class Warehouse:
         return filesystem.join(self.root, QUALITY_REPORT)
 
     def path(self, layer: str) -> str:
-        """Where a layer is stored."""
+        """The table folder of a layer, which holds all its versions."""
         return filesystem.join(self.root, LAYER_FOLDERS[layer])
 
     def read(self, layer: str) -> DataFrame:
@@ -71,33 +70,46 @@ class Warehouse:
         path = self.path(layer)
         schema = sinks.read_table(self.spark, path).schema
         if layer == "silver":
-            return RevisedTable(self.spark, path, schema, ["impression_id"], version="update_id")
+            return RevisedTable(self.spark, path, schema, ["impression_id"], revision="update_id")
         return RevisedTable(self.spark, path, schema, GOLD_LAYERS[layer].keys)
 
     def store(self, layer: str, rows: DataFrame, recipe: str | None = None) -> None:
-        """Write and seal a layer, in place of an earlier one."""
-        sinks.write_table(rows, self.path(layer))
-        self.seal(layer, recipe)
+        """Write and seal a layer, replacing an earlier one and its corrections."""
+        version = sinks.new_version(self.spark, self.path(layer))
+        sinks.write_draft(rows, version)
+        sinks.write_document(self.spark, self._seal_path(layer), self._seal(version, recipe))
+        sinks.commit(self.spark, version)
 
-    def seal(self, layer: str, recipe: str | None = None) -> None:
-        """Declare a layer that has just been written finished."""
-        seal = {"build_id": uuid4().hex, "recipe": recipe, "files": self._count_files(layer)}
-        sinks.write_document(self.spark, filesystem.join(self.path(layer), _SEAL), seal)
+    def location(self, layer: str) -> str | None:
+        """The plain Parquet folder with a layer as last built or compacted, if there is one."""
+        return sinks.current_version(self.spark, self.path(layer))
 
     def build_id(self, layer: str, recipe: str | None = None) -> str | None:
         """The id of a finished layer made by `recipe`; None if it is absent, damaged or stale."""
-        seal_path = filesystem.join(self.path(layer), _SEAL)
-        if not (filesystem.exists(self.spark, seal_path) and self._is_committed(layer)):
+        version = self.location(layer)
+        if version is None:
             return None
-        try:
-            seal = sinks.read_document(self.spark, seal_path)
-        except ValueError:
+        if layer == "bronze":
+            return _name_of(version)
+        seal = self._read_seal(layer)
+        if not seal or seal["recipe"] != recipe:
             return None
-        is_sound = seal["recipe"] == recipe and seal["files"] == self._count_files(layer)
-        return seal["build_id"] if is_sound else None
+        was_compacted = _name_of(version) > seal["build_id"]
+        return seal["build_id"] if was_compacted or seal == self._seal(version, recipe) else None
+
+    def _seal(self, version: str, recipe: str | None) -> dict:
+        files = filesystem.count_matches(self.spark, version, "part-*")
+        return {"recipe": recipe, "build_id": _name_of(version), "files": files}
+
+    def _read_seal(self, layer: str) -> dict:
+        try:
+            return sinks.read_document(self.spark, self._seal_path(layer))
+        except (FileNotFoundError, JSONDecodeError):
+            return {}
+
+    def _seal_path(self, layer: str) -> str:
+        return filesystem.join(self.path(layer), _SEAL)
 
-    def _is_committed(self, layer: str) -> bool:
-        return sinks.is_complete(self.spark, self.path(layer))
 
-    def _count_files(self, layer: str) -> int:
-        return filesystem.count_matches(self.spark, self.path(layer), "part-*")
+def _name_of(version: str) -> str:
+    return version.rpartition("/")[2]

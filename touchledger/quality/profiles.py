@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions import clock
 from touchledger.functions.measures import sum_or_zero
-from touchledger.functions.sketches import distinct_sketch, merge_group
+from touchledger.functions.sketches import distinct_sketch, fingerprint, merge_group
 from touchledger.layers.silver import is_billed, present
 from touchledger.operators.reports import side_by_side
 from touchledger.schemas import ABSENT, CONTEXT_FEATURES
@@ -132,10 +132,17 @@ def estimate_cardinalities(bronze: DataFrame) -> DataFrame:
         for name in ("uid", "campaign", "conversion_id", *CONTEXT_FEATURES)
     }
 
-    def sketched(value: Column) -> Column:
-        missing = F.count_if(value.isNull())
-        return F.struct(missing.alias("missing"), distinct_sketch(value).alias("sketch"))
-
+    # Hashing in a step of its own keeps it in generated code, which sketching is not.
+    hashed = bronze.select(
+        merge_group().alias("merge_group"),
+        *(fingerprint(value).alias(name) for name, value in values.items()),
+    )
+    sketched = [
+        F.struct(
+            (F.count("*") - F.count(name)).alias("missing"), distinct_sketch(name).alias("sketch")
+        ).alias(name)
+        for name in values
+    ]
     merged = [
         F.struct(
             sum_or_zero(f"{name}.missing").alias("missing"),
@@ -144,8 +151,8 @@ def estimate_cardinalities(bronze: DataFrame) -> DataFrame:
         for name in values
     ]
     return (
-        bronze.groupBy(merge_group())
-        .agg(*(sketched(value).alias(name) for name, value in values.items()))
+        hashed.groupBy("merge_group")
+        .agg(*sketched)
         .agg(*merged)
         .unpivot([], None, "column_name", "profile")
         .select(

@@ -1,10 +1,12 @@
 """Create Spark sessions and adjust their settings for the length of a job."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these, so any other session works as well.
@@ -49,3 +51,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at the same time and return their results. Errors wait until all end."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

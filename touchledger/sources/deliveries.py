@@ -88,6 +88,18 @@ def discover(spark: SparkSession, location: str, single_delivery: bool = False)
     return choose_main_files(list_files(spark, location, single_delivery)).drop("path", "uri")
 
 
+def main_logs(
+    spark: SparkSession, location: str, single_delivery: bool = False
+) -> tuple[list[Row], tuple[str, ...]]:
+    """The main files in the order of their deliveries, and the deliveries that have none."""
+    files = list_files(spark, location, single_delivery)
+    chosen = sorted(choose_main_files(files).collect(), key=lambda row: row.delivery)
+    logs = [row for row in chosen if row.main_file is not None]
+    if single_delivery and not logs:
+        raise FileNotFoundError(f"{location} holds no {' or '.join(LOG_SUFFIXES)} file")
+    return logs, tuple(row.delivery for row in chosen if row.main_file is None)
+
+
 def split_size(spark: SparkSession, logs: Sequence[Row]) -> int:
     """The number of bytes per task that reads these logs in full waves over all cores."""
     total, cores = sum(log.size_bytes for log in logs), spark.sparkContext.defaultParallelism

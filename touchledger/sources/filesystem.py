@@ -4,7 +4,7 @@ Only metadata and short texts pass through here. Table rows are read and written
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -39,9 +39,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def describe(spark: SparkSession, path: str) -> Entry:
     """Look up one file or folder, raising FileNotFoundError if it is absent."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"{path} does not exist")
+    system, location = _locate_existing(spark, path)
     return _entry(spark, system.getFileStatus(location))
 
 
@@ -62,16 +60,19 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
             yield entry
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """Count the names in a folder that match a glob pattern."""
-    system, location = _locate(spark, join(literal(folder), pattern))
-    matches = system.globStatus(location)
-    return 0 if matches is None else len(matches)
+    """Count the names in a folder that match a glob pattern, without fetching them."""
+    return len(_matches(spark, folder, pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a short UTF-8 document."""
-    system, location = _locate(spark, path)
+    """Read a short UTF-8 document, raising FileNotFoundError if it is absent."""
+    system, location = _locate_existing(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -80,7 +81,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short UTF-8 document as one file, in place of an earlier one."""
+    """Write a short UTF-8 document as the whole content of a file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -107,6 +108,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_existing(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return system, location
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, join(literal(folder), pattern))
+    return system.globStatus(location) or []
+
+
 def _entry(spark: SparkSession, status: JavaObject) -> Entry:
     path = status.getPath().toString()
     uri = _path(spark, path).toUri().toString()

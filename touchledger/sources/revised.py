@@ -1,113 +1,111 @@
-"""Insert, change and remove rows of a stored Parquet table without rewriting it.
+"""Insert, change and remove rows of a stored table without rewriting it.
 
 Corrections are scattered over the whole log, so rewriting the files that they touch would rewrite
-all of them. Changes are appended beside the table instead and applied when it is read:
+all of them. Changes are appended beside the table's current version and applied when it is read:
 
-    <table>/                           the table as first written
-    <table>/_revisions/0/changes/      versioned rows and removals since then
-    <table>/_revisions/1/snapshot/     the two folded together by `compact`
-    <table>/_revisions/1/changes/      and so on
+    <version>/            the rows as written or as last compacted
+    <version>.changes/    the rows and removals that have come since
+    <version>.removals/   the keys that had been removed by the time of the compaction
 
 Nothing is changed in place. An append that was cut short, or is repeated, leaves copies of the same
-versions, which reading ignores. A table supports one writer at a time.
+changes, which reading ignores. A table supports one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from touchledger.operators.joins import newer_than, newest_per_key, without_keys
-from touchledger.sources import filesystem
-from touchledger.sources.sinks import append_rows, is_complete, read_if_present, write_table
+from touchledger.sources import filesystem, sinks
 
 REMOVED = "_removed"
 
+_CHANGES = ".changes"
+_REMOVALS = ".removals"
+
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table of `schema` with one row per key. Of two rows for a key, the greater `version` wins.
+    """A table of `schema` with one row per key. Of two rows for a key, the greater revision wins.
 
-    A change has the table's columns and the version. If its optional `_removed` is true it removes
-    the key, and may then leave out the other columns.
+    A change has the table's columns and the column named by `revision`. If its optional `_removed`
+    is true it removes the key, and may then leave out the other columns.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    version: str = "revision"
+    revision: str = "revision"
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_with_version().drop(self.version)
+        return self.read_with_revision().drop(self.revision)
 
-    def read_with_version(self) -> DataFrame:
-        """The current rows with their version, which is null for rows that never changed."""
-        return self._current(self._generation()).where(_is_present()).drop(REMOVED)
+    def read_with_revision(self) -> DataFrame:
+        """The current rows with their revision, which is null for rows that never changed."""
+        return self._newest().where(~_is_removal()).drop(REMOVED)
 
     def history(self) -> DataFrame:
-        """Every version of every row that the table has held since it was last compacted."""
-        return self._all_versions().where(_is_present()).drop(REMOVED)
+        """Every state of every row that the table has held since it was last compacted."""
+        return self._everything().where(~_is_removal()).drop(REMOVED)
 
-    def next_version(self) -> int:
-        """A version greater than any stored one."""
-        return self._all_versions().agg(F.zeroifnull(F.max(self.version))).first()[0] + 1
+    def next_revision(self) -> int:
+        """A revision greater than any stored one."""
+        return self._seen().agg(F.zeroifnull(F.max(self.revision))).first()[0] + 1
 
     def append(self, changes: DataFrame) -> None:
         """Store changes that are known not to be older than what the table holds."""
-        versioned = changes.withColumn(self.version, F.col(self.version).cast("long"))
-        append_rows(versioned, self._changes_path(self._generation()))
+        typed = changes.withColumn(self.revision, F.col(self.revision).cast("long"))
+        sinks.append_rows(typed, self._version() + _CHANGES)
 
     def merge(self, changes: DataFrame) -> None:
         """Store the newest change of each key, unless the table has seen one at least as new."""
-        seen = self._all_versions().where(F.col(self.version).isNotNull())
-        newest = newest_per_key(changes, self.keys, self.version)
-        self.append(newer_than(newest, seen, self.keys, self.version))
+        newest = newest_per_key(changes, self.keys, self.revision)
+        self.append(newer_than(newest, self._seen(), self.keys, self.revision))
 
     def compact(self) -> str:
-        """Fold the changes into a new snapshot, which is read without a join, and return its path.
+        """Write the current rows as a new version, which any Parquet reader can use; return it.
 
-        Removals are remembered, so that a stale change cannot bring a row back. Earlier generations
-        stay in place for readers that still use them; the owner of the table may delete them.
+        Removals are remembered beside it, so that a stale change cannot bring a row back.
         """
-        generation = self._generation()
-        path = self._snapshot_path(generation + 1)
-        write_table(self._current(generation), path)
-        return path
-
-    def _current(self, generation: int) -> DataFrame:
-        snapshot = self._read(self._snapshot_path(generation))
-        if not filesystem.exists(self.spark, self._changes_path(generation)):
-            return snapshot
-        changes = self._read(self._changes_path(generation))
-        unchanged = without_keys(snapshot, changes, self.keys)
-        return unchanged.unionByName(newest_per_key(changes, self.keys, self.version))
-
-    def _all_versions(self) -> DataFrame:
-        generation = self._generation()
-        snapshot = self._read(self._snapshot_path(generation))
-        return snapshot.unionByName(self._read(self._changes_path(generation)))
-
-    def _generation(self) -> int:
-        folders = filesystem.children(self.spark, filesystem.join(self.path, "_revisions"))
-        numbers = sorted((int(folder.name) for folder in folders), reverse=True)
-        return next((n for n in numbers if is_complete(self.spark, self._snapshot_path(n))), 0)
-
-    def _snapshot_path(self, generation: int) -> str:
-        if generation == 0:
-            return self.path
-        return filesystem.join(self.path, "_revisions", str(generation), "snapshot")
-
-    def _changes_path(self, generation: int) -> str:
-        return filesystem.join(self.path, "_revisions", str(generation), "changes")
-
-    def _read(self, path: str) -> DataFrame:
-        marks = [StructField(self.version, LongType()), StructField(REMOVED, BooleanType())]
-        return read_if_present(self.spark, path, StructType([*self.schema, *marks]))
-
-
-def _is_present() -> Column:
-    return ~F.col(REMOVED).eqNullSafe(True)
+        version = sinks.new_version(self.spark, self.path)
+        last = newest_per_key(self._seen(), self.keys, self.revision)
+        sinks.append_rows(last.where(_is_removal()), version + _REMOVALS)
+        sinks.write_draft(self.read_with_revision(), version)
+        sinks.commit(self.spark, version)
+        return version
+
+    def _newest(self) -> DataFrame:
+        version = self._version()
+        if not filesystem.exists(self.spark, version + _CHANGES):
+            return self._read(version)
+        changes = self._read(version + _CHANGES)
+        unchanged = without_keys(self._read(version), changes, self.keys)
+        return unchanged.unionByName(newest_per_key(changes, self.keys, self.revision))
+
+    def _everything(self) -> DataFrame:
+        version = self._version()
+        parts = (self._read(version + suffix) for suffix in ("", _CHANGES, _REMOVALS))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _seen(self) -> DataFrame:
+        revised = self._everything().where(F.col(self.revision).isNotNull())
+        return revised.select(*self.keys, self.revision, REMOVED)
+
+    def _version(self) -> str:
+        """A table that starts empty keeps its changes beside a version that is never written."""
+        return sinks.current_version(self.spark, self.path) or filesystem.join(self.path, "empty")
+
+    def _read(self, folder: str) -> DataFrame:
+        marks = [StructField(self.revision, LongType()), StructField(REMOVED, BooleanType())]
+        columns = [field for field in self.schema if field.name != self.revision]
+        return sinks.read_if_present(self.spark, folder, StructType([*columns, *marks]))
+
+
+def _is_removal() -> Column:
+    return F.col(REMOVED).eqNullSafe(True)

@@ -1,8 +1,16 @@
-"""Publish results: tables as zstd Parquet, reports as single JSON documents."""
+"""Publish results: tables as zstd Parquet, reports as single JSON documents.
+
+A table is a folder of versions such as `v000002-9f3a1c2e`, each a plain Parquet folder, and its
+content is the newest version that was committed. Writing a table thus replaces it all at once:
+readers never meet a half-written table, and a failed job leaves the earlier one in force. Nothing
+is deleted here. Superseded versions are no longer read, and their owner may remove them.
+"""
 
 import json
+import logging
 from collections.abc import Mapping
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +19,56 @@ from pyspark.sql.types import StructType
 from touchledger.sources import filesystem
 from touchledger.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 COMPRESSION = "zstd"
 
-# The names that a write of a table, finished or not, leaves in its folder.
-_TABLE_CONTENT = "{part-*.parquet,_*,.part-*,.spark-staging-*}"
+_COMMITTED = "_SUCCESS"
+_VERSION_PATTERN = "v" + "[0-9]" * 6 + "-" + "[0-9a-f]" * 8
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the content of a table, or None if no version was committed."""
+    for name in _version_names(spark, path):
+        if filesystem.exists(spark, filesystem.join(path, name, _COMMITTED)):
+            return filesystem.join(path, name)
+    return None
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """An unused folder that, once committed, supersedes all versions of a table."""
+    names = _version_names(spark, path)
+    number = int(names[0][1:7]) + 1 if names else 1
+    return filesystem.join(path, f"v{number:06}-{uuid4().hex[:8]}")
+
+
+def write_draft(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the version that `new_version` named and return it as stored, without committing it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, compression=COMPRESSION)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Make a fully written version the content of its table."""
+    filesystem.write_text(spark, filesystem.join(folder, _COMMITTED), "")
+    logger.info("Stored %s", folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` at `path`, in place of an earlier table, and return the stored table.
+    """Store `rows` as the table at `path`, replacing an earlier one, and return them as stored."""
+    folder = new_version(rows.sparkSession, path)
+    stored = write_draft(rows, folder)
+    commit(rows.sparkSession, folder)
+    return stored
+
 
-    A path that holds anything but a table is refused, so a mistyped one destroys nothing.
-    """
-    spark = rows.sparkSession
-    if filesystem.exists(spark, path) and not _holds_only_a_table(spark, path):
-        raise FileExistsError(f"{path} holds something other than a table and is left alone")
-    rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table that `write_table` last stored at `path`."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"{path} holds no finished table")
+    return spark.read.parquet(filesystem.literal(folder))
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -35,34 +77,24 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, path: str | None, name: str) -> DataFrame:
-    """Store a result at `path`, or without one in scratch space."""
+    """Store a result as the table at `path`, or without one in scratch space."""
     return write_table(rows, path) if path else stage(rows, name)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Add rows to the table at `path`, starting it if need be."""
-    rows.write.parquet(path, mode="append", compression=COMPRESSION)
-
+def append_rows(rows: DataFrame, folder: str) -> None:
+    """Add rows to a plain Parquet folder, starting it if need be."""
+    rows.write.parquet(folder, mode="append", compression=COMPRESSION)
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Tell whether the job that wrote a table committed it."""
-    return filesystem.exists(spark, filesystem.join(path, "_SUCCESS"))
 
-
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table in a given schema. Columns that it lacks are null; if absent, it is empty."""
-    if filesystem.exists(spark, path):
-        return spark.read.schema(schema).parquet(filesystem.literal(path))
+def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read a plain Parquet folder. Columns that it lacks are null; if absent, it is empty."""
+    if filesystem.exists(spark, folder):
+        return spark.read.schema(schema).parquet(filesystem.literal(folder))
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that `write_table` stored."""
-    return spark.read.parquet(filesystem.literal(path))
-
-
 def write_document(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
-    """Store a small report as one JSON file, in place of an earlier one."""
+    """Store a small report as one JSON file, replacing the text of an earlier one."""
     filesystem.write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
 
@@ -71,8 +103,5 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(filesystem.read_text(spark, path))
 
 
-def _holds_only_a_table(spark: SparkSession, path: str) -> bool:
-    if not filesystem.describe(spark, path).is_folder:
-        return False
-    everything = filesystem.count_matches(spark, path, "*")
-    return filesystem.count_matches(spark, path, _TABLE_CONTENT) == everything
+def _version_names(spark: SparkSession, path: str) -> list[str]:
+    return sorted(filesystem.matching_names(spark, path, _VERSION_PATTERN), reverse=True)

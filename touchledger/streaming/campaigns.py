@@ -66,8 +66,8 @@ def _hourly_totals(rows: DataFrame, *extra: Column) -> DataFrame:
 
 def _add_batch(table: RevisedTable, fresh: DataFrame, batch_id: int) -> None:
     """Add a micro-batch to the stored hours, but for those that an earlier try of it has stored."""
-    version = F.col(table.version)
-    is_due = F.bool_or(version.isNull()) & ~F.bool_or(version.eqNullSafe(batch_id))
-    together = table.read_with_version().unionByName(fresh, allowMissingColumns=True)
+    revision = F.col(table.revision)
+    is_due = F.bool_or(revision.isNull()) & ~F.bool_or(revision.eqNullSafe(batch_id))
+    together = table.read_with_revision().unionByName(fresh, allowMissingColumns=True)
     hours = _hourly_totals(together, is_due.alias("is_due"))
     store_batch(table, hours.where("is_due").drop("is_due"), batch_id)

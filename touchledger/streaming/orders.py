@@ -73,7 +73,9 @@ def _match_batch(table: RevisedTable, clicks_path: str, arrivals: DataFrame, bat
     new_clicks = arrivals.where(~is_order).select(*_CLICK)
     append_rows(new_clicks, clicks_path)
 
-    reopened = having_keys(table.read(), _users_of(new_clicks), ["uid"])
+    # The user lists are stored, as adaptive execution splits no hot key in a join to an aggregate.
+    clickers = materialize(new_clicks.groupBy("uid").agg(F.min("timestamp").alias("since")))
+    reopened = table.read().join(clickers, "uid").where(F.col("order_timestamp") > F.col("since"))
     candidates = arrivals.where(is_order).unionByName(reopened, allowMissingColumns=True)
     orders = materialize(candidates.select(*CONVERSION_ORDERS.names).distinct())
     first, last = orders.agg(F.min("order_timestamp"), F.max("order_timestamp")).first()
@@ -83,10 +85,6 @@ def _match_batch(table: RevisedTable, clicks_path: str, arrivals: DataFrame, bat
     # Clicks are stored roughly in time order, so this filter skips the files of earlier months.
     in_reach = F.col("timestamp").between(first - CONVERSION_WINDOW, last)
     clicks = read_if_present(table.spark, clicks_path, new_clicks.schema).where(in_reach)
-    relevant = materialize(having_keys(clicks, _users_of(orders), ["uid"]))
+    buyers = materialize(orders.select("uid").distinct())
+    relevant = materialize(having_keys(clicks, buyers, ["uid"]))
     store_batch(table, with_last_click(orders, relevant), batch_id)
-
-
-def _users_of(rows: DataFrame) -> DataFrame:
-    """Stored, since adaptive execution splits no hot key in a join with a fresh aggregate."""
-    return materialize(rows.select("uid").distinct())

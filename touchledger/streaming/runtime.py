@@ -41,7 +41,7 @@ class Destination:
     def table(
         self, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
     ) -> RevisedTable:
-        """One of the stream's tables, whose rows are versioned by micro-batch."""
+        """One of the stream's tables, whose revisions are the numbers of micro-batches."""
         return RevisedTable(spark, self.path(name), schema, keys)
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
@@ -74,8 +74,8 @@ class LiveTable:
 
 
 def store_batch(table: RevisedTable, rows: DataFrame, batch_id: int) -> None:
-    """Store the rows that a micro-batch changed. A replay stores the same versions again."""
-    table.append(rows.withColumn(table.version, F.lit(batch_id)))
+    """Store the rows that a micro-batch changed. A replay stores the same changes again."""
+    table.append(rows.withColumn(table.revision, F.lit(batch_id)))
     if (batch_id + 1) % COMPACT_EVERY == 0:
         table.compact()
 

@@ -12,16 +12,20 @@ DAYS_PER_WEEK = 7
 def by_hour(silver: DataFrame) -> DataFrame:
     """Outcomes, rates and prices for each hour of the day, over all days."""
     counts = measures("impressions", "clicks", "conversions", "attributed_conversions")
-    return silver.groupBy("hour_of_day", "time_period").agg(
-        *counts, *measures("ctr", "cvr", "avg_cost", "avg_cpo")
+    return (
+        silver.groupBy("hour_of_day", "time_period")
+        .agg(*counts, *measures("ctr", "cvr", "avg_cost", "avg_cpo"))
+        .orderBy("hour_of_day")
     )
 
 
 def by_day(silver: DataFrame) -> DataFrame:
     """Volume, conversions and spend for each day. A conversion counts on its impression's day."""
-    return silver.groupBy("day_number").agg(
-        *measures("impressions", "conversions", "attributed_conversions", "cvr"),
-        *measures(daily_spend="spend"),
+    counts = measures("impressions", "conversions", "attributed_conversions")
+    return (
+        silver.groupBy("day_number")
+        .agg(*counts, *measures("cvr", daily_spend="spend"))
+        .orderBy("day_number")
     )
 
 
@@ -35,7 +39,7 @@ def by_week_slot(silver: DataFrame) -> DataFrame:
         percent(F.sum("conversions"), F.sum("impressions")).alias("cvr"),
     )
     usual_cvr = percent(across_report(F.sum("conversions")), across_report(F.sum("impressions")))
-    return slots.withColumn("cvr_lift", F.try_divide("cvr", usual_cvr))
+    return slots.withColumn("cvr_lift", F.try_divide("cvr", usual_cvr)).orderBy("week_slot")
 
 
 def days_without_traffic(silver: DataFrame) -> DataFrame:
