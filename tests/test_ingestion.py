@@ -132,9 +132,9 @@ def test_a_folder_can_be_one_delivery(spark, tmp_path):
 
 def test_deliveries_without_any_log(spark, tmp_path):
     source, output = write_files(tmp_path / "raw", {"a/notes.txt": ["x"]}), str(tmp_path / "bronze")
-    bronze = ingest(spark, source, output).table
+    with pytest.raises(FileNotFoundError, match="holds no"):
+        ingest(spark, source, output)
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        ingest(spark, str(tmp_path / "absent"), output, allow_no_log=True)
+    bronze = ingest(spark, source, output, allow_no_log=True).table
     assert bronze.schema == IMPRESSIONS and bronze.isEmpty()
-    with pytest.raises(FileNotFoundError):
-        ingest(spark, source, output, single_delivery=True)
-    with pytest.raises(FileNotFoundError):
-        ingest(spark, str(tmp_path / "absent"), output)

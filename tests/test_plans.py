@@ -162,6 +162,10 @@ class TestCommandLine:
         cli.main(["query", "daily_performance", f"{output}/bronze", "--output", str(result)])
         assert column(read_table(spark, str(result)), "impressions", "day_number") == [2, 1]
 
+    def test_a_wrong_path_ends_with_a_plain_message(self, spark, output):
+        with pytest.raises(SystemExit, match="nowhere does not exist"):
+            cli.main(["build", "nowhere", output])
+
     def test_every_query_is_listed_with_its_purpose(self, capsys):
         cli.main(["list"])
         listed = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]

@@ -22,7 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchledger").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except FileNotFoundError as error:
+        raise SystemExit(f"touchledger: {error}") from error
 
 
 def _build(options: argparse.Namespace) -> None:

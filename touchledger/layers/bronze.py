@@ -37,24 +37,30 @@ def ingest(
     bronze_path: str,
     *,
     single_delivery: bool = False,
+    allow_no_log: bool = False,
     log_format: LogFormat = TAB_SEPARATED,
     split_bytes: int | None = None,
 ) -> Ingested:
     """Store the well-formed lines of each delivery's main log, replacing an earlier table.
 
     `impression_id` runs from 1 without gaps, by delivery name and then position in the file.
-    A delivery without a log adds nothing; with `single_delivery` it is a FileNotFoundError.
+    A delivery without a log adds nothing. Finding no log at all suggests a wrong location, and is a
+    FileNotFoundError unless `allow_no_log` is set.
     """
     logs, without_log = deliveries.main_logs(spark, location, single_delivery)
+    if not logs and not allow_no_log:
+        raise FileNotFoundError(f"{location} holds no {' or '.join(deliveries.LOG_SUFFIXES)} file")
+    for log in logs:
+        logger.info("Reading %s", log.path)
     if without_log:
         logger.warning("No log file in: %s", ", ".join(without_log))
 
     version = sinks.new_version(spark, bronze_path)
     split_bytes = split_bytes or deliveries.split_size(spark, logs)
     with session_settings(spark, deliveries.one_split_per_task(split_bytes)):
-        lines = deliveries.read_lines(spark, logs, split_bytes)
-        splits = _count_splits(lines, log_format, [log.uri for log in logs])
-        table = sinks.write_draft(_numbered_records(lines, log_format, splits), version)
+        lines = _classified(deliveries.read_lines(spark, logs, split_bytes), log_format)
+        splits = _count_splits(lines, [log.uri for log in logs])
+        table = sinks.write_draft(_numbered_records(lines, splits), version)
 
     rows = sum(split.records for split in splits)
     malformed = sum(split.candidates for split in splits) - rows
@@ -69,6 +75,17 @@ def preview(bronze: DataFrame, rows: int = 5) -> DataFrame:
     return bronze.orderBy("impression_id").limit(rows)
 
 
+def _classified(lines: DataFrame, log_format: LogFormat) -> DataFrame:
+    line = F.col("line")
+    return lines.withColumns(
+        {
+            "is_header": log_format.is_header(line),
+            "is_record": log_format.is_record(line),
+            "fields": log_format.fields(line),
+        }
+    )
+
+
 def _with_counter(lines: DataFrame) -> DataFrame:
     """Add each row's `task` and a `counter` that rises by one from row to row within the task."""
     return lines.withColumns(
@@ -76,32 +93,28 @@ def _with_counter(lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_splits(lines: DataFrame, log_format: LogFormat, uris: Sequence[str]) -> list[Row]:
+def _count_splits(lines: DataFrame, uris: Sequence[str]) -> list[Row]:
     """The line counts of the splits, in file order: one short row for each task of the scan."""
-    line, file_no = F.col("line"), {uri: number for number, uri in enumerate(uris)}
+    file_no = {uri: number for number, uri in enumerate(uris)}
     splits = (
         _with_counter(lines)
         .groupBy("task", "uri", "split_start")
         .agg(
             F.min("counter").alias("first_counter"),
-            F.count_if(log_format.is_record(line)).alias("records"),
-            F.count_if(~log_format.is_header(line)).alias("candidates"),
+            F.count_if("is_record").alias("records"),
+            F.count_if(~F.col("is_header")).alias("candidates"),
         )
     )
     return sorted(splits.collect(), key=lambda split: (file_no[split.uri], split.split_start))
 
 
-def _numbered_records(lines: DataFrame, log_format: LogFormat, splits: Sequence[Row]) -> DataFrame:
+def _numbered_records(lines: DataFrame, splits: Sequence[Row]) -> DataFrame:
     first_ids = accumulate((split.records for split in splits), initial=1)
     shift_of = {split.task: first - split.first_counter for split, first in zip(splits, first_ids)}
     shifts = [shift_of.get(task) for task in range(max(shift_of, default=0) + 1)]
     impression_id = F.col("counter") + constant(shifts, "array<long>")[F.col("task")]
-
-    line = F.col("line")
-    records = _with_counter(lines.where(log_format.is_record(line)))
-    return records.withColumn("fields", log_format.fields(line)).select(
-        impression_id.alias("impression_id"), *typed_fields(F.col("fields"))
-    )
+    records = _with_counter(lines.where("is_record"))
+    return records.select(impression_id.alias("impression_id"), *typed_fields(F.col("fields")))
 
 
 def _check_numbering(table: DataFrame, rows: int) -> None:

@@ -48,7 +48,7 @@ def fit_and_score(
 
     terms = F.array(*(F.hash(F.lit(place), value) for place, value in enumerate(categories)))
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_buckets_for(count))
-    examples = _spread(training.select(label, terms.alias("terms")), count)
+    examples = _on_enough_cores(training.select(label, terms.alias("terms")), count)
     model = LogisticRegression(
         labelCol=label, regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS
     ).fit(hasher.transform(examples))
@@ -70,10 +70,13 @@ def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
 
 def _buckets_for(examples: int) -> int:
     """Every iteration ships all weights, so few examples are not given many."""
-    return min(max(2 ** (examples // 8).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+    return min(max(2 ** (examples // 32).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
 
-def _spread(examples: DataFrame, count: int) -> DataFrame:
+def _on_enough_cores(examples: DataFrame, count: int) -> DataFrame:
     """Building vectors is slow enough to repay handing idle cores a part of the examples."""
     tasks = min(examples.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-    return examples.repartition(tasks) if examples.rdd.getNumPartitions() < tasks else examples
+    if examples.rdd.getNumPartitions() >= tasks:
+        return examples
+    # Fitting plans its input several times, and would run the shuffle for each.
+    return materialize(examples.repartition(tasks))

@@ -28,8 +28,9 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 COMFORTABLE_SLICE_ROWS = 2_000_000
 SLICES_PER_TASK = 4
 
-# Together these bound the sample at about half a million short rows, whatever the input.
-MAX_SLICES = 2**15
+# Together these bound the sample at four million rows of a few numbers, whatever the input.
+# Slices keep their comfortable size up to half a trillion rows.
+MAX_SLICES = 2**18
 SAMPLES_PER_SLICE = 16
 
 _GROUP = "_group"
@@ -58,15 +59,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         return None
 
     # Keys may be long texts. Should two share a hash, a small group is cut needlessly, no more.
-    group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    places = rows.select(group.alias(_GROUP), *order)
+    key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+    place = [F.expr(key_hash).alias(_GROUP), *order]
+    places = rows.select(*place)
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = _cut_points(places.sample(spacing / slice_rows, seed=0).toArrow().to_pandas(), spacing)
     if cuts.empty:
         return None
 
-    is_cut = group.isin(cuts[_GROUP].unique().tolist())
-    number = _cuts_passed(F.struct(group.alias(_GROUP), *order), cuts, places.schema)
+    # As SQL text, thousands of hashes take one call to the JVM; `isin` makes several for each.
+    is_cut = F.expr(f"{key_hash} in ({', '.join(f'{one}L' for one in cuts[_GROUP].unique())})")
+    number = _cuts_passed(F.struct(*place), cuts, places.schema)
     return Slices(is_cut, F.when(is_cut, number).otherwise(0))
 
 

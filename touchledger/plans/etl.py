@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import Bucketing
-from touchledger.functions.log_lines import TAB_SEPARATED, LogFormat
 from touchledger.functions.measures import sum_or_zero
 from touchledger.layers.bronze import ingest
 from touchledger.layers.silver import clean
@@ -43,15 +42,15 @@ def run_etl(
     source: str,
     output: str,
     *,
-    single_delivery: bool = False,
-    log_format: LogFormat = TAB_SEPARATED,
     gold: Sequence[str] = USUAL_GOLD,
     bucketing: Bucketing = "nearest",
+    **ingest_options: Any,
 ) -> EtlRun:
-    """Build the layers below `output` from the deliveries in `source`, replacing earlier ones."""
-    warehouse = Warehouse(spark, output)
-    bronze_path = warehouse.path("bronze")
-    ingest(spark, source, bronze_path, single_delivery=single_delivery, log_format=log_format)
+    """Build the layers below `output` from the deliveries in `source`, replacing earlier ones.
+
+    Further options, such as `single_delivery`, are those of `ingest`.
+    """
+    ingest(spark, source, Warehouse(spark, output).path("bronze"), **ingest_options)
     run = resume_etl(spark, output, gold=gold, bucketing=bucketing)
     return replace(run, rebuilt=("bronze", *run.rebuilt))
 

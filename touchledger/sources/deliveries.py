@@ -95,8 +95,6 @@ def main_logs(
     files = list_files(spark, location, single_delivery)
     chosen = sorted(choose_main_files(files).collect(), key=lambda row: row.delivery)
     logs = [row for row in chosen if row.main_file is not None]
-    if single_delivery and not logs:
-        raise FileNotFoundError(f"{location} holds no {' or '.join(LOG_SUFFIXES)} file")
     return logs, tuple(row.delivery for row in chosen if row.main_file is None)
 
 
