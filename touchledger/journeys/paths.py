@@ -7,14 +7,17 @@ from touchledger.functions.measures import CPO, percent
 from touchledger.functions.touches import on_path
 from touchledger.operators.distributions import describe
 from touchledger.operators.reports import top, with_grand_totals
-from touchledger.operators.sequences import Fold, Text, Total, preceding
+from touchledger.operators.sequences import SEGMENT, Fold, Text, Total, preceding
 from touchledger.schemas import TOUCH_ORDER
 
 ARROW = " -> "
 
 
-def conversion_paths(silver: DataFrame) -> DataFrame:
-    """One row per conversion with its whole campaign sequence, clicks and cost."""
+def conversion_paths(silver: DataFrame, touches_per_segment: int | None = None) -> DataFrame:
+    """One row per conversion with its whole campaign sequence, clicks and cost.
+
+    With `touches_per_segment`, longer paths continue on further rows, numbered by `segment_no`.
+    """
     fold = Fold(
         keys=["conversion_id"],
         order=TOUCH_ORDER,
@@ -29,8 +32,13 @@ def conversion_paths(silver: DataFrame) -> DataFrame:
         texts={"journey_path": Text(lambda steps: steps["campaign"], ARROW)},
         sets={"campaigns": "campaign"},
     )
-    return fold.apply(silver.where(on_path())).select(
-        "conversion_id",
+    touches = silver.where(on_path())
+    if touches_per_segment is None:
+        folded, keys = fold.apply(touches), fold.keys
+    else:
+        folded, keys = fold.apply_in_segments(touches, touches_per_segment), [*fold.keys, SEGMENT]
+    return folded.select(
+        *keys,
         "touchpoints_in_path",
         F.size("campaigns").cast("long").alias("unique_campaigns_in_path"),
         "clicks_in_path",

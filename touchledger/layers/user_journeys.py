@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import CPO
 from touchledger.functions.touches import conversion_time
-from touchledger.operators.running import earlier, with_running_in_slices
-from touchledger.operators.sequences import Fold, Text, Total, preceding
-from touchledger.operators.slicing import Slices, plan_slices
+from touchledger.operators.sequences import SEGMENT, Fold, Text, Total, preceding
 from touchledger.schemas import TOUCH_ORDER
 
 SEPARATOR = "|"
@@ -21,7 +19,7 @@ def user_journeys(silver: DataFrame) -> DataFrame:
     Impressions without a user form one journey. They stem from many people, so it has no gaps.
     A user who converted more than once gets the time of the latest conversion.
     """
-    return _described(_journey_fold(["uid"]).apply(silver), ["uid"])
+    return _described(_journey_fold().apply(silver), ["uid"])
 
 
 def journey_segments(silver: DataFrame, touches_per_segment: int = 1000) -> DataFrame:
@@ -30,21 +28,8 @@ def journey_segments(silver: DataFrame, touches_per_segment: int = 1000) -> Data
     Every touch is kept, and each row describes its own touches. No value can outgrow the 2 GB that
     Spark allows, as the sequence of a shared device does at some 200 million touches.
     """
-    keys = ["uid", "segment_no"]
-
-    def fold(rows: DataFrame, slices: Slices | None) -> DataFrame:
-        counter = {"touches_before": earlier(F.sum, F.lit(1))}
-        numbered = with_running_in_slices(rows, ["uid"], TOUCH_ORDER, slices, counter)
-        segment_no = F.floor(F.zeroifnull("touches_before") / touches_per_segment) + 1
-        segments = numbered.withColumn("segment_no", segment_no)
-        return _described(_journey_fold(keys).apply_to_small_groups(segments), keys)
-
-    slices = plan_slices(silver, ["uid"], TOUCH_ORDER)
-    if slices is None:
-        return fold(silver, None)
-    # Segments straddle slices, so sliced journeys need a second shuffle. The others are spared it.
-    uncut = fold(silver.where(~slices.is_cut), None)
-    return uncut.unionByName(fold(silver.where(slices.is_cut), slices))
+    segments = _journey_fold().apply_in_segments(silver, touches_per_segment)
+    return _described(segments, ["uid", SEGMENT])
 
 
 def _described(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,10 +66,10 @@ def _described(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _journey_fold(keys: Sequence[str]) -> Fold:
+def _journey_fold() -> Fold:
     click = F.col("click").cast("int")
     return Fold(
-        keys=keys,
+        keys=["uid"],
         order=TOUCH_ORDER,
         payload=["campaign", click.alias("click"), "conversion_id"],
         totals={

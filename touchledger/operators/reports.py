@@ -23,7 +23,7 @@ def top(rows: DataFrame, count: int, key: str, by: Column, rank_as: str) -> Data
 
 
 def with_rank(rows: DataFrame, by: Column, name: str) -> DataFrame:
-    """Add one more than the number of rows with a smaller `by`, so that equals share a rank."""
+    """Rank from 1 by a non-null number, smallest first. Equal numbers share a rank."""
     stored = materialize(rows.withColumn("_by", by))
     counts = stored.groupBy("_by").count()
     ranks = with_running(counts, [], ["_by"], _ahead=earlier(F.sum, F.col("count")))

@@ -11,10 +11,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.slicing import SLICE, plan_slices, spread
+from touchledger.operators.running import earlier, with_running_in_slices
+from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
 
 FIRST_STEP = "first_step"
 LAST_STEP = "last_step"
+SEGMENT = "segment_no"
 
 _STEPS = "_steps"
 
@@ -68,7 +70,7 @@ class Fold:
         slices = plan_slices(rows, self.keys, self.order)
         uncut_rows = rows if slices is None else rows.where(~slices.is_cut)
         # Every step has to cross the shuffle, so gathering before it would only add a sort.
-        whole_groups = self.apply_to_small_groups(uncut_rows.repartition(*self.keys))
+        whole_groups = self._fold(uncut_rows.repartition(*self.keys), self.keys)
         if slices is None:
             return whole_groups
         cut_rows = rows.where(slices.is_cut).withColumn(SLICE, slices.number)
@@ -76,9 +78,24 @@ class Fold:
         pieces = self._fold(spread(cut_rows, *slice_keys), slice_keys, without_first_item=True)
         return whole_groups.unionByName(self._stitch(pieces))
 
-    def apply_to_small_groups(self, rows: DataFrame) -> DataFrame:
-        """Do the work of `apply` where no group can be oversized."""
-        return self._fold(rows, self.keys)
+    def apply_in_segments(self, rows: DataFrame, steps_per_segment: int) -> DataFrame:
+        """Like `apply`, but with a row for every so many steps of a group, by `segment_no` from 1.
+
+        No value of the result then grows with the size of a group.
+        """
+
+        def fold(part: DataFrame, slices: Slices | None) -> DataFrame:
+            counter = {"_steps_before": earlier(F.sum, F.lit(1))}
+            numbered = with_running_in_slices(part, self.keys, self.order, slices, counter)
+            segment = F.floor(F.zeroifnull("_steps_before") / steps_per_segment) + 1
+            return self._fold(numbered.withColumn(SEGMENT, segment), [*self.keys, SEGMENT])
+
+        slices = plan_slices(rows, self.keys, self.order)
+        if slices is None:
+            return fold(rows, None)
+        # Segments straddle slices, so cut groups need a second shuffle. The others are spared it.
+        uncut = fold(rows.where(~slices.is_cut), None)
+        return uncut.unionByName(fold(rows.where(slices.is_cut), slices))
 
     def _fold(
         self, rows: DataFrame, keys: Sequence[str], without_first_item: bool = False
