@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, having, mean_log_loss, roc_area, shapley_by_coalition_size
 from tests.support import by_key, column, silver_of
-from touchledger.models import effects, platform_credit, queries, response, sequence
+from touchledger.models import classifier, effects, platform_credit, queries, response, sequence
 from touchledger.models.classifier import TRAINING_END
 
 
@@ -66,6 +66,15 @@ class TestPredictions:
         assert chances and all(0 < chance < 1 for chance in chances)
         assert column(score(flipped), probability, key) == pytest.approx(chances, rel=1e-9)
 
+    def test_spreading_the_examples_over_idle_cores_changes_no_score(self, awkward, monkeypatch):
+        def chances():
+            scores = response.score_later_impressions(awkward.silver, "click")
+            return column(scores, "click_probability", "impression_id")
+
+        unspread = chances()
+        monkeypatch.setattr(classifier, "MIN_TASK_ROWS", 200)
+        assert chances() == pytest.approx(unspread)
+
     @pytest.mark.parametrize("training", [[], [{"click": 0}] * 3, [{"click": 1}] * 3])
     def test_nothing_to_learn_from(self, spark, training):
         silver = silver_of(spark, *training, {"timestamp": TRAINING_END, "campaign": None})

@@ -13,12 +13,15 @@ from touchledger.functions.clock import DAY
 from touchledger.functions.measures import clamp, sum_or_zero
 from touchledger.functions.scores import agreement_scores, log_loss
 from touchledger.operators.distributions import area_under_roc
+from touchledger.sources.scratch import materialize
 
 # Models learn from what happened before this second and score what came later.
 TRAINING_END = 24 * DAY
 
+# The least and the greatest number of weights among which categories are hashed.
 MIN_BUCKETS = 2**13
 MAX_BUCKETS = 2**18
+
 MIN_TASK_ROWS = 40_000
 MAX_ITERATIONS = 30
 

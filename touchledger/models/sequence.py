@@ -1,6 +1,6 @@
 """Learn conversion from ordered journeys, and share each conversion among its touches.
 
-The model is an additive hazard (Zhang, Wei and Ren 2014). Each touch has a strength, and a journey
+The model adds up hazards, after Zhang, Wei and Ren (2014). Each touch has a strength, and a journey
 converts with probability 1 - exp(-sum of its strengths). A strength is learned from the touch's
 campaign and click and from where it stands in the sequence: what came just before, after what gap,
 and how far it is from the start and the end. Only the outcome of the whole journey is ever shown.
@@ -117,7 +117,7 @@ def encode(silver: DataFrame) -> DataFrame:
             "gap_seconds": timestamp - F.col("before.timestamp"),
         }
     )
-    traits, sizes = zip(*_settings())
+    traits, sizes = zip(*_settings().values())
     traits = [*traits, F.zeroifnull("campaign_rank")]
     codes = [start + trait for start, trait in zip(accumulate(sizes, initial=0), traits)]
     touches = look_up(placed, materialize(ranks.drop("count")), ["campaign"]).select(
@@ -150,7 +150,7 @@ def fit(touches: DataFrame) -> SequenceModel:
         )
         .select(on_path().alias("converted"), "touches", "exposure", "last_code")
     )
-    settings = sum(size for _, size in _settings())
+    settings = sum(size for _, size in _settings().values())
     conversions, exposure, last_code = examples.agg(
         F.count_if("converted"), sum_or_zero("exposure"), F.max("last_code")
     ).first()
@@ -165,20 +165,22 @@ def fit(touches: DataFrame) -> SequenceModel:
     return SequenceModel(weights)
 
 
-def _settings() -> list[tuple[Column, int]]:
+def _settings() -> dict[str, tuple[Column, int]]:
     """The traits of a touch besides its campaign: a number from 0, and how many there are."""
     click, position = F.col("click").cast("int"), F.col("touch_position")
     times, counts = len(TIME_BANDS) + 1, len(COUNT_BANDS) + 1
     repeats = F.col("campaign").eqNullSafe(F.col("before.campaign")).cast("int")
     came_after = F.zeroifnull(1 + F.col("before.click").cast("int") + 2 * repeats)
-    return [
-        (F.lit(0), 1),
-        (2 * came_after + click, 10),
-        (F.zeroifnull(1 + band_number(F.col("gap_seconds"), TIME_BANDS)), times + 1),
-        (band_number(position - 1, COUNT_BANDS), counts),
-        (2 * band_number(F.col("touches") - position, COUNT_BANDS) + click, 2 * counts),
-        (band_number(F.col("end") - F.col("timestamp"), TIME_BANDS), times),
-    ]
+    gap, age = F.col("gap_seconds"), F.col("end") - F.col("timestamp")
+    touches_left = F.col("touches") - position
+    return {
+        "any touch": (F.lit(0), 1),
+        "touch before, by click": (2 * came_after + click, 10),
+        "gap": (F.zeroifnull(1 + band_number(gap, TIME_BANDS)), times + 1),
+        "position": (band_number(position - 1, COUNT_BANDS), counts),
+        "touches left, by click": (2 * band_number(touches_left, COUNT_BANDS) + click, 2 * counts),
+        "age at the end": (band_number(age, TIME_BANDS), times),
+    }
 
 
 def _log_loss(block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:

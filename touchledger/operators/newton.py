@@ -46,7 +46,8 @@ def minimize(
         trial = weights + step
         loss, gradient, hessian = _summed_terms(examples, objective, trial)
         loss += penalties @ trial**2 / 2
-        if not loss <= best + 1e-12 * abs(best):
+        is_progress = loss <= best + 1e-12 * abs(best) and np.isfinite(hessian).all()
+        if not is_progress:
             step = step / 2
             continue
         weights, best = trial, loss
