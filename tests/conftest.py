@@ -22,13 +22,15 @@ def spark():
         "spark.driver.extraJavaOptions": jvm,
     }
     # A failed task is tried a second time, as it would be on a cluster.
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

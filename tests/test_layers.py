@@ -8,6 +8,7 @@ from tests.support import assert_same_table, bronze_of, by_key, column, records,
 from touchledger.layers.silver import clean, drop_copies
 from touchledger.layers.touchpoints import campaign_touchpoints
 from touchledger.layers.user_journeys import journey_segments, user_journeys
+from touchledger.operators import sequences
 
 
 def at(*timestamps):
@@ -108,6 +109,18 @@ class TestJourneys:
                 assert segment["first_timestamp"] == part[0]["timestamp"]
                 assert segment["click_sequence"] == "|".join(str(row["click"]) for row in part)
 
+    def test_joined_segments_are_the_whole_sequences(self, awkward, either_way):
+        found = grouped(records(journey_segments(awkward.silver, 3), "segment_no"), "uid")
+        for uid, whole in by_key(user_journeys(awkward.silver), "uid").items():
+            for name in ("campaign_sequence", "click_sequence", "time_gaps_seconds"):
+                parts = [segment[name] for segment in found[uid] if segment[name] is not None]
+                assert ("|".join(parts) if parts else None) == whole[name]
+
+    def test_a_journey_too_long_for_a_row_is_refused_early(self, awkward, tiny_slices, monkeypatch):
+        monkeypatch.setattr(sequences, "MAX_ROW_BYTES", 100)
+        with pytest.raises(sequences.SequenceTooLong, match="journey_segments"):
+            user_journeys(awkward.silver)
+
     def test_a_journey_that_fits_one_segment_is_unchanged(self, awkward):
         segments = journey_segments(awkward.silver, len(awkward.rows))
         assert_same_table(segments.drop("segment_no"), user_journeys(awkward.silver))

@@ -70,6 +70,15 @@ def test_hot_users_are_shuffled_by_slice_without_a_join(awkward, tiny_slices, pl
     assert not re.search("Join|Broadcast|SinglePartition|from_json", plan)
 
 
+def test_hot_users_do_not_multiply_the_scans(awkward, tiny_slices, plan_of):
+    assert steps(plan_of(campaign_touchpoints(awkward.silver)), "Scan parquet") == 1
+    assert steps(plan_of(user_journeys(awkward.silver)), "Scan parquet") == 2
+
+
+def test_the_texts_of_a_hot_user_pass_through_no_window(awkward, tiny_slices, plan_of):
+    assert steps(plan_of(user_journeys(awkward.silver)), "Window") == 0
+
+
 def test_impressions_are_not_paired_with_orders(spark, sample, sample_data, plan_of):
     orders = read_input(spark, str(sample_data / "sf0.01"), "conversion_orders")
     assert "Join" not in plan_of(audits.mislabelled_conversions(sample.bronze, orders))

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
+from touchledger.sources.scratch import materialize
 
 # An aggregate that skips nulls and can be applied to its own results: sum, min or max.
 Combine = Callable[[Column], Column]
 
 _IS_CARRY = "_is_carry"
+_END = "_end"
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ def previous(*columns: str) -> Running:
     return Running(_latest, F.struct(*columns))
 
 
-def overall(combine: Combine, value: Column) -> Running:
-    """Combine `value` over all rows of the group."""
-    return Running(combine, value, whole_group=True)
+def overall(combine: Combine, value: Column, within: Sequence[str] = ()) -> Running:
+    """Combine `value` over all rows of the group, or those that agree with this one in `within`."""
+    return Running(combine, value, whole_group=True, within=tuple(within))
 
 
 def with_running(
@@ -71,14 +73,17 @@ def with_running_in_slices(
         return values.withColumns(_windows(columns, keys, order))
 
     values = values.withColumn(SLICE, slices.number)
-    cut_rows = values.where(slices.is_cut)
+    # The cut rows are read once, into the summaries from which all kinds of carry row are made.
+    finest = sorted({name for column in columns.values() for name in column.within})
+    cut_rows = values.where(slices.is_cut).withColumn(_END, F.struct(*order))
+    summaries = materialize(_summaries(cut_rows, [*keys, *finest, SLICE], columns))
     # In a cut group the carry row alone supplies the overall figures.
     stacked = values.withColumns(
         {name: F.when(~slices.is_cut, F.col(name)) for name in columns if columns[name].whole_group}
     )
     for within in sorted({column.within for column in columns.values()}):
         alike = {name: column for name, column in columns.items() if column.within == within}
-        carries = _carry_rows(cut_rows, keys, within, order, alike)
+        carries = _carry_rows(summaries, keys, within, alike)
         stacked = stacked.unionByName(carries, allowMissingColumns=True)
     return (
         spread(stacked, *keys, SLICE)
@@ -103,22 +108,20 @@ def _windows(
     return {name: windowed(name, column) for name, column in columns.items()}
 
 
+def _summaries(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """Sum up rows, or finer summaries of them. `_END` is the place of the last row covered."""
+    figures = {}
+    for name, column in columns.items():
+        if column.combine is _latest:
+            figures |= {name: F.max_by(name, _END), _END: F.max(_END)}
+        else:
+            figures[name] = column.combine(F.col(name))
+    return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def _carry_rows(
-    cut_rows: DataFrame,
-    keys: Sequence[str],
-    within: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, Running],
+    summaries: DataFrame, keys: Sequence[str], within: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """One row per slice with what it must know of the others. Its null `order` sorts first."""
-
-    def summary(name: str, column: Running) -> Column:
-        if column.combine is _latest:
-            return F.max_by(name, F.struct(*order)).alias(name)
-        return column.combine(F.col(name)).alias(name)
-
-    return (
-        cut_rows.groupBy(*keys, *within, SLICE)
-        .agg(*(summary(name, column) for name, column in columns.items()))
-        .withColumns({**_windows(columns, keys, [SLICE]), _IS_CARRY: F.lit(True)})
-    )
+    slices = _summaries(summaries, [*keys, *within, SLICE], columns).drop(_END)
+    return slices.withColumns({**_windows(columns, keys, [SLICE]), _IS_CARRY: F.lit(True)})

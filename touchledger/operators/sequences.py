@@ -11,14 +11,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.running import earlier, with_running_in_slices
+from touchledger.operators.running import earlier, previous, with_running_in_slices
 from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
 
 FIRST_STEP = "first_step"
 LAST_STEP = "last_step"
 SEGMENT = "segment_no"
 
+# Spark's limit for one row.
+MAX_ROW_BYTES = 2**31
+
+# A group is measured before it is folded if it would pass that limit at so many bytes per step.
+AMPLE_STEP_BYTES = 64
+
 _STEPS = "_steps"
+_LEAD_IN = "_lead_in"
+
+
+class SequenceTooLong(ValueError):
+    """The sequences of one group would not fit into one row."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +77,10 @@ class Fold:
     sets: Mapping[str, str] = field(default_factory=dict)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """One row per group: its keys, totals, texts, sets, `first_step` and `last_step`."""
+        """One row per group: its keys, totals, texts, sets, `first_step` and `last_step`.
+
+        Raises `SequenceTooLong`, before any shuffle, for a group that is certain not to fit.
+        """
         slices = plan_slices(rows, self.keys, self.order)
         uncut_rows = rows if slices is None else rows.where(~slices.is_cut)
         # Every step has to cross the shuffle, so gathering before it would only add a sort.
@@ -74,6 +88,8 @@ class Fold:
         if slices is None:
             return whole_groups
         cut_rows = rows.where(slices.is_cut).withColumn(SLICE, slices.number)
+        if slices.largest_group * AMPLE_STEP_BYTES > MAX_ROW_BYTES:
+            self._check_fit(cut_rows)
         slice_keys = [*self.keys, SLICE]
         pieces = self._fold(spread(cut_rows, *slice_keys), slice_keys, without_first_item=True)
         return whole_groups.unionByName(self._stitch(pieces))
@@ -81,14 +97,18 @@ class Fold:
     def apply_in_segments(self, rows: DataFrame, steps_per_segment: int) -> DataFrame:
         """Like `apply`, but with a row for every so many steps of a group, by `segment_no` from 1.
 
-        No value of the result then grows with the size of a group.
+        No value of the result then grows with the size of a group. The texts of the segments,
+        joined in order, are those of the whole group.
         """
 
         def fold(part: DataFrame, slices: Slices | None) -> DataFrame:
-            counter = {"_steps_before": earlier(F.sum, F.lit(1))}
-            numbered = with_running_in_slices(part, self.keys, self.order, slices, counter)
-            segment = F.floor(F.zeroifnull("_steps_before") / steps_per_segment) + 1
-            return self._fold(numbered.withColumn(SEGMENT, segment), [*self.keys, SEGMENT])
+            steps = part.withColumn("_step", self._step())
+            running = {"_count": earlier(F.sum, F.lit(1)), "_before": previous("_step")}
+            numbered = with_running_in_slices(steps, self.keys, self.order, slices, running)
+            count = F.zeroifnull("_count")
+            segments = numbered.withColumn(SEGMENT, F.floor(count / steps_per_segment) + 1)
+            lead_in = F.when(count % steps_per_segment == 0, F.col("_before._step"))
+            return self._fold(segments, [*self.keys, SEGMENT], lead_in=lead_in)
 
         slices = plan_slices(rows, self.keys, self.order)
         if slices is None:
@@ -97,15 +117,41 @@ class Fold:
         uncut = fold(rows.where(~slices.is_cut), None)
         return uncut.unionByName(fold(rows.where(slices.is_cut), slices))
 
+    def _step(self) -> Column:
+        return F.struct(*self.order, *self.payload)
+
+    def _check_fit(self, rows: DataFrame) -> None:
+        alone = F.array(self._step())
+        step_bytes = sum(
+            F.zeroifnull(F.octet_length(text.join(text.items(alone))) + len(text.separator))
+            for text in self.texts.values()
+        )
+        sizes = rows.groupBy(*self.keys).agg(F.sum(step_bytes).alias("bytes"))
+        if group := sizes.where(F.col("bytes") > MAX_ROW_BYTES).first():
+            raise SequenceTooLong(
+                f"The sequences of {group.asDict()} do not fit into one row. Build them in "
+                "segments instead, as journey_segments does."
+            )
+
     def _fold(
-        self, rows: DataFrame, keys: Sequence[str], without_first_item: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        without_first_item: bool = False,
+        lead_in: Column | None = None,
     ) -> DataFrame:
+        """`lead_in` is, on the first row of a group, the step that came before the group."""
         gathered = rows.groupBy(*keys).agg(
-            F.sort_array(F.collect_list(F.struct(*self.order, *self.payload))).alias(_STEPS),
+            F.sort_array(F.collect_list(self._step())).alias(_STEPS),
+            *([] if lead_in is None else [F.collect_list(lead_in).alias(_LEAD_IN)]),
             *(total.combine(total.value).alias(name) for name, total in self.totals.items()),
         )
         steps = F.col(_STEPS)
-        items = {name: text.items(steps) for name, text in self.texts.items()}
+        known = steps if lead_in is None else F.concat(_LEAD_IN, steps)
+        items = {name: text.items(known) for name, text in self.texts.items()}
+        if lead_in is not None:
+            own = F.size(steps)
+            items = {name: F.slice(array, -own, own) for name, array in items.items()}
         if without_first_item:
             items = {name: F.slice(array, 2, F.size(steps)) for name, array in items.items()}
         return gathered.withColumns(items).select(
@@ -118,16 +164,17 @@ class Fold:
         )
 
     def _stitch(self, pieces: DataFrame) -> DataFrame:
-        """Give each piece its first item, which depends on the piece before, and join them."""
-        step_before = F.lag(LAST_STEP).over(Window.partitionBy(*self.keys).orderBy(SLICE))
-        seamed = pieces.withColumn(_STEPS, F.array_compact(F.array(step_before, FIRST_STEP)))
+        """Join the pieces. The first item of each follows from their end steps alone."""
+        ends = F.sort_array(F.collect_list(F.struct(SLICE, FIRST_STEP, LAST_STEP)))
+        end_steps = F.flatten(F.transform(ends, lambda of: F.array(of[FIRST_STEP], of[LAST_STEP])))
 
         def whole_text(name: str, text: Text) -> Column:
-            first_item = F.element_at(text.items(F.col(_STEPS)), -1).cast("string")
-            piece = F.struct(SLICE, text.join(F.array(first_item, name)).alias(name))
-            return text.join(F.sort_array(F.collect_list(piece))[name]).alias(name)
+            seams = F.filter(text.items(end_steps), lambda _, place: place % 2 == 0)
+            rests = F.sort_array(F.collect_list(F.struct(SLICE, name)))[name]
+            parts = F.zip_with(seams, rests, lambda seam, rest: F.array(seam.cast("string"), rest))
+            return text.join(F.flatten(parts)).alias(name)
 
-        return seamed.groupBy(*self.keys).agg(
+        return pieces.groupBy(*self.keys).agg(
             *(total.combine(F.col(name)).alias(name) for name, total in self.totals.items()),
             *(whole_text(name, text) for name, text in self.texts.items()),
             *(_as_set(F.flatten(F.collect_list(name))).alias(name) for name in self.sets),

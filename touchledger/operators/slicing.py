@@ -28,10 +28,11 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 COMFORTABLE_SLICE_ROWS = 2_000_000
 SLICES_PER_TASK = 4
 
-# Together these bound the sample at four million rows of a few numbers, whatever the input.
-# Slices keep their comfortable size up to half a trillion rows.
+# The sample has at most about four million rows of a few numbers, whatever the input, and at least
+# 16 for each slice. Slices keep their comfortable size up to half a trillion rows.
+MAX_SAMPLES = 2**22
 MAX_SLICES = 2**18
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 128
 
 _GROUP = "_group"
 
@@ -41,10 +42,12 @@ class Slices:
     """Which rows belong to groups that are cut, and in which slice each row lies.
 
     Within a group, `number` never falls as the sort key rises. It is 0 in groups left whole.
+    `largest_group` estimates the number of rows of the largest group.
     """
 
     is_cut: Column
     number: Column
+    largest_group: int
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -62,15 +65,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
     place = [F.expr(key_hash).alias(_GROUP), *order]
     places = rows.select(*place)
-    spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    cuts = _cut_points(places.sample(spacing / slice_rows, seed=0).toArrow().to_pandas(), spacing)
+    spacing = min(SAMPLES_PER_SLICE, slice_rows, MAX_SAMPLES * slice_rows // total)
+    sample = places.sample(spacing / slice_rows, seed=0).toArrow().to_pandas()
+    cuts = _cut_points(sample, spacing)
     if cuts.empty:
         return None
 
     # As SQL text, thousands of hashes take one call to the JVM; `isin` makes several for each.
     is_cut = F.expr(f"{key_hash} in ({', '.join(f'{one}L' for one in cuts[_GROUP].unique())})")
     number = _cuts_passed(F.struct(*place), cuts, places.schema)
-    return Slices(is_cut, F.when(is_cut, number).otherwise(0))
+    largest = int(sample[_GROUP].value_counts().max()) * slice_rows // spacing
+    return Slices(is_cut, F.when(is_cut, number).otherwise(0), largest)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -94,11 +99,17 @@ def _rows_per_slice(spark: SparkSession, total: int) -> int:
 
 
 def _cut_points(sample: pd.DataFrame, spacing: int) -> pd.DataFrame:
-    """Every `spacing`-th place of each group that fills at least two slices, in sorted order."""
+    """In sorted order, the places that cut groups into equal parts of at most `spacing` places.
+
+    A group that does not fill two such parts stays whole.
+    """
     ordered = sample.sort_values(list(sample.columns))
     groups = ordered.groupby(_GROUP)
-    before, after = groups.cumcount(), groups.cumcount(ascending=False)
-    return ordered[(before > 0) & (before % spacing == 0) & (after + 1 >= spacing)]
+    before = groups.cumcount()
+    size = before + groups.cumcount(ascending=False) + 1
+    parts = -(-size // spacing)
+    opens_part = before * parts // size > (before - 1) * parts // size
+    return ordered[(size >= 2 * spacing) & (before > 0) & opens_part]
 
 
 def _cuts_passed(place: Column, cuts: pd.DataFrame, schema: StructType) -> Column:
