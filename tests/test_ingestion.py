@@ -32,6 +32,7 @@ def test_the_main_file_is_chosen_by_suffix_depth_size_and_name(spark, tmp_path):
         "none/LOG.TSV": ["x"],
         "none/log.tsv.tmp": ["x"],
         "none/_SUCCESS": [],
+        "none/.log.tsv.crc": ["x"],
         "loose.tsv": ["x"],
         "readme.txt": ["x"],
     }
@@ -42,7 +43,7 @@ def test_the_main_file_is_chosen_by_suffix_depth_size_and_name(spark, tmp_path):
         "depth": ("top.tsv", 2, 2, 2),
         "size": ("b.tsv", 5, 2, 2),
         "name": ("B.csv", 2, 2, 2),
-        "none": (None, None, 0, 3),
+        "none": (None, None, 0, 4),
         "empty": (None, None, 0, 0),
         "loose.tsv": ("loose.tsv", 2, 1, 1),
     }
@@ -98,9 +99,9 @@ def test_a_log_that_changes_between_the_passes_is_not_committed(spark, tmp_path,
     source = write_files(tmp_path / "raw", {"a/log.tsv": lines_for("a", "b")})
     output, write_draft = str(tmp_path / "bronze"), sinks.write_draft
 
-    def spoil_a_line_first(rows, folder):
+    def spoil_a_line_first(*arguments):
         write_files(tmp_path / "raw", {"a/log.tsv": [log_line(click=2), *lines_for("b")]})
-        return write_draft(rows, folder)
+        return write_draft(*arguments)
 
     monkeypatch.setattr(sinks, "write_draft", spoil_a_line_first)
     with pytest.raises(RuntimeError, match="changed"):
@@ -108,6 +109,15 @@ def test_a_log_that_changes_between_the_passes_is_not_committed(spark, tmp_path,
     assert sinks.current_version(spark, output) is None
 
 
+@pytest.mark.parametrize("name", ["log.tsv", "_log.tsv"])
+def test_a_byte_order_mark_makes_the_first_line_malformed(spark, tmp_path, name):
+    marked = ["\ufeff" + log_line(uid="marked"), *lines_for("b", "c")]
+    source = write_files(tmp_path / "raw", {"1/log.tsv": lines_for("a"), f"2/{name}": marked})
+    found = ingest(spark, source, str(tmp_path / "bronze"), split_bytes=50)
+    assert column(found.table, "uid", "impression_id") == ["a", "b", "c"]
+    assert found.malformed_lines == 1
+
+
 def test_unusual_file_names(spark, tmp_path):
     names = ["a b.tsv", "100%20.tsv", "[1]{a,b}*?.tsv", "k=v/#1.tsv", "_old/x.tsv", "été.tsv"]
     names += [".x.tsv", "_ y%.tsv", "_été.tsv", "at 12:00.tsv", "12:00/log.tsv", "a\\b.tsv"]

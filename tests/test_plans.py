@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
@@ -37,6 +38,7 @@ def source(tmp_path):
         log_line(uid="a", campaign="B", timestamp=50_000, conversion=1, conversion_id="7"),
         log_line(uid=None),
         log_line(uid="b", cost=-1),
+        "a made-up malformed line",
     ]
     return write_files(tmp_path / "raw", {"day_0/log.tsv": [HEADER, *lines]})
 
@@ -53,6 +55,14 @@ class TestBuild:
         assert records(etl.control_totals(run.warehouse)) == first
         assert list(first[0].values())[-7:] == [0.5, 3, 3.0, 2, 1, 3, 1]
         assert run.rebuilt == LAYERS
+        assert [pq.read_table(run.locations[layer]).num_rows for layer in LAYERS] == [4, 3, 2, 3]
+        assert run.ingestion == {
+            "source": source,
+            "logs": [f"file:{source}/day_0/log.tsv"],
+            "rows": 4,
+            "malformed_lines": 1,
+            "deliveries_without_log": [],
+        }
 
         saved = json.loads(Path(run.locations["quality_report"]).read_text())
         assert {**saved, "attributed_share": 0.5} == run.report
@@ -67,15 +77,15 @@ class TestBuild:
 
         run = etl.resume_etl(spark, output)
 
-        assert run.rebuilt == LAYERS[2:]
+        assert run.rebuilt == ("user_journeys",)
         assert {path: path.stat().st_mtime_ns for path in finished} == finished
         assert column(etl.reconcile(run), "impressions_covered") == [4, 3, 3, 3]
         assert etl.resume_etl(spark, output).rebuilt == ()
 
     def test_damaged_and_stale_layers_are_not_trusted(self, spark, source, output):
         warehouse = etl.run_etl(spark, source, output).warehouse
-        # A made-up stray file, as a second writer would leave it.
-        write_files(Path(warehouse.location("user_journeys")), {"part-9.parquet": ["torn"]})
+        # Made-up damage: one of the table's files is lost.
+        next(Path(warehouse.path("user_journeys")).glob("*.parquet")).unlink()
         assert etl.build_layers(warehouse) == ("user_journeys",)
 
         assert etl.build_layers(warehouse, gold=(), bucketing="floor") == ("silver",)
@@ -132,6 +142,34 @@ class TestCorrections:
         assert 0 < len(rewritten) < journeys.count()
 
 
+class TestResumingAfterCorrections:
+    @pytest.fixture
+    def warehouse(self, spark, source, output):
+        return etl.run_etl(spark, source, output, bucketing="floor").warehouse
+
+    @pytest.fixture
+    def updates(self, tmp_path):
+        late = impression(update_id=1, batch_no=1, impression_id=9, timestamp=50_000, cost=5.0)
+        add_file(tmp_path, "impression_updates", [late])
+        return str(tmp_path / "impression_updates.parquet")
+
+    def test_the_time_buckets_are_those_of_the_build(self, spark, warehouse, updates, output):
+        cli.main(["correct", updates, output])
+        assert etl.resume_etl(spark, output).rebuilt == ()
+        with pytest.raises(SystemExit, match="would drop its corrections"):
+            cli.main(["resume", output, "--bucketing", "nearest"])
+        for layer in ("silver", "campaign_touchpoints"):
+            stored = spark.read.parquet(warehouse.path(layer))
+            assert column(stored, "day_number", "impression_id") == [0, 0, 0, 0]
+
+    def test_a_stop_between_merge_and_refresh_heals(self, spark, warehouse, updates, output):
+        corrections.merge_updates(warehouse.table("silver"), spark.read.parquet(updates), "floor")
+        run = etl.resume_etl(spark, output)
+        assert run.rebuilt == LAYERS[2:]
+        assert column(etl.reconcile(run), "total_cost")[1:] == [8.0] * 3
+        assert pq.read_table(run.locations["silver"]).num_rows == 4
+
+
 def test_the_summary_is_saved_as_one_nested_document(spark, sample_data, tmp_path):
     path = tmp_path / "summary.json"
     path.write_text("an earlier summary")
@@ -153,7 +191,10 @@ class TestCommandLine:
         add_file(tmp_path, "impression_updates", [update])
         updates = str(tmp_path / "impression_updates.parquet")
         cli.main(["correct", updates, output, "--compact", "--gold", "user_journeys"])
-        cli.main(["resume", output])
+        cli.main(["resume", output, "--analyses"])
+        document, leaders, sample = json.loads(capsys.readouterr().out)["analyses"]
+        assert json.loads(Path(document).read_text())["dataset_overview"]["unique_users"] == 2
+        assert [pq.read_table(export).num_rows for export in (leaders, sample)] == [0, 1]
         warehouse = Warehouse(spark, output)
         assert column(warehouse.read("user_journeys"), "uid", "uid") == ["a", "c"]
         assert column(warehouse.read("campaign_touchpoints"), "uid", "uid") == ["a", "a", "c"]

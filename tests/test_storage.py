@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import by_key, column, write_files
 from touchledger.session import session_settings
-from touchledger.sources import scratch, sinks
+from touchledger.sources import filesystem, scratch, sinks
 from touchledger.sources.revised import REMOVED, RevisedTable
 
 
@@ -20,7 +20,9 @@ class TestSinks:
         sinks.write_table(spark.range(100), path)
         sinks.write_table(spark.range(2), path)
         assert column(sinks.read_table(spark, path), "id", "id") == [0, 1]
-        footers = map(pq.read_metadata, Path(sinks.current_version(spark, path)).glob("part-*"))
+        assert column(spark.read.parquet(path), "id", "id") == [0, 1]
+        assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1]
+        footers = map(pq.read_metadata, tmp_path.glob("*.parquet"))
         codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
         assert codecs == {"ZSTD"}
 
@@ -31,10 +33,31 @@ class TestSinks:
         assert sinks.read_table(spark, str(tmp_path)).count() == 2
 
     def test_writing_deletes_nothing(self, spark, tmp_path):
-        write_files(tmp_path, {"thesis.txt": ["precious"]})
-        earlier = sinks.write_table(spark.range(3), str(tmp_path))
-        sinks.write_table(spark.range(1), str(tmp_path))
-        assert earlier.count() == 3 and (tmp_path / "thesis.txt").read_text() == "precious\n"
+        path = write_files(tmp_path, {"thesis.txt": ["precious"]})
+        sinks.write_table(spark.range(3), path)
+        earlier = sinks.hidden_folder(path, sinks.current_version(spark, path))
+        assert sinks.write_table(spark.range(1), path).count() == 1
+        assert spark.read.parquet(earlier).count() == 3
+        assert (tmp_path / "thesis.txt").read_text() == "precious\n"
+
+    @pytest.mark.parametrize("moves_made", [0, 1, 3])
+    def test_an_interrupted_commit_is_finished(self, spark, tmp_path, monkeypatch, moves_made):
+        path, move = str(tmp_path), filesystem.move
+
+        def die_halfway(spark, targets):
+            move(spark, dict(list(targets.items())[:moves_made]))
+            raise RuntimeError("made-up crash")
+
+        sinks.write_table(spark.range(0, 4, numPartitions=2), path)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+            patch.setattr(filesystem, "move", die_halfway)
+            sinks.write_table(spark.range(7, 9, numPartitions=2), path)
+        assert column(sinks.read_table(spark, path), "id", "id") == [7, 8]
+
+    def test_an_empty_table_replaces_a_full_one(self, spark, tmp_path):
+        sinks.write_table(spark.range(5), str(tmp_path))
+        sinks.write_table(spark.range(0), str(tmp_path))
+        assert pq.read_table(tmp_path).to_pydict() == {"id": []}
 
     def test_a_document_is_one_file_and_replaces_the_earlier_one(self, spark, tmp_path):
         path, document = tmp_path / "deep" / "report.json", {"é": [0.1, None]}
@@ -89,14 +112,39 @@ class TestRevisedTable:
     def test_compaction_remembers_removals(self, table):
         self.merge(table, ("a", None, 5), ("b", 20, 5))
         table.compact()
-        assert sorted(pq.read_table(table.compact())["value"].to_pylist()) == [3, 20]
+        self.merge(table, ("b", 99, 1))
+        table.compact()
+        assert sorted(pq.read_table(table.path)["value"].to_pylist()) == [3, 20]
         self.merge(table, ("a", 99, 4), ("b", 21, 6))
         assert self.content(table) == {"b": 21, None: 3}
 
+    def test_the_mark_follows_the_changes_in_force(self, table):
+        assert table.change_mark() is None
+        self.merge(table, ("a", 10, 2))
+        mark = table.change_mark()
+        table.compact()
+        self.merge(table, ("a", 99, 1))
+        assert table.change_mark() == mark is not None
+        self.merge(table, ("b", None, 1))
+        assert table.change_mark() != mark
+
+    def test_merging_does_not_read_the_table(self, table):
+        self.merge(table, ("a", 10, 2))
+        table.compact()
+        files = {file: file.read_bytes() for file in Path(table.path).glob("*.parquet")}
+        # Made-up damage, on which any read would fail.
+        for file in files:
+            file.write_bytes(b"unreadable")
+        self.merge(table, ("a", 99, 1), ("b", 20, 1))
+        for file, content in files.items():
+            file.write_bytes(content)
+        assert self.content(table) == {"a": 10, "b": 20, None: 3}
+
     def test_an_unfinished_compaction_is_ignored(self, spark, table):
         self.merge(table, ("a", 10, 1))
         # Made-up debris of a job that died while writing.
-        write_files(Path(sinks.new_version(spark, table.path)), {"part-0.parquet": ["torn"]})
+        draft = sinks.hidden_folder(table.path, sinks.new_version(spark, table.path))
+        write_files(Path(draft), {"part-0.parquet": ["torn"]})
         assert self.content(table) == {"a": 10, "b": 2, None: 3}
         table.compact()
         assert self.content(table) == {"a": 10, "b": 2, None: 3}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.bands import band_label, banded
-from touchledger.functions.measures import measures, percent
+from touchledger.functions.measures import measure, measures, percent
 from touchledger.functions.touches import on_path, touch
 from touchledger.journeys.paths import path_sizes
 from touchledger.operators.reports import across_report
@@ -20,6 +20,11 @@ CLICK_POSITIONS = ("No Click", "First Click", "Second Click", "3rd-4th Click", "
 
 def summary(silver: DataFrame, tolerated_clickless_pct: float = 5) -> DataFrame:
     """One row of converting and attributed impressions, split by whether they were clicked."""
+    return silver.agg(*summary_figures(tolerated_clickless_pct))
+
+
+def summary_figures(tolerated_clickless_pct: float = 5) -> list[Column]:
+    """The aggregates of `summary`, for a scan that is shared with others."""
     click = F.col("click")
     splits = [
         F.count_if(F.col(flag) & clicked).alias(f"{outcome}_{manner}_click")
@@ -31,13 +36,13 @@ def summary(silver: DataFrame, tolerated_clickless_pct: float = 5) -> DataFrame:
         attributed_conversions="attributed_conversions",
         overall_attribution_rate="attribution_rate",
     )
-    clickless = percent("conversions_without_click", "total_conversions")
-    return silver.agg(*totals, *splits).withColumns(
-        {
-            "clickless_conversion_pct": clickless,
-            "investigate": (clickless > tolerated_clickless_pct).eqNullSafe(True),
-        }
-    )
+    clickless = percent(F.count_if(F.col("conversion") & ~click), measure("conversions"))
+    return [
+        *totals,
+        *splits,
+        clickless.alias("clickless_conversion_pct"),
+        (clickless > tolerated_clickless_pct).eqNullSafe(True).alias("investigate"),
+    ]
 
 
 def by_click_position(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import get_args
 from touchledger import catalog
 from touchledger.functions.clock import Bucketing
 from touchledger.functions.log_lines import LogFormat
-from touchledger.plans import corrections, etl
+from touchledger.plans import corrections, etl, summary
 from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
 from touchledger.schemas import IMPRESSION_UPDATES
 from touchledger.session import build_session
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("touchledger").setLevel(logging.INFO)
     try:
         options.run(options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, etl.CorrectionsAtRisk) as error:
         raise SystemExit(f"touchledger: {error}") from error
 
 
@@ -39,26 +39,21 @@ def _build(options: argparse.Namespace) -> None:
         gold=options.gold,
         bucketing=options.bucketing,
     )
-    _print_run(run)
+    _finish(run, options)
 
 
 def _resume(options: argparse.Namespace) -> None:
     """Finish an interrupted build, writing only the layers that are missing or stale."""
     spark = build_session()
-    _print_run(
-        etl.resume_etl(spark, options.warehouse, gold=options.gold, bucketing=options.bucketing)
-    )
+    run = etl.resume_etl(spark, options.warehouse, gold=options.gold, bucketing=options.bucketing)
+    _finish(run, options)
 
 
 def _correct(options: argparse.Namespace) -> None:
     """Merge impression updates into silver and refresh the gold rows that they affect."""
     warehouse = Warehouse(build_session(), options.warehouse)
     updates = warehouse.spark.read.schema(IMPRESSION_UPDATES).parquet(options.updates)
-    corrections.merge_updates(warehouse.table("silver"), updates, options.bucketing)
-    corrections.refresh_gold(warehouse, updates, options.gold)
-    if options.compact:
-        for layer in ("silver", *options.gold):
-            print(warehouse.table(layer).compact())
+    corrections.correct(warehouse, updates, options.gold, options.compact)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -82,8 +77,15 @@ def _query(options: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
-def _print_run(run: etl.EtlRun) -> None:
-    outcome = {"locations": run.locations, "rebuilt": run.rebuilt, "report": run.report}
+def _finish(run: etl.EtlRun, options: argparse.Namespace) -> None:
+    outcome = {
+        "ingestion": run.ingestion,
+        "locations": run.locations,
+        "rebuilt": run.rebuilt,
+        "report": run.report,
+    }
+    if options.analyses:
+        outcome["analyses"] = summary.publish_analyses(run.warehouse)
     print(json.dumps(outcome, indent=2))
 
 
@@ -103,11 +105,19 @@ def _parser() -> argparse.ArgumentParser:
     resume = command("resume", _resume)
     correct = command("correct", _correct)
     correct.add_argument("updates", help="a Parquet table of impression updates")
-    correct.add_argument("--compact", action="store_true", help="then write new snapshots")
+    correct.add_argument(
+        "--compact",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="then rewrite the tables, so that any Parquet reader sees the corrections",
+    )
     for layered in (build, resume, correct):
         layered.add_argument("warehouse", help="the root folder of the layers")
         layered.add_argument("--gold", nargs="*", choices=GOLD_LAYERS, default=USUAL_GOLD)
-        layered.add_argument("--bucketing", choices=get_args(Bucketing), default="nearest")
+    for whole in (build, resume):
+        whole.add_argument("--analyses", action="store_true", help="add the summary and exports")
+    build.add_argument("--bucketing", choices=get_args(Bucketing), default="nearest")
+    resume.add_argument("--bucketing", choices=get_args(Bucketing), help="by default, silver's own")
 
     command("list", _list)
     query = command("query", _query)

@@ -11,20 +11,26 @@ from touchledger.operators.distributions import describe
 from touchledger.operators.reports import percent_of_report
 
 
-def user_activity(silver: DataFrame) -> DataFrame:
-    """One row per user with their touches, clicks, outcome and cost. It needs no sorting."""
+def user_activity(silver: DataFrame, *more: Column) -> DataFrame:
+    """One row per user with their touches, clicks, outcome and cost, and any `more` aggregates."""
     return silver.groupBy("uid").agg(
         *measures(touchpoints="impressions", total_clicks="clicks"),
         _converted(),
         F.bool_or("attribution").alias("attributed"),
         *measures(total_cost="spend"),
+        *more,
     )
 
 
 def length_statistics(silver: DataFrame) -> DataFrame:
     """The distribution of touches per user, for converters, for the others and for all."""
+    return describe_lengths(user_activity(silver))
+
+
+def describe_lengths(activity: DataFrame) -> DataFrame:
+    """`length_statistics` from the rows of `user_activity`."""
     status = F.when(F.col("converted"), "Converted").otherwise("Not Converted")
-    users = user_activity(silver).withColumn("status", F.explode(F.array(status, F.lit("All"))))
+    users = activity.withColumn("status", F.explode(F.array(status, F.lit("All"))))
     return describe(users, "touchpoints", count_as="user_count", keys=["status"])
 
 

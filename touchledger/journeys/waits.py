@@ -5,7 +5,7 @@ A conversion may be logged before the first impression, so a wait can be negativ
 
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.bands import banded
@@ -25,12 +25,17 @@ WINDOWS = {
 }
 
 
+def wait_seconds() -> Column:
+    """The aggregate that gives a user's wait; null without a timed conversion."""
+    return F.max(conversion_time()) - F.min("timestamp")
+
+
 def user_waits(silver: DataFrame) -> DataFrame:
     """One row per user with a timed conversion, with the wait in seconds, hours and days."""
     seconds = F.col("seconds")
     return (
         silver.groupBy("uid")
-        .agg((F.max(conversion_time()) - F.min("timestamp")).alias("seconds"))
+        .agg(wait_seconds().alias("seconds"))
         .where(seconds.isNotNull())
         .withColumns({"hours": seconds / HOUR, "days": seconds / DAY})
     )
@@ -38,7 +43,12 @@ def user_waits(silver: DataFrame) -> DataFrame:
 
 def wait_statistics(silver: DataFrame) -> DataFrame:
     """One row with the mean, spread, range and exact quartiles of the wait."""
-    described = describe(user_waits(silver), "hours", count_as="converters")
+    return describe_waits(user_waits(silver))
+
+
+def describe_waits(waits: DataFrame) -> DataFrame:
+    """`wait_statistics` from the converters' waits in `hours`."""
+    described = describe(waits, "hours", count_as="converters")
     return described.withColumn("median_days", F.col("median_hours") / (DAY // HOUR))
 
 

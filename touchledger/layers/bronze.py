@@ -23,9 +23,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Ingested:
-    """The stored bronze table, and what was left out of it."""
+    """The stored bronze table, the log files that it came from, and what was left out."""
 
     table: DataFrame
+    logs: tuple[str, ...]
     rows: int
     malformed_lines: int
     deliveries_without_log: tuple[str, ...]
@@ -60,14 +61,15 @@ def ingest(
     with session_settings(spark, deliveries.one_split_per_task(split_bytes)):
         lines = _classified(deliveries.read_lines(spark, logs, split_bytes), log_format)
         splits = _count_splits(lines, [log.uri for log in logs])
-        table = sinks.write_draft(_numbered_records(lines, splits), version)
+        draft = sinks.write_draft(_numbered_records(lines, splits), bronze_path, version)
 
     rows = sum(split.records for split in splits)
     malformed = sum(split.candidates for split in splits) - rows
-    _check_numbering(table, rows)
-    sinks.commit(spark, version)
+    _check_numbering(draft, rows)
+    sinks.commit(spark, bronze_path, version)
     logger.info("Ingested %d rows; left out %d malformed lines", rows, malformed)
-    return Ingested(table, rows, malformed, without_log)
+    paths = tuple(log.path for log in logs)
+    return Ingested(sinks.read_table(spark, bronze_path), paths, rows, malformed, without_log)
 
 
 def preview(bronze: DataFrame, rows: int = 5) -> DataFrame:

@@ -18,6 +18,27 @@ from touchledger.sources.revised import REMOVED, RevisedTable
 from touchledger.sources.scratch import materialize
 
 
+def correct(
+    warehouse: Warehouse, updates: DataFrame, gold: Sequence[str] = USUAL_GOLD, compact: bool = True
+) -> None:
+    """Merge updates into silver, with silver's own time buckets, and bring `gold` into step.
+
+    A gold layer that agreed with silver is refreshed for the affected users only. One that did not,
+    as after an interrupted correction, is rebuilt. Compacting rewrites the tables, so of a series
+    of corrections only the last needs it; until then other Parquet readers see the earlier rows.
+    """
+    before = warehouse.gold_recipe()
+    in_step = [layer for layer in gold if warehouse.is_made_by(layer, before)]
+    merge_updates(warehouse.table("silver"), updates, warehouse.bucketing())
+    refresh_gold(warehouse, updates, in_step)
+    after = warehouse.gold_recipe()
+    for layer in in_step:
+        warehouse.reseal(layer, after)
+    warehouse.build_gold(gold)
+    if compact:
+        warehouse.compact(gold)
+
+
 def merge_updates(
     silver: RevisedTable, updates: DataFrame, bucketing: Bucketing = "nearest"
 ) -> None:

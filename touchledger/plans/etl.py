@@ -16,24 +16,34 @@ from touchledger.functions.measures import sum_or_zero
 from touchledger.layers.bronze import ingest
 from touchledger.layers.silver import clean
 from touchledger.operators.reports import side_by_side
-from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
+from touchledger.plans.warehouse import USUAL_GOLD, Warehouse
 from touchledger.quality import profiles
 from touchledger.session import run_together
+from touchledger.sources import filesystem, sinks
+
+
+class CorrectionsAtRisk(RuntimeError):
+    """Silver would have to be rebuilt from bronze, which knows nothing of its corrections."""
 
 
 @dataclass(frozen=True)
 class EtlRun:
-    """What a run leaves behind: its layers, those of them that it wrote, and the quality report."""
+    """What a run leaves behind: its layers, those of them that it wrote, and the quality report.
+
+    `ingestion` names the `source` and the `logs` that bronze was read from, and counts its `rows`
+    and the `malformed_lines` left out. It is empty if bronze was stored in some other way.
+    """
 
     warehouse: Warehouse
     layers: tuple[str, ...]
     rebuilt: tuple[str, ...]
     report: dict[str, Any]
+    ingestion: dict[str, Any]
 
     @property
     def locations(self) -> dict[str, str]:
         """The Parquet folder of each layer, and the path of the report."""
-        paths = {layer: self.warehouse.location(layer) for layer in self.layers}
+        paths = {layer: self.warehouse.path(layer) for layer in self.layers}
         return {**paths, "quality_report": self.warehouse.report_path}
 
 
@@ -48,9 +58,13 @@ def run_etl(
 ) -> EtlRun:
     """Build the layers below `output` from the deliveries in `source`, replacing earlier ones.
 
-    Further options, such as `single_delivery`, are those of `ingest`.
+    The rows are numbered anew, so earlier corrections lapse. Further options, such as
+    `single_delivery`, are those of `ingest`.
     """
-    ingest(spark, source, Warehouse(spark, output).path("bronze"), **ingest_options)
+    warehouse = Warehouse(spark, output)
+    ingested = ingest(spark, source, warehouse.path("bronze"), **ingest_options)
+    account = {name: value for name, value in vars(ingested).items() if name != "table"}
+    sinks.write_document(spark, warehouse.ingestion_path, {"source": source, **account})
     run = resume_etl(spark, output, gold=gold, bucketing=bucketing)
     return replace(run, rebuilt=("bronze", *run.rebuilt))
 
@@ -60,9 +74,9 @@ def resume_etl(
     output: str,
     *,
     gold: Sequence[str] = USUAL_GOLD,
-    bucketing: Bucketing = "nearest",
+    bucketing: Bucketing | None = None,
 ) -> EtlRun:
-    """Finish a run whose bronze layer is stored.
+    """Finish a build, or a correction, whose bronze layer is stored.
 
     The quality report is made alongside the layers; neither its findings nor its failure stop them.
     """
@@ -73,24 +87,28 @@ def resume_etl(
         partial(build_layers, warehouse, gold, bucketing),
         partial(profiles.save_quality_report, report, warehouse.report_path),
     )
-    return EtlRun(warehouse, ("bronze", "silver", *gold), rebuilt, figures)
+    was_ingested = filesystem.exists(spark, warehouse.ingestion_path)
+    ingestion = sinks.read_document(spark, warehouse.ingestion_path) if was_ingested else {}
+    return EtlRun(warehouse, ("bronze", "silver", *gold), rebuilt, figures, ingestion)
 
 
 def build_layers(
-    warehouse: Warehouse, gold: Sequence[str] = USUAL_GOLD, bucketing: Bucketing = "nearest"
+    warehouse: Warehouse, gold: Sequence[str] = USUAL_GOLD, bucketing: Bucketing | None = None
 ) -> tuple[str, ...]:
-    """Write silver and the `gold` layers where unfinished or stale; return the names of those."""
-    build_ids = {"bronze": warehouse.build_id("bronze")}
-    stages = [("silver", "bronze", partial(clean, bucketing=bucketing))]
-    stages += [(layer, "silver", GOLD_LAYERS[layer].build) for layer in gold]
-    rebuilt = []
-    for layer, source, build in stages:
-        recipe = f"{source} {build_ids[source]}, {bucketing} time buckets"
-        if warehouse.build_id(layer, recipe) is None:
-            warehouse.store(layer, build(warehouse.read(source)), recipe)
-            rebuilt.append(layer)
-        build_ids[layer] = warehouse.build_id(layer, recipe)
-    return tuple(rebuilt)
+    """Write silver and the `gold` layers where unfinished or stale; return the names of those.
+
+    Without `bucketing`, that of the stored silver holds. Silver that has taken corrections is not
+    rebuilt from the same bronze: that raises `CorrectionsAtRisk`.
+    """
+    bucketing = bucketing or warehouse.bucketing()
+    recipe, rebuilt = {"bronze": warehouse.build_id("bronze"), "bucketing": bucketing}, ()
+    if not warehouse.is_made_by("silver", recipe):
+        _protect_corrections(warehouse)
+        warehouse.store("silver", clean(warehouse.read("bronze"), bucketing), recipe)
+        rebuilt = ("silver",)
+    rebuilt += warehouse.build_gold(gold)
+    warehouse.compact(gold)
+    return rebuilt
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -129,3 +147,14 @@ def reconcile(run: EtlRun) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(totals, run.layers))
+
+
+def _protect_corrections(warehouse: Warehouse) -> None:
+    bronze = warehouse.build_id("bronze")
+    is_stored = sinks.current_version(warehouse.spark, warehouse.path("silver")) is not None
+    has_same_source = warehouse.recipe("silver").get("bronze", bronze) == bronze
+    if is_stored and has_same_source and warehouse.table("silver").change_mark() is not None:
+        raise CorrectionsAtRisk(
+            "Silver is damaged or has other time buckets, but rebuilding it would drop its "
+            "corrections. Build the warehouse anew and apply them again."
+        )

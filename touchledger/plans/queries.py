@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.layers.silver import read_silver
 from touchledger.plans import corrections, summary
-from touchledger.plans.warehouse import GOLD_LAYERS, Warehouse
+from touchledger.plans.warehouse import Warehouse
 from touchledger.sources import filesystem
 from touchledger.sources.scratch import scratch_folder
 from touchledger.sources.sinks import read_document, write_document
@@ -22,6 +22,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the clean table, then merge the batches of corrections into it one after another."""
     silver = _warehouse_with_silver(spark, data_dir, output).table("silver")
     corrections.merge_batch_by_batch(silver, read_input(spark, data_dir, "impression_updates"))
+    silver.compact()
     return silver.read_with_revision()
 
 
@@ -49,9 +50,6 @@ def _built_and_refreshed(
     spark: SparkSession, data_dir: str, output: str | None, layer: str
 ) -> DataFrame:
     warehouse = _warehouse_with_silver(spark, data_dir, output)
-    warehouse.store(layer, GOLD_LAYERS[layer].build(warehouse.read("silver")))
-
-    updates = read_input(spark, data_dir, "impression_updates")
-    corrections.merge_updates(warehouse.table("silver"), updates)
-    corrections.refresh_gold(warehouse, updates, [layer])
+    warehouse.build_gold([layer])
+    corrections.correct(warehouse, read_input(spark, data_dir, "impression_updates"), [layer])
     return warehouse.read(layer)

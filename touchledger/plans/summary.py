@@ -1,19 +1,28 @@
 """Gather the headline figures of the exploratory analyses into one document."""
 
-from collections.abc import Callable
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger.attribution import baseline
 from touchledger.campaigns import performance
-from touchledger.journeys import lengths, waits
+from touchledger.functions.clock import HOUR
+from touchledger.journeys import lengths, paths, waits
+from touchledger.plans.warehouse import Warehouse
 from touchledger.pricing import bidding, distribution
 from touchledger.session import run_together
+from touchledger.sources import filesystem, sinks
+from touchledger.sources.scratch import materialize
 from touchledger.traffic import volume
 
+SUMMARY = "gold/eda_summary.json"
+EXPORTS = {
+    "gold/campaign_performance": performance.most_attributed,
+    "gold/conversion_paths_sample": paths.sample_paths,
+}
+
 _FIGURES = pa.schema(
     {
         "section": pa.string(),
@@ -26,22 +35,27 @@ _FIGURES = pa.schema(
 
 
 def summarize(silver: DataFrame) -> dict[str, Any]:
-    """The seven sections of the summary. The analyses run side by side and give 20 rows at most."""
-    analyses = (
-        volume.overview,
-        distribution.statistics,
-        performance.most_attributed,
-        baseline.summary,
-        lengths.length_statistics,
-        waits.wait_statistics,
-        bidding.bidding_gap,
-    )
+    """The seven sections of the summary, from four scans side by side and one shuffle by user."""
+    spark = silver.sparkSession
 
-    def rows_of(analysis: Callable[[DataFrame], DataFrame]) -> list[dict[str, Any]]:
-        return [row.asDict() for row in analysis(silver).collect()]
+    def by_user() -> list[list[dict[str, Any]]]:
+        activity = lengths.user_activity(silver, (waits.wait_seconds() / HOUR).alias("hours"))
+        users = materialize(activity.select("touchpoints", "converted", "hours"))
+        return run_together(
+            spark,
+            lambda: _rows_of(lengths.describe_lengths(users)),
+            lambda: _rows_of(waits.describe_waits(users.where("hours is not null"))),
+        )
 
-    results = run_together(silver.sparkSession, *(partial(rows_of, one) for one in analyses))
-    (overview,), (cpo,), leaders, (credit,), users, (wait,), (gap,) = results
+    totals = (volume.overview_figures(), baseline.summary_figures(), bidding.gap_figures())
+    (overall,), (cpo,), leaders, (users, (wait,)) = run_together(
+        spark,
+        lambda: _rows_of(silver.agg(*(F.struct(*figures) for figures in totals))),
+        lambda: _rows_of(distribution.statistics(silver)),
+        lambda: _rows_of(performance.most_attributed(silver)),
+        by_user,
+    )
+    overview, credit, gap = overall.values()
 
     everyone = next((row for row in users if row["status"] == "All"), {})
     return {
@@ -55,6 +69,16 @@ def summarize(silver: DataFrame) -> dict[str, Any]:
     }
 
 
+def publish_analyses(warehouse: Warehouse) -> list[str]:
+    """Store the summary and the exports of stored silver beside the gold tables; return where."""
+    silver = warehouse.read("silver")
+    places = {name: filesystem.join(warehouse.root, name) for name in (SUMMARY, *EXPORTS)}
+    sinks.write_document(warehouse.spark, places[SUMMARY], summarize(silver))
+    for name, export in EXPORTS.items():
+        sinks.write_table(export(silver), places[name])
+    return list(places.values())
+
+
 def as_figures(spark: SparkSession, document: dict[str, Any]) -> DataFrame:
     """A summary as one row per number. `campaign_rank` is 0 outside the section on campaigns."""
     figures = []
@@ -69,5 +93,10 @@ def as_figures(spark: SparkSession, document: dict[str, Any]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURES))
 
 
+def _rows_of(report: DataFrame) -> list[dict[str, Any]]:
+    """No section has more than 20 rows."""
+    return [row.asDict(recursive=True) for row in report.collect()]
+
+
 def _without(record: dict[str, Any], *names: str) -> dict[str, Any]:
     return {name: value for name, value in record.items() if name not in names}

@@ -1,14 +1,17 @@
 """Where the layers are stored, and how a finished layer is told from a half-written one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from json import JSONDecodeError
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.functions.clock import Bucketing
 from touchledger.layers.touchpoints import campaign_touchpoints
 from touchledger.layers.user_journeys import journey_segments, user_journeys
+from touchledger.session import run_together
 from touchledger.sources import filesystem, sinks
 from touchledger.sources.revised import RevisedTable
 
@@ -35,9 +38,12 @@ LAYER_FOLDERS = {
 }
 
 QUALITY_REPORT = "reports/data_quality_report.json"
+INGESTION_REPORT = "reports/ingestion.json"
 
 _SEAL = "_seal.json"
 
+Recipe = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -55,8 +61,13 @@ class Warehouse:
         """Where the quality report is stored."""
         return filesystem.join(self.root, QUALITY_REPORT)
 
+    @property
+    def ingestion_path(self) -> str:
+        """Where the account of the files read and the lines left out is stored."""
+        return filesystem.join(self.root, INGESTION_REPORT)
+
     def path(self, layer: str) -> str:
-        """The table folder of a layer, which holds all its versions."""
+        """The Parquet folder of a layer. It stays the same from run to run."""
         return filesystem.join(self.root, LAYER_FOLDERS[layer])
 
     def read(self, layer: str) -> DataFrame:
@@ -73,33 +84,71 @@ class Warehouse:
             return RevisedTable(self.spark, path, schema, ["impression_id"], revision="update_id")
         return RevisedTable(self.spark, path, schema, GOLD_LAYERS[layer].keys)
 
-    def store(self, layer: str, rows: DataFrame, recipe: str | None = None) -> None:
+    def store(self, layer: str, rows: DataFrame, recipe: Recipe | None = None) -> None:
         """Write and seal a layer, replacing an earlier one and its corrections."""
-        version = sinks.new_version(self.spark, self.path(layer))
-        sinks.write_draft(rows, version)
-        sinks.write_document(self.spark, self._seal_path(layer), self._seal(version, recipe))
-        sinks.commit(self.spark, version)
-
-    def location(self, layer: str) -> str | None:
-        """The plain Parquet folder with a layer as last built or compacted, if there is one."""
-        return sinks.current_version(self.spark, self.path(layer))
-
-    def build_id(self, layer: str, recipe: str | None = None) -> str | None:
-        """The id of a finished layer made by `recipe`; None if it is absent, damaged or stale."""
-        version = self.location(layer)
-        if version is None:
-            return None
-        if layer == "bronze":
-            return _name_of(version)
+        path = self.path(layer)
+        version = sinks.new_version(self.spark, path)
+        sinks.write_draft(rows, path, version)
+        files = self._count_files(sinks.hidden_folder(path, version))
+        self._write_seal(layer, {"recipe": recipe or {}, "build_id": version, "files": files})
+        sinks.commit(self.spark, path, version)
+
+    def reseal(self, layer: str, recipe: Recipe) -> None:
+        """Record that corrections have brought a layer to what `recipe` would make."""
+        self._write_seal(layer, {**self._read_seal(layer), "recipe": recipe})
+
+    def build_id(self, layer: str) -> str | None:
+        """The id of a finished layer; None if it is absent, half written or damaged."""
+        version = sinks.current_version(self.spark, self.path(layer))
+        if version is None or layer == "bronze":
+            return version
         seal = self._read_seal(layer)
-        if not seal or seal["recipe"] != recipe:
+        if not seal or version < seal["build_id"]:
             return None
-        was_compacted = _name_of(version) > seal["build_id"]
-        return seal["build_id"] if was_compacted or seal == self._seal(version, recipe) else None
+        was_compacted = version > seal["build_id"]
+        is_whole = was_compacted or seal["files"] == self._count_files(self.path(layer))
+        return seal["build_id"] if is_whole else None
+
+    def recipe(self, layer: str) -> Recipe:
+        """What a layer was last made by, according to its seal; empty without one."""
+        return self._read_seal(layer).get("recipe", {})
+
+    def is_made_by(self, layer: str, recipe: Recipe) -> bool:
+        """Tell whether a layer is finished, undamaged and what `recipe` would make."""
+        return self.build_id(layer) is not None and self.recipe(layer) == recipe
+
+    def bucketing(self) -> Bucketing:
+        """How silver sorts times into days and hours. Corrections must do the same."""
+        return self.recipe("silver").get("bucketing", "nearest")
 
-    def _seal(self, version: str, recipe: str | None) -> dict:
-        files = filesystem.count_matches(self.spark, version, "part-*")
-        return {"recipe": recipe, "build_id": _name_of(version), "files": files}
+    def gold_recipe(self) -> Recipe:
+        """The recipe of a gold layer that agrees with silver and with all its corrections."""
+        mark = self.table("silver").change_mark()
+        return {"silver": self.build_id("silver"), "corrections": mark}
+
+    def build_gold(self, gold: Sequence[str]) -> tuple[str, ...]:
+        """Write those gold layers that are unfinished or stale, and return their names.
+
+        They are built side by side, so one that fails holds no other back.
+        """
+        recipe, silver = self.gold_recipe(), self.read("silver")
+        stale = tuple(layer for layer in dict.fromkeys(gold) if not self.is_made_by(layer, recipe))
+
+        def build(layer: str) -> None:
+            self.store(layer, GOLD_LAYERS[layer].build(silver), recipe)
+
+        run_together(self.spark, *(partial(build, layer) for layer in stale))
+        return stale
+
+    def compact(self, gold: Sequence[str]) -> None:
+        """Let the folders of silver and of the gold layers show all their corrections."""
+        run_together(self.spark, *(self.table(layer).compact for layer in {"silver", *gold}))
+
+    def _count_files(self, folder: str) -> int:
+        return filesystem.count_matches(self.spark, folder, "[^._]*.parquet")
+
+    def _write_seal(self, layer: str, seal: dict) -> None:
+        sinks.write_document(self.spark, self._seal_path(layer), seal)
 
     def _read_seal(self, layer: str) -> dict:
         try:
@@ -109,7 +158,3 @@ class Warehouse:
 
     def _seal_path(self, layer: str) -> str:
         return filesystem.join(self.path(layer), _SEAL)
-
-
-def _name_of(version: str) -> str:
-    return version.rpartition("/")[2]

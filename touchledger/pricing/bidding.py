@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.measures import CPO, measures, percent_above
+from touchledger.functions.measures import CPO, measure, measures, percent_above
 from touchledger.operators.distributions import area_under_roc
 
 # The outcomes with which each price is correlated.
@@ -26,18 +26,21 @@ def bidding_gap(silver: DataFrame) -> DataFrame:
 
     Bidding is conservative if it reckons with dearer orders than it turns out to pay for.
     """
-    totals = silver.agg(
-        *measures(
-            total_spend="spend",
-            attributed_conversions="attributed_conversions",
-            actual_cpa="cpa",
-            avg_predicted_cpo_for_attributed="avg_attributed_cpo",
-            overall_avg_cpo="avg_cpo",
-        )
+    return silver.agg(*gap_figures())
+
+
+def gap_figures() -> list[Column]:
+    """The aggregates of `bidding_gap`, for a scan that is shared with others."""
+    totals = measures(
+        total_spend="spend",
+        attributed_conversions="attributed_conversions",
+        actual_cpa="cpa",
+        avg_predicted_cpo_for_attributed="avg_attributed_cpo",
+        overall_avg_cpo="avg_cpo",
     )
-    gap = percent_above("avg_predicted_cpo_for_attributed", "actual_cpa")
+    gap = percent_above(measure("avg_attributed_cpo"), measure("cpa"))
     verdict = F.when(gap > 0, "conservative").when(gap <= 0, "aggressive")
-    return totals.withColumns({"gap_pct": gap, "verdict": verdict})
+    return [*totals, gap.alias("gap_pct"), verdict.alias("verdict")]
 
 
 def ranking_power(silver: DataFrame) -> DataFrame:

@@ -55,6 +55,6 @@ def ship_with_tasks(module_name: str) -> None:
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results. Errors wait until all end."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

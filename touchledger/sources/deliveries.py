@@ -17,6 +17,8 @@ from touchledger.sources.odd_names import has_odd_name, read_by_range
 # File name endings of logs, the preferred one first. Both hold the same format.
 LOG_SUFFIXES = (".tsv", ".csv")
 
+BYTE_ORDER_MARK = "\ufeff"
+
 MIN_SPLIT_BYTES = 4 * 2**20
 USUAL_SPLIT_BYTES = 256 * 2**20
 
@@ -118,17 +120,32 @@ def one_split_per_task(split_bytes: int) -> dict[str, str]:
 
 
 def read_lines(spark: SparkSession, logs: Sequence[Row], split_bytes: int) -> DataFrame:
-    """Every `line` of the chosen logs, with the `uri` and `split_start` it was read from."""
+    """Every `line` of the chosen logs, with the `uri` and `split_start` it was read from.
+
+    Evaluate the result under the settings of `one_split_per_task`.
+    """
     paths = [filesystem.literal(log.path) for log in logs if not has_odd_name(log.path)]
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
+    mark = BYTE_ORDER_MARK.encode()
+    if marked := [log.uri for log in logs if filesystem.starts_with(spark, log.path, mark)]:
+        lines = _with_marks_restored(lines, marked)
     others = {log.uri: log.size_bytes for log in logs if has_odd_name(log.path)}
     return lines.unionByName(read_by_range(spark, others, split_bytes)) if others else lines
 
 
+def _with_marks_restored(lines: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """Spark's reader drops a byte order mark, which would let a malformed first line pass."""
+    first_counter = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    counted = lines.withColumn("opens_task", F.monotonically_increasing_id() == first_counter)
+    had_mark = F.col("opens_task") & (F.col("split_start") == 0) & F.col("uri").isin(uris)
+    line = F.when(had_mark, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return counted.withColumn("line", line).drop("opens_task")
+
+
 def _files_of(spark: SparkSession, delivery: Entry) -> Iterator[dict]:
     def listed(file: Entry, file_path: str, preference: int | None) -> dict:
         values = (delivery.name, file_path, file.size, preference, file.path, file.uri)

@@ -4,12 +4,14 @@ Only metadata and short texts pass through here. Table rows are read and written
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUMMING = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class Entry(NamedTuple):
     """A file or folder. `uri` spells its path as Spark's `_metadata.file_path` does."""
@@ -48,7 +50,7 @@ def children(spark: SparkSession, folder: str) -> list[Entry]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [_entry(spark, status) for status in system.listStatus(location)]
+    return [_entry(spark, status) for status in _raw(spark, system).listStatus(location)]
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
@@ -90,6 +92,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Tell whether a file begins with the given bytes."""
+    system, location = _locate_existing(spark, path)
+    stream = _raw(spark, system).open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give files new paths, one after another. No file may be at such a path already."""
+    for path, target in targets.items():
+        system, location = _locate(spark, target)
+        if system.exists(location):
+            raise FileExistsError(f"{target} exists already")
+        system.mkdirs(location.getParent())
+        if not system.rename(_path(spark, path), location):
+            raise OSError(f"{path} could not be moved to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     system, location = _locate(spark, path)
@@ -115,6 +138,12 @@ def _locate_existing(spark: SparkSession, path: str) -> tuple[JavaObject, JavaOb
     return system, location
 
 
+def _raw(spark: SparkSession, system: JavaObject) -> JavaObject:
+    """A checksumming file system hides files that are named like its own, and fails on colons."""
+    has_checksums = is_instance_of(spark.sparkContext._gateway, system, _CHECKSUMMING)
+    return system.getRawFileSystem() if has_checksums else system
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, join(literal(folder), pattern))
     return system.globStatus(location) or []

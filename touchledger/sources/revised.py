@@ -1,11 +1,9 @@
 """Insert, change and remove rows of a stored table without rewriting it.
 
 Corrections are scattered over the whole log, so rewriting the files that they touch would rewrite
-all of them. Changes are appended beside the table's current version and applied when it is read:
-
-    <version>/            the rows as written or as last compacted
-    <version>.changes/    the rows and removals that have come since
-    <version>.removals/   the keys that had been removed by the time of the compaction
+all of them. Changes are therefore appended to a hidden folder and applied when the table is read
+here. `compact` writes them into the table's plain folder, for other readers. The last revision of
+each key that ever changed is kept apart, so merging a batch never reads the table itself.
 
 Nothing is changed in place. An append that was cut short, or is repeated, leaves copies of the same
 changes, which reading ignores. A table supports one writer at a time.
@@ -13,7 +11,6 @@ changes, which reading ignores. A table supports one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +22,7 @@ from touchledger.sources import filesystem, sinks
 REMOVED = "_removed"
 
 _CHANGES = ".changes"
-_REMOVALS = ".removals"
+_REVISIONS = ".revisions"
 
 
 @dataclass(frozen=True)
@@ -52,7 +49,17 @@ class RevisedTable:
 
     def history(self) -> DataFrame:
         """Every state of every row that the table has held since it was last compacted."""
-        return self._everything().where(~_is_removal()).drop(REMOVED)
+        states = self._base().unionByName(self._read(self._beside(_CHANGES)))
+        return states.where(~_is_removal()).drop(REMOVED)
+
+    def has_pending_changes(self) -> bool:
+        """Tell whether changes have come that the table's plain folder does not show yet."""
+        return filesystem.exists(self.spark, self._beside(_CHANGES))
+
+    def change_mark(self) -> int | None:
+        """A digest of all changes in force, or None without any. Compacting does not alter it."""
+        last = self._seen().groupBy(*self.keys).agg(F.max(self.revision))
+        return last.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 
     def next_revision(self) -> int:
         """A revision greater than any stored one."""
@@ -61,45 +68,45 @@ class RevisedTable:
     def append(self, changes: DataFrame) -> None:
         """Store changes that are known not to be older than what the table holds."""
         typed = changes.withColumn(self.revision, F.col(self.revision).cast("long"))
-        sinks.append_rows(typed, self._version() + _CHANGES)
+        sinks.append_rows(typed, self._beside(_CHANGES))
 
     def merge(self, changes: DataFrame) -> None:
         """Store the newest change of each key, unless the table has seen one at least as new."""
         newest = newest_per_key(changes, self.keys, self.revision)
         self.append(newer_than(newest, self._seen(), self.keys, self.revision))
 
-    def compact(self) -> str:
-        """Write the current rows as a new version, which any Parquet reader can use; return it.
+    def compact(self) -> None:
+        """Write any pending changes into the table, so that every Parquet reader sees them.
 
-        Removals are remembered beside it, so that a stale change cannot bring a row back.
+        Removals are remembered, so that a stale change cannot bring a row back.
         """
+        if not self.has_pending_changes():
+            return
         version = sinks.new_version(self.spark, self.path)
-        last = newest_per_key(self._seen(), self.keys, self.revision)
-        sinks.append_rows(last.where(_is_removal()), version + _REMOVALS)
-        sinks.write_draft(self.read_with_revision(), version)
-        sinks.commit(self.spark, version)
-        return version
+        last = self._seen().groupBy(*self.keys).agg(F.max(self.revision).alias(self.revision))
+        sinks.append_rows(last, sinks.hidden_folder(self.path, version) + _REVISIONS)
+        sinks.write_draft(self.read_with_revision(), self.path, version)
+        sinks.commit(self.spark, self.path, version)
 
     def _newest(self) -> DataFrame:
-        version = self._version()
-        if not filesystem.exists(self.spark, version + _CHANGES):
-            return self._read(version)
-        changes = self._read(version + _CHANGES)
-        unchanged = without_keys(self._read(version), changes, self.keys)
+        if not self.has_pending_changes():
+            return self._base()
+        changes = self._read(self._beside(_CHANGES))
+        unchanged = without_keys(self._base(), changes, self.keys)
         return unchanged.unionByName(newest_per_key(changes, self.keys, self.revision))
 
-    def _everything(self) -> DataFrame:
-        version = self._version()
-        parts = (self._read(version + suffix) for suffix in ("", _CHANGES, _REMOVALS))
-        return reduce(DataFrame.unionByName, parts)
+    def _base(self) -> DataFrame:
+        is_written = sinks.current_version(self.spark, self.path) is not None
+        return self._read(self.path if is_written else self._beside(""))
 
     def _seen(self) -> DataFrame:
-        revised = self._everything().where(F.col(self.revision).isNotNull())
-        return revised.select(*self.keys, self.revision, REMOVED)
+        changes, earlier = (self._read(self._beside(part)) for part in (_CHANGES, _REVISIONS))
+        return changes.unionByName(earlier).select(*self.keys, self.revision)
 
-    def _version(self) -> str:
+    def _beside(self, suffix: str) -> str:
         """A table that starts empty keeps its changes beside a version that is never written."""
-        return sinks.current_version(self.spark, self.path) or filesystem.join(self.path, "empty")
+        version = sinks.current_version(self.spark, self.path) or "empty"
+        return sinks.hidden_folder(self.path, version) + suffix
 
     def _read(self, folder: str) -> DataFrame:
         marks = [StructField(self.revision, LongType()), StructField(REMOVED, BooleanType())]

@@ -1,9 +1,10 @@
 """Publish results: tables as zstd Parquet, reports as single JSON documents.
 
-A table is a folder of versions such as `v000002-9f3a1c2e`, each a plain Parquet folder, and its
-content is the newest version that was committed. Writing a table thus replaces it all at once:
-readers never meet a half-written table, and a failed job leaves the earlier one in force. Nothing
-is deleted here. Superseded versions are no longer read, and their owner may remove them.
+A table is a plain Parquet folder that any reader can open. New content is drafted in its hidden
+folder `_versions`, where readers do not look, and changes places with the old content only when it
+is complete. So a failed job leaves the earlier table in force. Nothing is deleted here, and files
+that the caller keeps in the folder are never touched. Superseded versions are their owner's to
+remove.
 """
 
 import json
@@ -23,57 +24,68 @@ logger = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
 
-_COMMITTED = "_SUCCESS"
+_VERSIONS = "_versions"
 _VERSION_PATTERN = "v" + "[0-9]" * 6 + "-" + "[0-9a-f]" * 8
+_COMMITTED = "_SUCCESS"
+_PARTS = "part-*"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder that holds the content of a table, or None if no version was committed."""
-    for name in _version_names(spark, path):
-        if filesystem.exists(spark, filesystem.join(path, name, _COMMITTED)):
-            return filesystem.join(path, name)
+    """The name of a table's last committed version, if any. An interrupted commit is finished."""
+    for version in _version_names(spark, path):
+        if filesystem.exists(spark, filesystem.join(hidden_folder(path, version), _COMMITTED)):
+            _show_only(spark, path, version)
+            return version
     return None
 
 
 def new_version(spark: SparkSession, path: str) -> str:
-    """An unused folder that, once committed, supersedes all versions of a table."""
+    """The name of an unused version that, once committed, supersedes all others of a table."""
     names = _version_names(spark, path)
     number = int(names[0][1:7]) + 1 if names else 1
-    return filesystem.join(path, f"v{number:06}-{uuid4().hex[:8]}")
+    return f"v{number:06}-{uuid4().hex[:8]}"
+
+
+def hidden_folder(path: str, version: str) -> str:
+    """Where a version lies as a draft, and again once it is superseded."""
+    return filesystem.join(path, _VERSIONS, version)
 
 
-def write_draft(rows: DataFrame, folder: str) -> DataFrame:
+def write_draft(rows: DataFrame, path: str, version: str) -> DataFrame:
     """Write the version that `new_version` named and return it as stored, without committing it."""
+    folder = hidden_folder(path, version)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(folder, compression=COMPRESSION)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+    return _as_stored(rows, folder)
 
 
-def commit(spark: SparkSession, folder: str) -> None:
-    """Make a fully written version the content of its table."""
-    filesystem.write_text(spark, filesystem.join(folder, _COMMITTED), "")
-    logger.info("Stored %s", folder)
+def commit(spark: SparkSession, path: str, version: str) -> None:
+    """Make a fully written draft the content of its table."""
+    filesystem.write_text(spark, filesystem.join(hidden_folder(path, version), _COMMITTED), "")
+    _show_only(spark, path, version)
+    logger.info("Stored %s", path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, replacing an earlier one, and return them as stored."""
-    folder = new_version(rows.sparkSession, path)
-    stored = write_draft(rows, folder)
-    commit(rows.sparkSession, folder)
-    return stored
+    version = new_version(rows.sparkSession, path)
+    write_draft(rows, path, version)
+    commit(rows.sparkSession, path, version)
+    return _as_stored(rows, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the table that `write_table` last stored at `path`."""
-    folder = current_version(spark, path)
-    if folder is None:
+    if current_version(spark, path) is None:
         raise FileNotFoundError(f"{path} holds no finished table")
-    return spark.read.parquet(filesystem.literal(folder))
+    return _read(spark, path)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Store an intermediate table in scratch space. Unlike a checkpoint, it can be read in part."""
-    return write_table(rows, scratch_folder(rows.sparkSession, name))
+    folder = filesystem.join(scratch_folder(rows.sparkSession, name), "rows")
+    rows.write.parquet(folder, compression=COMPRESSION)
+    return _as_stored(rows, folder)
 
 
 def publish(rows: DataFrame, path: str | None, name: str) -> DataFrame:
@@ -89,7 +101,7 @@ def append_rows(rows: DataFrame, folder: str) -> None:
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a plain Parquet folder. Columns that it lacks are null; if absent, it is empty."""
     if filesystem.exists(spark, folder):
-        return spark.read.schema(schema).parquet(filesystem.literal(folder))
+        return _read(spark, folder, schema)
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
@@ -103,5 +115,34 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(filesystem.read_text(spark, path))
 
 
+def _as_stored(rows: DataFrame, folder: str) -> DataFrame:
+    return _read(rows.sparkSession, folder, rows.schema)
+
+
+def _read(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(filesystem.literal(folder), pathGlobFilter="*.parquet")
+
+
 def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return sorted(filesystem.matching_names(spark, path, _VERSION_PATTERN), reverse=True)
+    names = filesystem.matching_names(spark, filesystem.join(path, _VERSIONS), _VERSION_PATTERN)
+    return sorted(names, reverse=True)
+
+
+def _show_only(spark: SparkSession, path: str, version: str) -> None:
+    """Hide the files of other versions, then show those of this one. Safe to repeat at any point.
+
+    A file that is shown bears its version's name, which tells it from those of the caller.
+    """
+    draft = hidden_folder(path, version)
+    waiting = filesystem.matching_names(spark, draft, _PARTS)
+    if not waiting:
+        return
+    moves = {}
+    for name in filesystem.matching_names(spark, path, f"{_VERSION_PATTERN}.{_PARTS}"):
+        owner, _, part = name.partition(".")
+        if owner != version:
+            moves[filesystem.join(path, name)] = filesystem.join(hidden_folder(path, owner), part)
+    for part in waiting:
+        moves[filesystem.join(draft, part)] = filesystem.join(path, f"{version}.{part}")
+    filesystem.move(spark, moves)

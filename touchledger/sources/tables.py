@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.schemas import INPUT_TABLES
 from touchledger.sources import filesystem
-from touchledger.sources.sinks import current_version
 
 # A stream works off a backlog in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. It may be one that `write_table` stored."""
+    """Read an input table with its declared schema."""
     path = filesystem.join(data_dir, f"{name}.parquet")
-    content = current_version(spark, path) or path
-    return spark.read.schema(INPUT_TABLES[name]).parquet(filesystem.literal(content))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(filesystem.literal(path))
 
 
 def stream_input(

@@ -1,6 +1,6 @@
 """How much traffic the clean log holds, overall and by context."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import DAY
@@ -10,8 +10,13 @@ from touchledger.schemas import CONTEXT_FEATURES
 
 def overview(silver: DataFrame) -> DataFrame:
     """One row with the size, time span and outcome totals of the clean log."""
+    return silver.agg(*overview_figures())
+
+
+def overview_figures() -> list[Column]:
+    """The aggregates of `overview`, for a scan that is shared with others."""
     first, last = F.min("timestamp"), F.max("timestamp")
-    return silver.agg(
+    return [
         measure("impressions").alias("total_impressions"),
         F.count_distinct("uid").alias("unique_users"),
         F.count_distinct("campaign").alias("unique_campaigns"),
@@ -22,7 +27,7 @@ def overview(silver: DataFrame) -> DataFrame:
         *measures(total_clicks="clicks", total_conversions="conversions"),
         *measures("attributed_conversions"),
         F.count_distinct("conversion_id").alias("unique_conversion_ids"),
-    )
+    ]
 
 
 def by_context(silver: DataFrame) -> DataFrame:
