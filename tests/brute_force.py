@@ -1,7 +1,7 @@
 """Slow and obvious versions of what the jobs compute, over lists of bronze rows."""
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 from math import comb, prod
 
@@ -61,6 +61,20 @@ def shapley_by_coalition_size(chances: Sequence[float]) -> list[float]:
     return values
 
 
+def shapley_of_game(worth: Mapping[frozenset, float]) -> dict:
+    """Each player's value in a game that lists the worth of every coalition but the empty one."""
+    players = max(worth, key=len)
+    count = len(players)
+    return {
+        player: sum(
+            (value - worth.get(team - {player}, 0.0)) / (count * comb(count - 1, len(team) - 1))
+            for team, value in worth.items()
+            if player in team
+        )
+        for player in players
+    }
+
+
 def chance_of_conversion(journeys: dict, removed: str | None = None) -> float:
     """Solve the chain of the journeys, keyed by user and conversion id, without one campaign."""
     steps = Counter()

@@ -1,15 +1,29 @@
 """The learned models: accuracy on held-out rows, freedom from leaks, and exact fits."""
 
 import json
+import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import grouped, having, mean_log_loss, roc_area, shapley_by_coalition_size
-from tests.support import by_key, column, silver_of
+from tests.brute_force import grouped, having, mean_log_loss, roc_area, shapley_of_game
+from tests.support import by_key, column, numbered, records, silver_of
 from touchledger.models import classifier, effects, platform_credit, queries, response, sequence
 from touchledger.models.classifier import TRAINING_END
+from touchledger.operators import newton
+
+
+def wide_catalogue() -> list[dict]:
+    """Two touches for each of 5,000 users, over 2,500 campaigns."""
+    rng = random.Random(0)
+    rows = []
+    for user in range(5000):
+        outcome = {"conversion": 1, "conversion_id": str(user)} if rng.random() < 0.3 else {}
+        for campaign in (user % 2500, rng.randrange(2500)):
+            rows.append({"uid": str(user), "campaign": str(campaign), **outcome})
+    return numbered(rows)
 
 
 class TestPredictions:
@@ -75,6 +89,19 @@ class TestPredictions:
         monkeypatch.setattr(classifier, "MIN_TASK_ROWS", 200)
         assert chances() == pytest.approx(unspread)
 
+    def test_no_two_values_share_a_weight(self, spark):
+        values = [None, "", *map(str, range(9998))]
+        early = [{"cat1": value, "click": place % 2} for place, value in enumerate(values)]
+        late = [{"cat1": value, "timestamp": TRAINING_END} for value in [*values, "unseen"]]
+        scores = response.score_later_impressions(silver_of(spark, *early, *late), "click")
+        *seen, unseen = column(scores, "click_probability", "impression_id")
+        assert max(seen[::2]) < unseen < min(seen[1::2])
+
+    def test_a_fit_that_does_not_converge_fails(self, awkward, monkeypatch):
+        monkeypatch.setattr(classifier, "MAX_ITERATIONS", 1)
+        with pytest.raises(newton.NotConverged):
+            response.score_later_impressions(awkward.silver, "click")
+
     @pytest.mark.parametrize("training", [[], [{"click": 0}] * 3, [{"click": 1}] * 3])
     def test_nothing_to_learn_from(self, spark, training):
         silver = silver_of(spark, *training, {"timestamp": TRAINING_END, "campaign": None})
@@ -84,8 +111,14 @@ class TestPredictions:
 
 class TestCampaignEffects:
     def test_the_gradient_of_the_penalised_loss_vanishes(self, traffic):
-        found = by_key(effects.campaign_effects(traffic.silver), "campaign")
-        users = grouped(having(traffic.billed, "uid", "campaign"), "uid").values()
+        self.assert_at_the_minimum(traffic.silver, traffic.billed)
+
+    def test_a_wide_catalogue_is_fitted_as_exactly(self, spark):
+        self.assert_at_the_minimum(silver_of(spark, *wide_catalogue()), wide_catalogue())
+
+    def assert_at_the_minimum(self, silver, billed):
+        found = by_key(effects.campaign_effects(silver), "campaign")
+        users = grouped(having(billed, "uid", "campaign"), "uid").values()
         mixes = [{row["campaign"] for row in rows} for rows in users]
         assert found.keys() == set().union(*mixes)
         seen = np.array([[name in mix for name in found] for mix in mixes], dtype=float)
@@ -96,11 +129,10 @@ class TestCampaignEffects:
         assert list(exposed) == list(seen.sum(axis=0)) and list(converters) == list(labels @ seen)
         assert abs(errors.sum()) < 1e-7 and np.abs(errors @ seen + np.log(ratios)).max() < 1e-7
 
-    def test_the_method_for_wide_catalogues_agrees(self, awkward):
-        dense, wide = (effects.campaign_effects(awkward.silver, limit) for limit in (100, 1))
-        for name in ("odds_ratio", "baseline_odds"):
-            expected = column(dense, name, "campaign")
-            assert column(wide, name, "campaign") == pytest.approx(expected, rel=1e-5)
+    def test_a_fit_that_does_not_converge_fails(self, awkward, monkeypatch):
+        monkeypatch.setattr(newton, "MAX_STEPS", 1)
+        with pytest.raises(newton.NotConverged):
+            effects.campaign_effects(awkward.silver)
 
     def test_equal_labels_give_no_odds(self, spark):
         found = effects.campaign_effects(silver_of(spark, {"uid": "a"}, {"uid": "b"}))
@@ -109,44 +141,85 @@ class TestCampaignEffects:
 
 class TestSequenceCredit:
     def test_the_model_predicts_journeys_it_has_not_seen(self, sample):
-        touches = sequence.encode(sample.silver)
-        is_held_out = F.pmod(F.hash(*sequence.JOURNEY), F.lit(3)) == 0
-        model = sequence.fit(touches.where(~is_held_out))
-        scores = model.score_journeys(touches.where(is_held_out)).toArrow().to_pydict()
+        journeys, is_held_out = sequence.encode(sample.silver), sequence.is_held_out(3)
+        model = sequence.fit(journeys.where(~is_held_out))
+        scores = model.score_journeys(journeys.where(is_held_out)).toArrow().to_pydict()
         labels, chances = scores["converted"], scores["conversion_probability"]
         assert roc_area(labels, chances) >= 0.68
         assert mean_log_loss(labels, chances) < mean_log_loss(labels, np.mean(labels))
 
-    def test_the_order_of_touches_is_learned(self, spark):
-        """All users get one click and one view; only those who end on the click convert."""
+    def test_the_held_out_score_is_stored(self, spark, awkward, awkward_data, tmp_path):
+        credits = queries.learned_sequence_credit(spark, str(awkward_data), str(tmp_path))
+        assert credits.count() == len(having(awkward.billed, "conversion_id"))
+        scores = spark.read.parquet(str(tmp_path / "scores")).toArrow().to_pydict()
+        expected = roc_area(scores["converted"], scores["conversion_probability"])
+        evaluation = json.loads((tmp_path / "evaluation.json").read_text())
+        assert evaluation["auc"] == pytest.approx(expected)
+
+    @pytest.mark.parametrize("name, values", [("click", (0, 1)), ("campaign", ("A", "B"))])
+    def test_the_order_of_touches_is_learned(self, spark, name, values):
+        """All users get the same two touches; only those who get them in one order convert."""
         rows = [
             {
                 "uid": str(user),
                 "timestamp": step,
-                "click": int(step == user % 2),
+                name: values[step == user % 2],
                 "conversion_id": str(user) if user % 2 else "-1",
             }
-            for user in range(600)
+            for user in range(1000)
             for step in (0, 1)
         ]
-        touches = sequence.encode(silver_of(spark, *rows))
-        scores = sequence.fit(touches).score_journeys(touches)
-        by_outcome = scores.select("converted", "conversion_probability").distinct()
-        lost, won = column(by_outcome, "conversion_probability", "converted")
+        journeys = sequence.encode(silver_of(spark, *rows))
+        scores = sequence.fit(journeys).score_journeys(journeys)
+        by_outcome = scores.groupBy("converted").agg(F.avg("conversion_probability").alias("p"))
+        lost, won = column(by_outcome, "p", "converted")
         assert lost < 0.1 and won > 0.9
 
-    def test_credit_is_the_shapley_value_of_each_touch(self, awkward, tiny_slices):
-        touches = sequence.encode(awkward.silver)
-        model = sequence.fit(touches)
-        found = by_key(model.credit(touches), "impression_id")
-        strengths = by_key(touches.withColumn("strength", model.strength()), "impression_id")
-
-        paths = grouped(having(awkward.billed, "conversion_id"), "conversion_id")
-        assert len(found) == sum(map(len, paths.values()))
-        for rows in paths.values():
-            ids = [row["impression_id"] for row in rows]
-            values = shapley_by_coalition_size([1 - np.exp(-strengths[n]["strength"]) for n in ids])
-            for position, (number, value) in enumerate(zip(ids, values), 1):
-                assert found[number]["touch_position"] == position
-                expected = [sum(values), value, value / sum(values)]
-                assert list(found[number].values())[-3:] == pytest.approx(expected, rel=1e-7)
+    def test_every_campaign_has_weights_of_its_own(self, spark):
+        model = sequence.fit(sequence.encode(silver_of(spark, *wide_catalogue())))
+        factors = by_key(model.campaigns, "campaign")
+        assert len(factors) == 2500
+        for name, rows in grouped(wide_catalogue(), "campaign").items():
+            if len(outcomes := {row["conversion"] for row in rows}) == 1:
+                assert {factors[name]["factor_0"] > 1} == outcomes
+
+    def test_credit_is_the_shapley_value_of_the_models_predictions(self, spark, either_way):
+        rng = random.Random(0)
+        times = [0, 0, 59, 60, 3600, 3660, 30_000, 90_000, 700_000]
+        rows = numbered(
+            {
+                "conversion_id": str(path),
+                "timestamp": rng.choice(times),
+                "campaign": rng.choice(["A", "A", "B", "unseen", None]),
+                "click": rng.randrange(2),
+            }
+            for path, length in enumerate([1, 2, 2, 3, 5, 7, 9])
+            for _ in range(length)
+        )
+        factors = spark.createDataFrame(
+            [("A", 0.5, 3.0, 1.5), ("B", 2.0, 0.25, 4.0)],
+            "campaign string, factor_0 double, factor_1 double, factor_2 double",
+        )
+        model = sequence.SequenceModel([rng.random() for _ in range(sequence.KINDS)], factors)
+
+        paths = grouped(rows, "conversion_id")
+        teams = [
+            team
+            for touches in paths.values()
+            for size in range(len(touches))
+            for team in combinations(touches, size + 1)
+        ]
+        alone = [{**row, "conversion_id": str(n)} for n, team in enumerate(teams) for row in team]
+        games = {path: {} for path in paths}
+        for score in records(model.score_journeys(sequence.encode(silver_of(spark, *alone)))):
+            team = teams[int(score["conversion_id"])]
+            players = frozenset(row["impression_id"] for row in team)
+            games[team[0]["conversion_id"]][players] = score["expected_conversions"]
+
+        found = by_key(model.credit(silver_of(spark, *rows)), "impression_id")
+        assert len(found) == len(rows)
+        for values in map(shapley_of_game, games.values()):
+            total = sum(values.values())
+            for number, value in values.items():
+                expected = [1 - np.exp(-total), total, value, value / total]
+                assert list(found[number].values())[-4:] == pytest.approx(expected, rel=1e-9)

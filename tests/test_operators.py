@@ -54,9 +54,11 @@ def values_of(rows) -> list:
 
 
 class TestSlicing:
-    def test_a_key_with_a_third_of_the_rows_in_one_second_is_spread(self, spark):
+    @pytest.mark.parametrize("partitions", [2, 4, 8, 16])
+    def test_a_key_with_a_third_of_the_rows_in_one_second_is_spread(self, spark, partitions):
         key = F.when(F.col("id") % 3 != 0, F.col("id").cast("string"))
-        rows = spark.range(900_000).select("id", key.alias("key"), F.lit(5).alias("time"))
+        ids = spark.range(900_000, numPartitions=partitions)
+        rows = ids.select("id", key.alias("key"), F.lit(5).alias("time"))
         slices = plan_slices(rows, ["key"], ["time", "id"])
         sizes = column(rows.where(slices.is_cut).groupBy(slices.number).count(), "count")
         assert sum(sizes) == 300_000
@@ -272,13 +274,17 @@ class TestLinearAlgebra:
         weights, vector = rng.normal(size=30), rng.normal(size=8)
         assert sparse.times(vector) == pytest.approx(dense @ vector)
         assert sparse.weighted_sum(weights) == pytest.approx(weights @ dense)
-        assert sparse.gram(weights) == pytest.approx(dense.T @ np.diag(weights) @ dense)
+        gram = dense.T @ np.diag(weights) @ dense
+        assert sparse.gram(weights) == pytest.approx(gram)
+        assert sparse.gram_diagonal(weights) == pytest.approx(np.diag(gram))
+        assert sparse.leading(5).gram(weights) == pytest.approx(gram[:5, :5])
 
     def test_newton_recovers_from_overshooting(self, spark):
         def smooth_distance(block, weights):
             gaps = weights[0] - block["id"].to_numpy()
             lengths = np.sqrt(1 + gaps**2)
-            return lengths.sum(), [(gaps / lengths).sum()], np.array([[(lengths**-3).sum()]])
+            ones = SparseRows(np.ones(len(gaps), int), np.zeros(len(gaps), int), 1)
+            return newton.Terms(lengths.sum(), [(gaps / lengths).sum()], [(ones, lengths**-3)])
 
         examples = spark.range(5, numPartitions=2)
         found = newton.minimize(examples, smooth_distance, np.array([6.0]), np.zeros(1), 1e-6)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,17 @@ from touchledger.functions.clock import DAY
 from touchledger.functions.measures import clamp, sum_or_zero
 from touchledger.functions.scores import agreement_scores, log_loss
 from touchledger.operators.distributions import area_under_roc
+from touchledger.operators.newton import NotConverged
 from touchledger.sources.scratch import materialize
 
 # Models learn from what happened before this second and score what came later.
 TRAINING_END = 24 * DAY
 
-# The least and the greatest number of weights among which categories are hashed.
-MIN_BUCKETS = 2**13
-MAX_BUCKETS = 2**18
-
 MIN_TASK_ROWS = 40_000
-MAX_ITERATIONS = 30
+
+# A fit runs until the loss or its gradient settles to this tolerance, and fails if it does not.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2000
 
 # No prediction comes closer than this to certainty.
 MARGIN = 1e-6
@@ -40,23 +40,36 @@ def fit_and_score(
 ) -> DataFrame:
     """Learn the 0/1 `label` from the training rows and add its `probability` to all other rows.
 
-    Categories are hashed, so no vocabulary is gathered, and null and unseen values need no care.
-    `penalty` pulls each weight towards 0 with a force that does not grow with the data. If training
-    shows only one outcome, every row gets its smoothed rate.
+    Every value that training shows in one of the `categories`, null included, has a weight of its
+    own, and an unseen value has none. So the model grows with the catalogue of values, not with the
+    rows. `penalty` pulls each weight towards 0 with a force that does not grow with the data. If
+    training shows only one outcome, every row gets its smoothed rate.
     """
     training, later = rows.where(is_training), rows.where(~is_training)
     count, positives = training.agg(F.count("*"), sum_or_zero(label)).first()
     if positives in (0, count):
         return later.withColumn(probability, F.lit((positives + 1) / (count + 2)))
 
-    terms = F.array(*(F.hash(F.lit(place), value) for place, value in enumerate(categories)))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_buckets_for(count))
+    terms = F.array(*(_term(place, value) for place, value in enumerate(categories)))
     examples = _on_enough_cores(training.select(label, terms.alias("terms")), count)
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
+    vocabulary = indexer.fit(examples)
+
+    def with_features(part: DataFrame) -> DataFrame:
+        # Left in place, a description of every weight would travel with each plan and task.
+        return vocabulary.transform(part).withMetadata("features", {})
+
     model = LogisticRegression(
-        labelCol=label, regParam=penalty / count, standardization=False, maxIter=MAX_ITERATIONS
-    ).fit(hasher.transform(examples))
+        labelCol=label,
+        regParam=penalty / count,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(with_features(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"The model of {label} was still moving after {MAX_ITERATIONS} steps")
     chance = clamp(vector_to_array(F.col("probability"))[1], MARGIN, 1 - MARGIN)
-    scored = model.transform(hasher.transform(later.withColumn("terms", terms)))
+    scored = model.transform(with_features(later.withColumn("terms", terms)))
     return scored.select(*rows.columns, chance.alias(probability))
 
 
@@ -71,9 +84,10 @@ def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
     return {**figures.asDict(), "auc": area_under_roc(scored, probability, label).first()["auc"]}
 
 
-def _buckets_for(examples: int) -> int:
-    """Every iteration ships all weights, so few examples are not given many."""
-    return min(max(2 ** (examples // 32).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+def _term(place: int, value: Column | str) -> Column:
+    """Name a value of the category at `place`. A null leaves out the '=' that an empty text has."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.concat_ws("=", F.lit(str(place)), column.cast("string"))
 
 
 def _on_enough_cores(examples: DataFrame, count: int) -> DataFrame:

@@ -10,8 +10,6 @@ from math import exp, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +22,12 @@ from touchledger.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# The campaigns, and their coefficients followed by the intercept.
-Fit = tuple[pa.Array, np.ndarray]
 
-
-def campaign_effects(silver: DataFrame, max_dense: int = newton.MAX_WEIGHTS) -> DataFrame:
+def campaign_effects(silver: DataFrame) -> DataFrame:
     """Each campaign's audience and `odds_ratio`, and the `baseline_odds` without any campaign.
 
     Both are null if all users or none converted. Impressions that lack a user or a campaign take no
-    part. A catalogue of `max_dense` campaigns or more is fitted by L-BFGS, not Newton's method.
+    part.
     """
     mixes = materialize(_campaign_mixes(silver))
     audiences = materialize(
@@ -45,14 +40,10 @@ def campaign_effects(silver: DataFrame, max_dense: int = newton.MAX_WEIGHTS) ->
         unknown = F.lit(None).cast("double")
         return audiences.withColumns({"odds_ratio": unknown, "baseline_odds": unknown})
 
-    count = audiences.count()
-    if count < max_dense:
-        names, weights = _fit_dense(mixes, audiences, log(converters / (users - converters)))
-    else:
-        names, weights = _fit_wide(mixes, count, users)
-    odds = pa.table({"campaign": names, "odds_ratio": np.exp(weights[:-1])})
+    names, weights = _fit(mixes, audiences, log(converters / (users - converters)))
+    odds = pa.table({"campaign": names, "odds_ratio": np.exp(weights[1:])})
     effects = audiences.join(silver.sparkSession.createDataFrame(odds), "campaign")
-    return effects.withColumn("baseline_odds", F.lit(exp(weights[-1])))
+    return effects.withColumn("baseline_odds", F.lit(exp(weights[0])))
 
 
 def _campaign_mixes(silver: DataFrame) -> DataFrame:
@@ -64,33 +55,26 @@ def _campaign_mixes(silver: DataFrame) -> DataFrame:
     )
 
 
-def _fit_dense(mixes: DataFrame, audiences: DataFrame, overall_log_odds: float) -> Fit:
-    names = audiences.select("campaign").toArrow()["campaign"].combine_chunks().sort()
-    start = np.append(np.zeros(len(names)), overall_log_odds)
-    penalties = np.append(np.ones(len(names)), 0.0)
+def _fit(
+    mixes: DataFrame, audiences: DataFrame, overall_log_odds: float
+) -> tuple[pa.Array, np.ndarray]:
+    """The campaigns, and the intercept followed by their coefficients."""
+    busiest_first = [("exposed_users", "descending"), ("campaign", "ascending")]
+    names = audiences.toArrow().sort_by(busiest_first)["campaign"].combine_chunks()
+    start = np.append(overall_log_odds, np.zeros(len(names)))
+    penalties = np.append(0.0, np.ones(len(names)))
     return names, newton.minimize(mixes, partial(_log_loss, names), start, penalties, 1e-5)
 
 
 def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
     lengths = block["campaigns"].value_lengths().to_numpy()
     seen = pc.index_in(block["campaigns"].flatten(), names).to_numpy()
-    inputs = SparseRows(lengths + 1, np.insert(seen, np.cumsum(lengths), len(names)), len(weights))
+    inputs = SparseRows(lengths + 1, np.insert(seen + 1, np.cumsum(lengths), 0), len(weights))
     users, converters = block["users"].to_numpy(), block["converters"].to_numpy()
     log_odds = inputs.times(weights)
     chance = np.exp(-np.logaddexp(0, -log_odds))
-    return (
+    return newton.Terms(
         (users * np.logaddexp(0, log_odds) - converters * log_odds).sum(),
         inputs.weighted_sum(users * chance - converters),
-        inputs.gram(users * chance * (1 - chance)),
+        [(inputs, users * chance * (1 - chance))],
     )
-
-
-def _fit_wide(mixes: DataFrame, campaigns: int, users: int) -> Fit:
-    outcomes = F.posexplode(F.array(F.col("users") - F.col("converters"), "converters"))
-    examples = mixes.select("campaigns", outcomes.alias("label", "weight")).where("weight > 0")
-    encoder = CountVectorizer(inputCol="campaigns", outputCol="features", vocabSize=campaigns)
-    encoding = encoder.fit(mixes)
-    model = LogisticRegression(
-        weightCol="weight", regParam=1 / users, standardization=False, maxIter=1000, tol=1e-12
-    ).fit(encoding.transform(examples))
-    return pa.array(encoding.vocabulary), np.append(model.coefficients.toArray(), model.intercept)

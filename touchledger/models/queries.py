@@ -1,7 +1,7 @@
 """Train and apply the models on a data folder.
 
-The three predictive models store their `scores` table and `evaluation.json` in `output`, or without
-one in scratch space.
+The predictive models store the `scores` of held-out rows and their `evaluation.json` in `output`,
+or without one in scratch space.
 """
 
 import logging
@@ -42,14 +42,20 @@ def regression_campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame
     return effects.campaign_effects(read_silver(spark, data_dir))
 
 
-def learned_sequence_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_sequence_credit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each touch's Shapley share of its conversion, under a model learned from whole journeys."""
-    touches = sequence.encode(read_silver(spark, data_dir))
-    return sequence.fit(touches).credit(touches)
+    silver = read_silver(spark, data_dir)
+    journeys, is_held_out = sequence.encode(silver), sequence.is_held_out()
+    model = sequence.fit(journeys.where(~is_held_out))
+    scores = model.score_journeys(journeys.where(is_held_out))
+    _stored_and_evaluated(scores.drop("expected_conversions"), output)
+    return model.credit(silver)
 
 
 def _stored_and_evaluated(scores: DataFrame, output: str | None) -> DataFrame:
-    spark, (_, label, probability) = scores.sparkSession, scores.columns
+    spark, (*_, label, probability) = scores.sparkSession, scores.columns
     folder = output or scratch_folder(spark, "model")
     stored = write_table(scores, filesystem.join(folder, "scores"))
     evaluation = classifier.evaluate(stored, label, probability)

@@ -1,194 +1,167 @@
 """Learn conversion from ordered journeys, and share each conversion among its touches.
 
-The model adds up hazards, after Zhang, Wei and Ren (2014). Each touch has a strength, and a journey
-converts with probability 1 - exp(-sum of its strengths). A strength is learned from the touch's
-campaign and click and from where it stands in the sequence: what came just before, after what gap,
-and how far it is from the start and the end. Only the outcome of the whole journey is ever shown.
-
-Two things follow. A journey of any length is scored by one sum, so none has to be cut short. And a
-set of touches, each in its observed setting, is worth the chance that at least one converts, a game
-whose Shapley values can be computed exactly.
+The model adds up hazards, after Zhang, Wei and Ren (2014). Each pattern of campaigns, clicks, order
+and time gaps has a strength, and a journey's `expected_conversions` are the sum of the strengths of
+the patterns that it shows. It converts with probability 1 - exp(-expected_conversions). Only the
+outcome of the whole journey is ever shown to the model, and no journey is cut short.
+
+A pattern's log strength is a weight common to all, plus one of its kind, plus for a role one of its
+campaign and one of that campaign in that role. Every campaign has weights of its own.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.bands import band_number
-from touchledger.functions.clock import DAY, HOUR, WEEK
-from touchledger.functions.constants import constant
 from touchledger.functions.measures import sum_or_zero
 from touchledger.functions.touches import on_path
+from touchledger.models.patterns import (
+    FIRST_COUNT,
+    JOURNEY,
+    KINDS,
+    OCCURS,
+    ROLES,
+    journey_patterns,
+    with_shapley_value,
+)
 from touchledger.operators import newton
 from touchledger.operators.joins import look_up
-from touchledger.operators.reports import top
-from touchledger.operators.running import earlier, overall, previous, with_running
-from touchledger.operators.shapley import with_shapley_value
-from touchledger.operators.slicing import plan_slices
+from touchledger.operators.running import overall, with_running
 from touchledger.operators.sparse import SparseRows
-from touchledger.schemas import TOUCH_ORDER
 from touchledger.session import ship_with_tasks
 from touchledger.sources.scratch import materialize
 from touchledger.sources.sinks import stage
 
 ship_with_tasks(__name__)
 
-# A journey is a conversion path, or the touches of one user that lie on no path.
-JOURNEY = ("conversion_id", "unconverted_uid")
-
-# Upper limits of the bands into which spans of time and numbers of touches are sorted.
-TIME_BANDS = (60, 600, HOUR, 6 * HOUR, DAY, WEEK)
-COUNT_BANDS = (0, 1, 2, 4, 8, 16, 64, 256)
-
-# The busiest campaigns get a weight of their own; any others share one with unnamed campaigns.
-WEIGHTED_CAMPAIGNS = 1900
-
-# How firmly weights are pulled towards 0: the one all touches share, settings, and campaigns.
+# How firmly weights are pulled towards 0: the one that all patterns share, kinds, and campaigns.
 BASE_PENALTY = 0.01
-SETTING_PENALTY = 5.0
-CAMPAIGN_PENALTY = 10.0
+KIND_PENALTY = 0.5
+CAMPAIGN_PENALTY = 5.0
+
+_FACTORS = [f"factor_{role}" for role in ROLES]
+_TOUCH = ("conversion_id", "impression_id", "uid", "campaign", "timestamp", "click")
 
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """Learned log strengths, by the codes that `encode` gives each touch."""
+    """The strength of each kind of pattern, and a table of each campaign's factor in each role.
 
-    weights: np.ndarray
-
-    def strength(self) -> Column:
-        """The strength of an encoded touch."""
-        table = constant(self.weights.tolist(), "array<double>")
-        log_factor = F.aggregate("codes", F.lit(0.0), lambda total, code: total + table[code])
-        return F.col("exposure") * F.exp(log_factor)
+    A campaign that is null or was not seen in training has factors of 1.
+    """
 
-    def score_journeys(self, touches: DataFrame) -> DataFrame:
-        """One row per journey: whether it `converted`, and its `conversion_probability`."""
-        return touches.groupBy(*JOURNEY).agg(
-            on_path().cast("int").alias("converted"),
-            (-F.expm1(-F.sum(self.strength()))).alias("conversion_probability"),
+    strengths: list[float]
+    campaigns: DataFrame
+
+    def score_journeys(self, journeys: DataFrame) -> DataFrame:
+        """Per encoded journey: `converted`, `expected_conversions` and `conversion_probability`."""
+        shown = journeys.select(*JOURNEY, F.inline("patterns"))
+        expected = F.sum(self._strength(F.col("kind")))
+        return (
+            look_up(shown, self.campaigns, ["campaign"])
+            .groupBy(*JOURNEY)
+            .agg(
+                on_path().cast("int").alias("converted"),
+                expected.alias("expected_conversions"),
+                (-F.expm1(-expected)).alias("conversion_probability"),
+            )
         )
 
-    def credit(self, touches: DataFrame) -> DataFrame:
-        """One row per touch of a conversion path, with its contribution and its share.
+    def credit(self, silver: DataFrame) -> DataFrame:
+        """One row per touch of a conversion path, with its exact contribution and its share.
 
-        A path's `shapley_value`s add up to its `conversion_probability`, and its `credit` to 1.
+        A coalition of touches is worth the `expected_conversions` that the model predicts for a
+        journey of just those touches. A path's `shapley_value`s add up to its own prediction, and
+        its `credit` to 1.
         """
-        players = touches.where(on_path()).withColumn("chance", -F.expm1(-self.strength()))
-        slices = plan_slices(players, ["conversion_id"], ["impression_id"])
-        return with_shapley_value(players, ["conversion_id"], "chance", slices).select(
-            "conversion_id",
-            "impression_id",
-            "uid",
-            "campaign",
-            "timestamp",
-            "click",
+        touches = look_up(silver.where(on_path()).select(*_TOUCH), self.campaigns, ["campaign"])
+        valued = with_shapley_value(stage(touches, "path_touches"), self._strength)
+        value, expected = F.col("shapley_value"), F.col("expected_conversions")
+        return with_running(
+            stage(valued.drop(*_FACTORS), "touch_values"),
+            ["conversion_id"],
+            ["impression_id"],
+            expected_conversions=overall(F.sum, value),
+        ).select(
+            *_TOUCH,
             "touch_position",
             "gap_seconds",
-            F.col("game_value").alias("conversion_probability"),
-            "shapley_value",
-            (F.col("shapley_value") / F.col("game_value")).alias("credit"),
+            (-F.expm1(-expected)).alias("conversion_probability"),
+            expected,
+            value,
+            (value / expected).alias("credit"),
         )
 
+    def _strength(self, kind: Column | int) -> Column:
+        if isinstance(kind, int) and kind >= FIRST_COUNT:
+            return F.lit(self.strengths[kind])
+        factor = F.get(F.array(*_FACTORS), F.shiftright(F.lit(kind), 1))
+        return F.lit(self.strengths)[kind] * F.coalesce(factor, F.lit(1.0))
+
 
 def encode(silver: DataFrame) -> DataFrame:
-    """Give each touch the `codes` of its weights, and store the result, which is read many times.
+    """Reduce each journey to its patterns, and store the result, which is read several times."""
+    return stage(journey_patterns(silver), "journey_patterns")
 
-    A touch starts from an `exposure` of 1 / its position, which the weights then correct. That way
-    the endless journey of a shared device cannot drown out everyone else.
-    """
-    volumes = silver.where(F.col("campaign").isNotNull()).groupBy("campaign").count()
-    ranks = top(volumes, WEIGHTED_CAMPAIGNS, "campaign", F.desc("count"), "campaign_rank")
-    timestamp = F.col("timestamp")
-    placed = with_running(
-        silver.withColumn("unconverted_uid", F.when(~on_path(), F.col("uid"))),
-        JOURNEY,
-        TOUCH_ORDER,
-        before=previous("campaign", "click", "timestamp"),
-        touches_before=earlier(F.sum, F.lit(1)),
-        touches=overall(F.sum, F.lit(1)),
-        end=overall(F.max, timestamp),
-    ).withColumns(
-        {
-            "touch_position": F.zeroifnull("touches_before") + 1,
-            "gap_seconds": timestamp - F.col("before.timestamp"),
-        }
-    )
-    traits, sizes = zip(*_settings().values())
-    traits = [*traits, F.zeroifnull("campaign_rank")]
-    codes = [start + trait for start, trait in zip(accumulate(sizes, initial=0), traits)]
-    touches = look_up(placed, materialize(ranks.drop("count")), ["campaign"]).select(
-        *JOURNEY,
-        *TOUCH_ORDER,
-        "uid",
-        "campaign",
-        "click",
-        "touch_position",
-        "gap_seconds",
-        (1 / F.col("touch_position")).alias("exposure"),
-        F.array(*codes).alias("codes"),
-    )
-    return stage(touches, "encoded_touches")
+
+def is_held_out(one_in: int = 5) -> Column:
+    """Pick journeys to judge a model by, the same ones every time."""
+    return F.pmod(F.hash(*JOURNEY), F.lit(one_in)) == 0
 
 
-def fit(touches: DataFrame) -> SequenceModel:
-    """Learn the weights of greatest penalised likelihood from encoded touches.
+def fit(journeys: DataFrame) -> SequenceModel:
+    """Learn the weights of greatest penalised likelihood from encoded journeys.
 
-    Touches with the same codes are merged first. That bounds the size of any one path, and shrinks
-    all journeys without a conversion, whose loss is a plain sum over touches, to one small table.
+    The loss of journeys without a conversion is a plain sum over their patterns, so they shrink to
+    one count for each pattern.
     """
-    merged = touches.groupBy("conversion_id", "codes").agg(F.sum("exposure").alias("exposure"))
+    won = journeys.where(on_path()).select("patterns", F.lit(1).cast("long").alias("count"))
+    lost = journeys.where(~on_path()).select(F.explode("patterns")).groupBy("col").count()
+    lost = lost.select(F.array("col").alias("patterns"), "count")
     examples = materialize(
-        merged.groupBy("conversion_id", F.when(~on_path(), F.col("codes")))
-        .agg(
-            F.collect_list(F.struct("codes", "exposure")).alias("touches"),
-            F.sum("exposure").alias("exposure"),
-            F.max(F.array_max("codes")).alias("last_code"),
-        )
-        .select(on_path().alias("converted"), "touches", "exposure", "last_code")
+        won.withColumn("converted", F.lit(True)).union(lost.withColumn("converted", F.lit(False)))
     )
-    settings = sum(size for _, size in _settings().values())
-    conversions, exposure, last_code = examples.agg(
-        F.count_if("converted"), sum_or_zero("exposure"), F.max("last_code")
+    uses = examples.select(F.inline("patterns"), "count").where("campaign is not null")
+    catalogue = uses.groupBy("campaign").agg(F.sum("count").alias("uses")).toArrow()
+    busiest_first = catalogue.sort_by([("uses", "descending"), ("campaign", "ascending")])
+    names = busiest_first["campaign"].combine_chunks()
+    conversions, shown = examples.agg(
+        F.count_if("converted"), sum_or_zero(F.size("patterns") * F.col("count"))
     ).first()
 
-    # Weights that no example uses stay at 0 and are left out of the fit.
-    used = (last_code or settings) + 1
-    weights = np.zeros(settings + WEIGHTED_CAMPAIGNS + 1)
-    weights[0] = np.log((conversions + 1) / (exposure + 2))
-    penalties = np.where(np.arange(used) < settings, SETTING_PENALTY, CAMPAIGN_PENALTY)
-    penalties[0] = BASE_PENALTY
-    weights[:used] = newton.minimize(examples, _log_loss, weights[:used], penalties, tolerance=0.02)
-    return SequenceModel(weights)
-
-
-def _settings() -> dict[str, tuple[Column, int]]:
-    """The traits of a touch besides its campaign: a number from 0, and how many there are."""
-    click, position = F.col("click").cast("int"), F.col("touch_position")
-    times, counts = len(TIME_BANDS) + 1, len(COUNT_BANDS) + 1
-    repeats = F.col("campaign").eqNullSafe(F.col("before.campaign")).cast("int")
-    came_after = F.zeroifnull(1 + F.col("before.click").cast("int") + 2 * repeats)
-    gap, age = F.col("gap_seconds"), F.col("end") - F.col("timestamp")
-    touches_left = F.col("touches") - position
-    return {
-        "any touch": (F.lit(0), 1),
-        "touch before, by click": (2 * came_after + click, 10),
-        "gap": (F.zeroifnull(1 + band_number(gap, TIME_BANDS)), times + 1),
-        "position": (band_number(position - 1, COUNT_BANDS), counts),
-        "touches left, by click": (2 * band_number(touches_left, COUNT_BANDS) + click, 2 * counts),
-        "age at the end": (band_number(age, TIME_BANDS), times),
-    }
-
-
-def _log_loss(block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
-    touches, width = block["touches"].flatten(), len(weights)
-    journey_of = np.repeat(np.arange(len(block)), block["touches"].value_lengths().to_numpy())
-    codes = touches.field("codes")
-    inputs = SparseRows(codes.value_lengths().to_numpy(), codes.flatten().to_numpy(), width)
-    strengths = touches.field("exposure").to_numpy() * np.exp(inputs.times(weights))
+    sizes = [1, KINDS, len(ROLES) * len(names)]
+    penalties = np.repeat([BASE_PENALTY, KIND_PENALTY, CAMPAIGN_PENALTY], sizes)
+    start = np.repeat([np.log((conversions + 1) / (shown + 2)), 0, 0], sizes)
+    weights = newton.minimize(examples, partial(_log_loss, names), start, penalties, 0.02)
+
+    base, kinds, by_role = np.split(weights, [1, 1 + KINDS])
+    by_role = by_role.reshape(len(ROLES), len(names))
+    by_role[OCCURS + 1 :] += by_role[OCCURS]
+    factors = pa.table({"campaign": names, **dict(zip(_FACTORS, np.exp(by_role)))})
+    strengths = np.exp(base + kinds).tolist()
+    return SequenceModel(strengths, journeys.sparkSession.createDataFrame(factors))
+
+
+def _inputs(names: pa.Array, patterns: pa.StructArray, width: int) -> SparseRows:
+    """The weights that each pattern uses. A campaign's general weight is that of its occurring."""
+    kind = patterns.field("kind").to_numpy()
+    campaign = pc.index_in(patterns.field("campaign"), names).fill_null(-1).to_numpy()
+    role, general, always = kind // 2, 1 + KINDS + campaign, np.ones(len(kind), bool)
+    places = np.column_stack([0 * kind, 1 + kind, general, general + role * len(names)])
+    is_used = np.column_stack([always, always, campaign >= 0, (campaign >= 0) & (role != OCCURS)])
+    return SparseRows(is_used.sum(axis=1), places[is_used], width)
+
+
+def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
+    width = len(weights)
+    journey_of = np.repeat(np.arange(len(block)), block["patterns"].value_lengths().to_numpy())
+    inputs = _inputs(names, block["patterns"].flatten(), width)
+    strengths = block["count"].to_numpy()[journey_of] * np.exp(inputs.times(weights))
 
     # The loss of each journey as a function of its summed strength, and two derivatives.
     converted = block["converted"].to_numpy(zero_copy_only=False)
@@ -203,5 +176,5 @@ def _log_loss(block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
     cells, cell_of = np.unique(places, return_inverse=True)
     pulls = np.bincount(cell_of, strengths[inputs.rows])
     journeys = SparseRows(np.bincount(cells // width), cells % width, width, pulls)
-    hessian = inputs.gram(slopes[journey_of] * strengths) + journeys.gram(bends)
-    return losses.sum(), journeys.weighted_sum(slopes), hessian
+    curvature = [(inputs, slopes[journey_of] * strengths), (journeys, bends)]
+    return newton.Terms(losses.sum(), journeys.weighted_sum(slopes), curvature)

@@ -1,29 +1,48 @@
-"""Fit a model of modest width to any number of examples by Newton's method.
+"""Fit a model of any width to any number of examples by Newton's method.
 
-Every step is one pass: tasks add up the loss, gradient and Hessian of their own examples, and Spark
-adds up the tasks. A handful of passes gives full precision even for inputs seen only once, where
-gradient methods need hundreds and still stop short.
+The Hessian is never formed. Each step is solved by conjugate gradients, which only multiply vectors
+by it: tasks add up the products of their own examples, and Spark adds up the tasks. A few dozen
+such passes give full precision even for inputs seen only once.
 """
 
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.sparse import in_blocks
+from touchledger.operators.sparse import SparseRows, in_blocks
+from touchledger.session import ship_with_tasks
 
-logger = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
-# The Hessian of this many weights takes 32 MB.
-MAX_WEIGHTS = 2048
+# The preconditioner knows how so many leading weights interact, which takes 8 MB, and of the others
+# only their own curvature. It decides the number of passes, never the result.
+COUPLED_WEIGHTS = 1024
+
+MAX_STEPS = 100
+
+VectorMap = Callable[[np.ndarray], np.ndarray]
+
+
+class NotConverged(RuntimeError):
+    """A fit did not reach its tolerance."""
+
+
+class Terms(NamedTuple):
+    """The summed loss of a block of examples at some weights, and its derivatives.
+
+    The Hessian is the sum of `transpose(A) * diag(d) * A` over the pairs (A, d) of `curvature`.
+    """
+
+    loss: float
+    gradient: np.ndarray
+    curvature: Sequence[tuple[SparseRows, np.ndarray]]
 
-MAX_PASSES = 100
 
-# The summed loss of a block of examples at the given weights, with its gradient and Hessian.
-Terms = tuple[float, np.ndarray, np.ndarray]
 Objective = Callable[[pa.RecordBatch, np.ndarray], Terms]
 
 
@@ -36,53 +55,88 @@ def minimize(
 ) -> np.ndarray:
     """The weights that minimise the loss plus half the penalised sum of their squares.
 
-    It ends with the first step that moves no weight by more than `tolerance`; the error left is
-    then about the square of that. `examples` are read once per pass, so materialize them.
+    It ends with the first step that moves no weight by more than `tolerance`, and raises
+    `NotConverged` if none comes. `examples` are read once per pass, so materialize them, and put
+    the weights that most examples use first.
     """
-    if len(start) > MAX_WEIGHTS:
-        raise ValueError(f"Newton's method is limited to {MAX_WEIGHTS} weights")
     weights, step, best = start, np.zeros_like(start), np.inf
-    for _ in range(MAX_PASSES):
+    width, coupled = len(start), min(len(start), COUPLED_WEIGHTS)
+
+    def local_shape(terms: Terms) -> np.ndarray:
+        diagonal = sum(rows.gram_diagonal(scales) for rows, scales in terms.curvature)
+        corner = sum(rows.leading(coupled).gram(scales) for rows, scales in terms.curvature)
+        return np.concatenate([[terms.loss], terms.gradient, diagonal, np.triu(corner, 1).ravel()])
+
+    def hessian_times(at: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        def product(terms: Terms) -> np.ndarray:
+            return sum(rows.weighted_sum(by * rows.times(vector)) for rows, by in terms.curvature)
+
+        return _summed(examples, objective, at, product, width) + penalties * vector
+
+    for _ in range(MAX_STEPS):
         trial = weights + step
-        loss, gradient, hessian = _summed_terms(examples, objective, trial)
+        sums = _summed(examples, objective, trial, local_shape, 1 + 2 * width + coupled**2)
+        (loss,), gradient, diagonal, corner = np.split(sums, [1, 1 + width, 1 + 2 * width])
         loss += penalties @ trial**2 / 2
-        is_progress = loss <= best + 1e-12 * abs(best) and np.isfinite(hessian).all()
-        if not is_progress:
+        if not (loss <= best + 1e-12 * abs(best) and np.isfinite(sums).all()):
             step = step / 2
             continue
         weights, best = trial, loss
-        step = _downhill(gradient + penalties * weights, hessian + np.diag(penalties))
+        guess = _preconditioner(diagonal + penalties, corner.reshape(coupled, coupled))
+        step = _solve(partial(hessian_times, weights), guess, -gradient - penalties * weights)
         if np.abs(step).max() <= tolerance:
             return weights + step
-    logger.warning("The fit was still moving after %d passes", MAX_PASSES)
-    return weights
+    raise NotConverged(f"The fit was still moving after {MAX_STEPS} steps")
 
 
-def _downhill(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """The Newton step, turned around in any direction in which the loss curves downwards."""
+def _preconditioner(diagonal: np.ndarray, upper_corner: np.ndarray) -> VectorMap:
+    """A rough inverse of the Hessian, turned around wherever the loss curves downwards."""
+    coupled = len(upper_corner)
+    corner = upper_corner + upper_corner.T + np.diag(diagonal[:coupled])
     try:
-        np.linalg.cholesky(hessian)
+        np.linalg.cholesky(corner)
+        inverse = np.linalg.inv(corner)
     except np.linalg.LinAlgError:
-        curvatures, directions = np.linalg.eigh(hessian)
-        return -directions @ (directions.T @ gradient / np.maximum(np.abs(curvatures), 1.0))
-    return -np.linalg.solve(hessian, gradient)
-
-
-def _summed_terms(examples: DataFrame, objective: Objective, weights: np.ndarray) -> Terms:
-    width = len(weights)
-    size = 1 + width + width * width
-
+        curvatures, directions = np.linalg.eigh(corner)
+        inverse = directions / np.maximum(np.abs(curvatures), 1.0) @ directions.T
+    rest = np.maximum(np.abs(diagonal[coupled:]), 1.0)
+    return lambda vector: np.append(inverse @ vector[:coupled], vector[coupled:] / rest)
+
+
+def _solve(multiply: VectorMap, guess: VectorMap, downhill: np.ndarray) -> np.ndarray:
+    """Preconditioned conjugate gradients, solved the more exactly the nearer the minimum is."""
+    step, residual, direction = np.zeros_like(downhill), downhill, guess(downhill)
+    error = residual @ direction
+    enough = error * np.clip(error, 1e-8, 1e-2)
+    while error > enough:
+        bent = multiply(direction)
+        curvature = direction @ bent
+        if curvature <= 0:
+            return step if step.any() else direction
+        stride = error / curvature
+        step, residual = step + stride * direction, residual - stride * bent
+        guessed, earlier_error = guess(residual), error
+        error = residual @ guessed
+        direction = guessed + error / earlier_error * direction
+    return step
+
+
+def _summed(
+    examples: DataFrame,
+    objective: Objective,
+    weights: np.ndarray,
+    figures: Callable[[Terms], np.ndarray],
+    size: int,
+) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = np.zeros(size)
+        own = np.zeros(size)
         for block in in_blocks(batches):
-            loss, gradient, hessian = objective(block, weights)
-            packed += np.concatenate([[loss], gradient, np.triu(hessian).ravel()])
-        places = np.flatnonzero(packed)
-        yield pa.record_batch({"place": places, "value": packed[places]})
+            own += figures(objective(block, weights))
+        places = np.flatnonzero(own)
+        yield pa.record_batch({"place": places, "value": own[places]})
 
     parts = examples.mapInArrow(add_up, "place long, value double")
     sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    upper = total[1 + width :].reshape(width, width)
-    return total[0], total[1 : 1 + width], upper + np.triu(upper, 1).T
+    return total

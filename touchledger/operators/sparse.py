@@ -44,6 +44,16 @@ class SparseRows:
         """The sum of the rows, each times its weight."""
         return np.bincount(self.columns, self.values * weights[self.rows], self.width)
 
+    def leading(self, width: int) -> "SparseRows":
+        """The first `width` columns."""
+        kept = self.columns < width
+        lengths = np.bincount(self.rows[kept], minlength=len(self.lengths))
+        return SparseRows(lengths, self.columns[kept], width, self.values[kept])
+
+    def gram_diagonal(self, weights: np.ndarray) -> np.ndarray:
+        """The diagonal of transpose(A) * diag(weights) * A."""
+        return np.bincount(self.columns, self.values**2 * weights[self.rows], self.width)
+
     def gram_lines(self, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each used column with its line of transpose(A) * diag(weights) * A.
 
