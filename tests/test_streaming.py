@@ -4,14 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_table, column, numbered, run_sql
+from tests.support import add_file, assert_same_table, column, frame, numbered, run_sql
 from touchledger.catalog import queries_of
 from touchledger.definitions import sql_definition
 from touchledger.session import session_settings
 from touchledger.sources.revised import RevisedTable
+from touchledger.sources.sinks import write_table
 from touchledger.sources.tables import stream_input
 from touchledger.streaming import runtime
 from touchledger.streaming.monitor import monitor_quality
+from touchledger.streaming.orders import UserStore
 from touchledger.streaming.queries import stream_order_last_click, stream_raw_to_silver
 
 STREAMS = queries_of("streaming")
@@ -54,6 +56,17 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, monkeypat
     assert_same_table(run(), run_sql(sql_definition(name), data_dir))
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_raw_to_silver"])
+def test_a_replaced_bronze_table_is_streamed_once(spark, tmp_path, name):
+    tables = awkward_tables(seed=2, size=100)
+    add_file(tmp_path, "conversion_orders", tables["conversion_orders"])
+    for rows in (tables["impressions"][:10], tables["impressions"]):
+        write_table(frame(spark, "impressions", rows), str(tmp_path / "impressions.parquet"))
+    expected = run_sql(sql_definition(name), tmp_path)
+    assert expected.num_rows > 0
+    assert_same_table(STREAMS[name](spark, str(tmp_path)), expected)
+
+
 def test_malformed_lines_reach_the_quarantine_once(spark, awkward_data, tmp_path):
     for _ in range(2):
         stream_raw_to_silver(spark, str(awkward_data), str(tmp_path))
@@ -77,6 +90,25 @@ def test_a_click_that_comes_after_its_order_revises_the_match(spark, tmp_path):
     assert delays_after(in_time) == [60]
 
 
+def test_a_small_late_batch_reads_a_small_part_of_the_stores(spark, tmp_path, monkeypatch):
+    users, read, rows_read = list(map(str, range(400))), UserStore.read, []
+    *clicks, late = numbered({"uid": uid, "click": 1} for uid in [*users, "7"])
+    orders = [{"conversion_id": uid, "uid": uid, "order_timestamp": 100} for uid in users]
+    add_file(tmp_path, "conversion_orders", orders)
+    add_file(tmp_path, "impressions", clicks)
+    stream_order_last_click(spark, str(tmp_path), str(tmp_path / "stream"))
+
+    def counting(*arguments):
+        rows_read.append((rows := read(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(UserStore, "read", counting)
+    add_file(tmp_path, "impressions", [{**late, "timestamp": 99}])
+    matched = stream_order_last_click(spark, str(tmp_path), str(tmp_path / "stream"))
+    assert column(matched.where("delay_seconds = 1"), "uid") == ["7"]
+    assert len(rows_read) == 2 and max(rows_read) < len(users) / 4
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
     add_file(tmp_path, "impressions", numbered([{"timestamp": 2_000_000}]))
     bronze = stream_input(spark, str(tmp_path), "impressions", bytes_per_batch=1)

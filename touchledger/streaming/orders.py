@@ -1,13 +1,14 @@
 """Match arriving orders to their user's last click, and revise the match when clicks come late.
 
 A stream-stream join would keep all clicks of a busy user in one task and pair each with all of that
-user's orders. Here the clicks are kept in a table, and each micro-batch runs an as-of match for the
-orders that it can affect.
+user's orders. Here clicks and orders are kept in folders by a hash of the user. Each micro-batch
+reads only the folders of its own users, and runs an as-of match for the orders that it can affect.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -16,13 +17,16 @@ from touchledger.layers.silver import is_billed
 from touchledger.operators.asof import with_nearest_event
 from touchledger.operators.joins import having_keys
 from touchledger.schemas import CONVERSION_ORDERS, IMPRESSIONS, TOUCH_ORDER
+from touchledger.sources import filesystem
 from touchledger.sources.revised import RevisedTable
 from touchledger.sources.scratch import materialize
-from touchledger.sources.sinks import append_rows, read_if_present
+from touchledger.sources.sinks import COMPRESSION, read_document, write_document
 from touchledger.streaming.runtime import Destination, LiveTable, store_batch
 
 TABLE = "matched_orders"
 
+BUCKETS_PER_TASK = 4
+
 _CLICK = ("uid", *TOUCH_ORDER, "campaign")
 _MATCHED_ORDERS = StructType(
     [
@@ -34,6 +38,30 @@ _MATCHED_ORDERS = StructType(
 )
 
 
+@dataclass(frozen=True)
+class UserStore:
+    """Rows that are only ever added, kept in one of `buckets` folders by a hash of their `uid`."""
+
+    path: str
+    buckets: int
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A bucket gets one file, or several if a busy user makes it large."""
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed.write.parquet(self.path, "append", "bucket", COMPRESSION)
+
+    def read(self, users: DataFrame, schema: StructType) -> DataFrame:
+        """All rows of the buckets in which the `uid`s of a stored table lie."""
+        spark = users.sparkSession
+        wanted = {f"bucket={one}" for (one,) in users.select(self._bucket()).distinct().collect()}
+        names = sorted(wanted.intersection(filesystem.matching_names(spark, self.path, "bucket=*")))
+        folders = [filesystem.literal(filesystem.join(self.path, name)) for name in names]
+        return spark.read.schema(schema).parquet(*folders)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("uid"), F.lit(self.buckets))
+
+
 def billed_clicks(bronze: DataFrame) -> DataFrame:
     """The clicks that can earn an order: billed, and by a known user."""
     qualifies = is_billed() & (F.col("click") == 1) & F.col("uid").isNotNull()
@@ -62,29 +90,47 @@ def maintain_matched_orders(
     """Keep `with_last_click` stored for a stream of impressions and a stream of orders."""
     arrivals = orders.unionByName(billed_clicks(bronze), allowMissingColumns=True)
     table = destination.table(bronze.sparkSession, TABLE, _MATCHED_ORDERS, ["conversion_id"])
-    match = partial(_match_batch, table, destination.path("clicks"))
+    buckets = _bucket_count(bronze.sparkSession, destination.path("layout.json"))
+    stores = (UserStore(destination.path(name), buckets) for name in ("clicks", "orders"))
+    match = partial(_match_batch, table, *stores)
     query = destination.start(arrivals.writeStream.foreachBatch(match), TABLE)
     return LiveTable([query], table.read)
 
 
-def _match_batch(table: RevisedTable, clicks_path: str, arrivals: DataFrame, batch_id: int) -> None:
-    """A replayed batch stores its clicks twice, which changes no match."""
+def _bucket_count(spark: SparkSession, layout_path: str) -> int:
+    """Like the partitions of a state store, the buckets are fixed when the stream first starts."""
+    if not filesystem.exists(spark, layout_path):
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_document(spark, layout_path, {"buckets": BUCKETS_PER_TASK * tasks})
+    return read_document(spark, layout_path)["buckets"]
+
+
+def _match_batch(
+    table: RevisedTable,
+    click_store: UserStore,
+    order_store: UserStore,
+    arrivals: DataFrame,
+    batch_id: int,
+) -> None:
+    """A replayed batch stores its clicks and orders twice, which changes no match."""
     is_order = F.col("conversion_id").isNotNull()
     new_clicks = arrivals.where(~is_order).select(*_CLICK)
-    append_rows(new_clicks, clicks_path)
+    new_orders = arrivals.where(is_order).select(*CONVERSION_ORDERS.names)
+    click_store.append(new_clicks)
 
     # The user lists are stored, as adaptive execution splits no hot key in a join to an aggregate.
     clickers = materialize(new_clicks.groupBy("uid").agg(F.min("timestamp").alias("since")))
-    reopened = table.read().join(clickers, "uid").where(F.col("order_timestamp") > F.col("since"))
-    candidates = arrivals.where(is_order).unionByName(reopened, allowMissingColumns=True)
-    orders = materialize(candidates.select(*CONVERSION_ORDERS.names).distinct())
+    earlier_orders = order_store.read(clickers, CONVERSION_ORDERS).join(clickers, "uid")
+    reopened = earlier_orders.where(F.col("order_timestamp") > F.col("since")).drop("since")
+    orders = materialize(new_orders.unionByName(reopened).distinct())
+    order_store.append(new_orders.where(F.col("uid").isNotNull()))
     first, last = orders.agg(F.min("order_timestamp"), F.max("order_timestamp")).first()
     if first is None:
         return
 
     # Clicks are stored roughly in time order, so this filter skips the files of earlier months.
     in_reach = F.col("timestamp").between(first - CONVERSION_WINDOW, last)
-    clicks = read_if_present(table.spark, clicks_path, new_clicks.schema).where(in_reach)
     buyers = materialize(orders.select("uid").distinct())
+    clicks = click_store.read(buyers, new_clicks.schema).where(in_reach)
     relevant = materialize(having_keys(clicks, buyers, ["uid"]))
     store_batch(table, with_last_click(orders, relevant), batch_id)
