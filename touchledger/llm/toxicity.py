@@ -1,8 +1,9 @@
 """Score texts for toxicity by the votes of their nearest labelled examples.
 
 A few words make a long text toxic, and over all its words it would be nearest to texts on the same
-topic. So vectors use only the terms, words and their stems, that the labels tie to toxicity. Within
-that vocabulary the TF-IDF cosines and the nearest examples are exact. Each neighbour votes with the
+topic. So vectors tell apart only the terms, words and their stems, that the labels tie to toxicity.
+One more term stands for any word, so a stray term in a long text differs from many in a short one.
+Over these terms the TF-IDF cosines and the nearest examples are exact. A neighbour votes with the
 square of its cosine, and Platt's sigmoid, fitted to leave-one-out votes, makes that a probability.
 """
 
@@ -35,6 +36,7 @@ class ToxicitySettings:
     they would have over `max_postings` postings. Its vocabulary has at most `max_terms` words and
     stems, the first `stem_bytes` of words. Each is significantly, and at least `min_lift` times,
     more frequent among toxic examples than among the others. `neighbours` examples vote on a text.
+    `any_word_weight` stands in for the IDF of the term for any word.
     """
 
     examples_per_label: int = 30_000
@@ -43,6 +45,7 @@ class ToxicitySettings:
     stem_bytes: Sequence[int] = (4, 5, 6, 7)
     min_lift: float = 10.0
     neighbours: int = 15
+    any_word_weight: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,8 @@ def fit_toxicity(
 
     texts = docs.select("text")
     frequencies = map_texts(texts, lambda batch: count(batch).frequencies(), FREQUENCY_COLUMNS)
-    idf = inverse_frequencies(frequencies, len(vocabulary))
+    idf = inverse_frequencies(frequencies, len(vocabulary) + 1)
+    idf[-1] = settings.any_word_weight
     vectors = map_texts(examples, vectorise, f"doc_id long, label int, {VECTOR_COLUMNS}")
     vectors = _within(stage(vectors, "example-vectors"), settings.max_postings)
 
@@ -127,19 +131,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts, score, f"doc_id long, score double, evidence {_EVIDENCE}")
 
 
-def _terms(texts: pa.Array, stem_bytes: Sequence[int]) -> tuple[np.ndarray, pa.Array]:
+def _terms(words: Words, stem_bytes: Sequence[int]) -> tuple[np.ndarray, pa.Array]:
     """The row and the hash of every word and of every stem."""
-    words = Words.of(texts)
     kinds = [words.hashes(), *map(words.stem_hashes, stem_bytes)]
     rows, hashes = zip(*((kind.owners, kind.values) for kind in kinds))
     return np.concatenate(rows), pa.array(np.concatenate(hashes))
 
 
 def _count_terms(texts: pa.Array, vocabulary: pa.Array, stem_bytes: Sequence[int]) -> Vectors:
-    row, hashes = _terms(texts, stem_bytes)
+    """The term for any word comes last, and only along with another."""
+    words = Words.of(texts)
+    row, hashes = _terms(words, stem_bytes)
     term = pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy()
-    cells, counts = runs(np.sort(row[term >= 0] << 32 | term[term >= 0]))
+    row, term, any_word = row[term >= 0], term[term >= 0], len(vocabulary)
+    cells, counts = runs(np.sort(np.append(row << 32 | term, row << 32 | any_word)))
     row, term = np.divmod(cells, 2**32)
+    counts = np.where(term == any_word, words.starts.sizes[row], counts)
     return Vectors(Ragged.of_sizes(term, np.bincount(row, minlength=len(texts))), counts)
 
 
@@ -166,7 +173,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     """The terms most tied to toxicity by a G-test, whose bar rises with the number of examples."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        row, hashes = _terms(batch["text"], settings.stem_bytes)
+        row, hashes = _terms(Words.of(batch["text"]), settings.stem_bytes)
         coded = hashes.dictionary_encode()
         row, term = np.divmod(runs(np.sort(row << 32 | coded.indices.to_numpy()))[0], 2**32)
         toxic = np.bincount(term, batch["label"].to_numpy()[row])
