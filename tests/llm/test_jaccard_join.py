@@ -1,11 +1,13 @@
 """The chosen-path join, against the similarity of every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, plain_words, prose, tuples
+from touchledger.llm import jaccard_join
 from touchledger.llm.chosen_path import plan_search
 from touchledger.llm.jaccard_join import (
     JoinSettings,
@@ -58,6 +60,26 @@ def test_classes_and_link_counts_equal_brute_force(spark, bucket_size):
     )
 
 
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    crowd = [edited(prose(1, 200), seed, 1) for seed in range(600)]
+    fringe = [edited(prose(1, 200), seed, 3) for seed in range(2000, 2003)]
+    deal, dealt = jaccard_join.deal_into_tiles, []
+
+    def counting(members, blocks):
+        tiles = deal(members, blocks)
+        dealt.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "deal_into_tiles", counting)
+    texts = [*crowd, *fringe]
+    settings = JoinSettings(bucket_size=16, max_depth=2, recall=0.999999)
+    found = similarity_classes(documents(spark, enumerate(texts)), settings)
+    links = Counter(at for pair in links_of(texts) for at in pair)
+    expected = in_order((at, 0, links[at]) for at in range(len(texts)))
+    assert tuples(found, "doc.doc_id", "head.doc_id", "n_links") == expected
+    assert max(dealt) < 2
+
+
 def test_pairs_come_once_with_their_exact_similarity(spark):
     texts = list(dict.fromkeys(crowded_corpus()))
     settings = JoinSettings(bucket_size=20, max_depth=2, recall=0.999999)

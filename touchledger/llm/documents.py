@@ -49,6 +49,12 @@ def without_identity(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _match(docs, chosen, "left_anti")
 
 
+def with_text(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each row of the stored table `chosen` the `text` of its `doc`."""
+    wanted = having_identity(docs.select("doc_id", "text"), chosen)
+    return chosen.join(wanted.select(identity(), "text").dropDuplicates(["doc"]), "doc")
+
+
 def amend(
     docs: DataFrame,
     findings: DataFrame,

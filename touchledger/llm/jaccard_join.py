@@ -2,8 +2,9 @@
 
 1. Equal texts are folded into their earliest document, and each different text is sketched.
 2. `chosen_path` splits the sketches into buckets, in as many runs as the wanted recall needs.
-3. `tiles` compares the sketches in each bucket, which leaves the texts that may have a link there.
-4. Only those texts are fetched, and `tiles` compares their whole sets of shingles.
+3. `cliques` settles the crowds of near copies that no splitting can part.
+4. `tiles` compares the sketches in each bucket, which leaves the texts that may have a link there.
+5. Only those texts are fetched, and `tiles` compares their whole sets of shingles.
 
 So every link is verified, and no pair is ever a row unless `similar_pairs` is asked for. A text of
 fewer words than a shingle is one shingle. A null text counts as empty, and a text without words is
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.chosen_path import SKETCH_SIZE, final_buckets, plan_search, sketches
+from touchledger.llm.cliques import clique_links, find_cliques
 from touchledger.llm.components import connected_components
 from touchledger.llm.documents import (
     DOC,
@@ -26,6 +28,7 @@ from touchledger.llm.documents import (
     fingerprint,
     having_identity,
     identity,
+    with_text,
     without_identity,
 )
 from touchledger.llm.ragged import Ragged
@@ -66,6 +69,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     counts the other rows that are linked to this one directly, exact copies included.
     """
     texts = _distinct_texts(docs, settings)
+    members = _bucket_members(texts, settings)
+    crowd = settings.bucket_size
+    cliques = find_cliques(docs, members, settings.sets_of, settings.threshold, crowd)
+    members = members.join(broadcast_if_few(cliques), "doc", "left")
 
     def summarise(tile: pa.Table) -> Columns:
         tile = _earliest_first(tile)
@@ -80,8 +87,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
             "links": counts[linked],
         }
 
-    candidates, schema = _candidates(docs, texts, settings), f"node {DOC}, other {DOC}, links long"
-    found = stage(map_groups(candidates, TILE, summarise, schema), "spanning-links")
+    schema = f"node {DOC}, other {DOC}, links long"
+    compared = map_groups(_candidates(docs, members, settings), TILE, summarise, schema)
+    found = stage(compared.unionByName(clique_links(members)), "spanning-links")
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
         texts.select("digest", "copies", F.col("doc").alias("node"))
@@ -126,7 +134,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
             "similarity": similarity,
         }
 
-    candidates = _candidates(docs, _distinct_texts(docs, settings), settings)
+    members = _bucket_members(_distinct_texts(docs, settings), settings)
+    candidates = _candidates(docs, members.withColumn("clique", F.lit(None).cast("long")), settings)
     schema = "doc_id long, other_id long, similarity double"
     return map_groups(candidates, TILE, list_links, schema)
 
@@ -161,24 +170,27 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return stage(texts, "sketches")
 
 
-def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The texts whose sketches promise a link in some bucket, dealt into that bucket's tiles."""
-    promising = _promising_members(texts, settings)
-    wanted = having_identity(docs.select("doc_id", "text"), promising)
-    fetched = wanted.select(identity(), "text").dropDuplicates(["doc"])
-    blocks = count_blocks(promising, settings.bucket_size)
-    return deal_into_tiles(promising.join(fetched, "doc"), blocks)
-
-
-def _promising_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    runs, agreement = plan_search(settings.threshold, settings.recall, settings.max_depth)
+def _bucket_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The different texts that meet others, each with the `buckets` in which it does."""
+    runs, _ = plan_search(settings.threshold, settings.recall, settings.max_depth)
     sets = texts.where(F.size("sketch") > 0).drop("digest")
     buckets = final_buckets(
         sets, settings.threshold, runs, settings.bucket_size, settings.max_depth
     )
-    members = stage(sets.join(buckets, "doc"), "members").withColumn("bucket", F.explode("buckets"))
+    return stage(sets.join(buckets, "doc"), "members")
+
+
+def _candidates(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The texts whose sketches promise a link in some bucket, dealt into that bucket's tiles."""
+    promising = _promising(members.withColumn("bucket", F.explode("buckets")), settings)
+    blocks = count_blocks(promising, settings.bucket_size)
+    return deal_into_tiles(with_text(promising, docs), blocks)
+
+
+def _promising(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    _, agreement = plan_search(settings.threshold, settings.recall, settings.max_depth)
     sketch_threshold = agreement / (2 * SKETCH_SIZE - agreement)
-    schema = f"doc {DOC}, bucket long, buckets array<long>, copies long, weight double"
+    schema = f"doc {DOC}, bucket long, buckets array<long>, clique long, copies long, weight double"
 
     def screen(tile: pa.Table) -> Columns:
         one, other, _ = similar_in_tile(tile, Ragged.from_lists(tile["sketch"]), sketch_threshold)

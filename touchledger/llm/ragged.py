@@ -61,6 +61,13 @@ class Ragged:
         kept = np.flatnonzero(wanted)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def distinct(self) -> "Ragged":
+        """The same rows with each of their values only once."""
+        coded = pa.array(self.values).dictionary_encode()
+        cells, _ = runs(np.sort(self.owners << 32 | coded.indices.to_numpy()))
+        sizes = np.bincount(cells >> 32, minlength=len(self))
+        return Ragged.of_sizes(coded.dictionary.to_numpy()[cells & (2**32 - 1)], sizes)
+
     def to_lists(self) -> pa.ListArray:
         """An Arrow column with a list for each row."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

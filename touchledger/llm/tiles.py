@@ -2,6 +2,7 @@
 
 A bucket that is too heavy for one tile is cut into blocks, and each two blocks meet in a tile. Two
 sets may share several buckets; only the first of these owns the pair, so no link counts twice.
+Members of the same `clique` are known to be linked, so their blocks never meet.
 """
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.documents import broadcast_if_few
+from touchledger.llm.expressions import indices
 from touchledger.llm.ragged import Ragged, runs
 from touchledger.sources.sinks import stage
 
@@ -19,23 +21,36 @@ _CELLS_AT_ONCE = 2**22
 
 
 def count_blocks(members: DataFrame, block_weight: float) -> DataFrame:
-    """The number of `blocks` of each `bucket` whose `weight` is too much for one block."""
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    heavy = members.groupBy("bucket").agg(blocks).where("blocks > 1")
+    """How to cut each `bucket` whose `weight` is too much for one block.
+
+    Its heaviest clique, the `core`, gets `core_blocks`, and the other members `loose_blocks`.
+    """
+    parts = members.groupBy("bucket", "clique").agg(F.sum("weight").alias("weight"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique"))).alias("core")
+    buckets = parts.groupBy("bucket").agg(core, F.sum("weight").alias("weight"))
+    core_weight = F.zeroifnull("core.weight")
+    heavy = buckets.where(F.col("weight") > block_weight).select(
+        "bucket",
+        F.col("core.clique").alias("core"),
+        F.ceil(core_weight / block_weight).alias("core_blocks"),
+        F.ceil((F.col("weight") - core_weight) / block_weight).alias("loose_blocks"),
+    )
     return broadcast_if_few(stage(heavy, "blocks"))
 
 
 def deal_into_tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     """Repeat each row of `doc` and `bucket` for every `TILE` that it takes part in."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("bucket", "doc"), blocks), F.col("other_block")
+    loose, core = F.coalesce("loose_blocks", F.lit(1)), F.zeroifnull("core_blocks")
+    in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("bucket", "doc")
+    own = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    met, other = F.when(in_core, loose).otherwise(loose + core), F.col("other_block")
     return (
         members.join(block_counts, "bucket", "left")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("other_block", F.explode(indices(met)))
         .withColumn("low_block", F.least(own, other))
         .withColumn("high_block", F.greatest(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("blocks", "other_block")
+        .drop("core", "core_blocks", "loose_blocks", "other_block")
     )
 
 
@@ -48,6 +63,8 @@ def similar_in_tile(
     shared, sizes = _intersections(sets, left, right)
     similarity = shared / (sizes[left, None] + sizes[right] - shared)
     wanted = (similarity >= threshold) & ((side[0] != 0) | (left[:, None] < right))
+    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    wanted &= (clique[left, None] != clique[right]) | (clique[right] < 0)
     if wanted.any():
         buckets = Ragged.from_lists(tile["buckets"])
         earlier = buckets.where(buckets.values < tile["bucket"][0].as_py())
