@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, plain_words, prose, tuples
 from touchledger.llm import jaccard_join
-from touchledger.llm.chosen_path import plan_search
+from touchledger.llm.chosen_path import depth_for, plan_search
 from touchledger.llm.jaccard_join import (
     JoinSettings,
     drop_near_copies,
@@ -38,7 +38,7 @@ def edited(text, seed, edits):
 
 
 def crowded_corpus():
-    """A crowd of near copies around the threshold, exact copies, a chain, and shared boilerplate."""
+    """Near copies around the threshold, exact copies, a chain, and shared boilerplate."""
     crowd = [edited(prose(1, 120), seed, 1 + seed % 2) for seed in range(60)]
     chain = [" ".join(prose(2, 400).split()[start : start + 104]) for start in range(0, 200, 10)]
     unrelated = [f"{prose(3, 40)} {prose(100 + seed, 40)}" for seed in range(50)]
@@ -97,12 +97,17 @@ def test_the_promised_recall_holds_right_at_the_threshold_and_at_full_depth(spar
 
 
 def test_more_recall_or_depth_takes_more_runs():
-    assert plan_search(0.8, 0.9, 5)[0] < plan_search(0.8, 0.999, 5)[0] < plan_search(0.8, 0.999, 9)[0]
+    usual_runs, _ = plan_search(0.8, 0.999, 5)
+    assert plan_search(0.8, 0.9, 5)[0] < usual_runs < plan_search(0.8, 0.999, 9)[0]
     assert plan_search(1.0, 0.999, 5) == (1, 64)
     with pytest.raises(ValueError):
         plan_search(0.8, 1.0, 5)
 
 
+def test_the_depth_grows_with_the_logarithm_of_the_corpus():
+    assert [depth_for(texts, 512) for texts in (0, 10**5, 10**7, 10**10)] == [5, 5, 8, 13]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = odd_rows()
     docs = documents(spark, [*rows, (5, edited(rows[-1][1], 1, 50)), (6, rows[0][1].upper())])

@@ -20,6 +20,7 @@ from touchledger.llm.words import scramble
 from touchledger.sources.sinks import stage
 
 SKETCH_SIZE = 64
+LEAST_DEPTH = 5
 
 
 def sketches(sets: Ragged) -> Ragged:
@@ -31,6 +32,11 @@ def sketches(sets: Ragged) -> Ragged:
     return Ragged.of_sizes(least.ravel().view(np.int64), SKETCH_SIZE * filled)
 
 
+def depth_for(total_weight: float, bucket_weight: float) -> int:
+    """How many splits part a corpus whose texts all have a quarter of their shingles in common."""
+    return max(math.ceil(math.log(max(total_weight / bucket_weight, 1), 4)), LEAST_DEPTH)
+
+
 def plan_search(threshold: float, recall: float, max_depth: int) -> tuple[int, int]:
     """How many runs to make, and in how many places two sketches must agree to be looked at.
 

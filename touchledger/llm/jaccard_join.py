@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.chosen_path import SKETCH_SIZE, final_buckets, plan_search, sketches
+from touchledger.llm.chosen_path import SKETCH_SIZE, depth_for, final_buckets, plan_search, sketches
 from touchledger.llm.cliques import clique_links, find_cliques
 from touchledger.llm.components import connected_components
 from touchledger.llm.documents import (
@@ -48,14 +48,15 @@ class JoinSettings:
     Two texts are linked if the Jaccard similarity of their shingles of `shingle_words` words is at
     least `threshold`. Each link is found with a probability of at least `recall`. Buckets of more
     than `bucket_size` members are split, up to `max_depth` times, and then compared in blocks of
-    that size; these two affect only the amount of work.
+    that size; these two affect only the amount of work. By default the depth, and with it the
+    number of runs, grows with the logarithm of the corpus.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
     bucket_size: int = 512
-    max_depth: int = 5
+    max_depth: int | None = None
 
     def sets_of(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The hashed shingles of each text."""
@@ -172,11 +173,10 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _bucket_members(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """The different texts that meet others, each with the `buckets` in which it does."""
-    runs, _ = plan_search(settings.threshold, settings.recall, settings.max_depth)
-    sets = texts.where(F.size("sketch") > 0).drop("digest")
-    buckets = final_buckets(
-        sets, settings.threshold, runs, settings.bucket_size, settings.max_depth
-    )
+    sets, size = texts.where(F.size("sketch") > 0).drop("digest"), settings.bucket_size
+    depth = settings.max_depth or depth_for(texts.agg(F.sum("weight")).first()[0] or 0, size)
+    runs, _ = plan_search(settings.threshold, settings.recall, depth)
+    buckets = final_buckets(sets, settings.threshold, runs, size, depth)
     return stage(sets.join(buckets, "doc"), "members")
 
 
@@ -188,7 +188,7 @@ def _candidates(docs: DataFrame, members: DataFrame, settings: JoinSettings) ->
 
 
 def _promising(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    _, agreement = plan_search(settings.threshold, settings.recall, settings.max_depth)
+    _, agreement = plan_search(settings.threshold, settings.recall, max_depth=0)
     sketch_threshold = agreement / (2 * SKETCH_SIZE - agreement)
     schema = f"doc {DOC}, bucket long, buckets array<long>, clique long, copies long, weight double"
 
