@@ -34,8 +34,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, words: int, per_line: int = 10**9) -> str:
     """Random words, among which no window of several words comes twice."""
-    draw = random.Random(seed)
-    made = ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(2, 9))) for _ in range(words)]
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstu"
+    made = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(words)]
     return "\n".join(" ".join(made[at : at + per_line]) for at in range(0, words, per_line))
 
 

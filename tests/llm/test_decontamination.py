@@ -4,7 +4,16 @@ import random
 
 import pytest
 
-from tests.llm.corpus import by_sql, documents, in_order, odd_rows, plain_words, prose, table, tuples
+from tests.llm.corpus import (
+    by_sql,
+    documents,
+    in_order,
+    odd_rows,
+    plain_words,
+    prose,
+    table,
+    tuples,
+)
 from tests.support import assert_same_table
 from touchledger.llm import queries
 from touchledger.llm.decontamination import benchmark_overlap, drop_contaminated, index_corpus
@@ -40,7 +49,8 @@ def test_phrases_of_few_different_words_in_many_segments_and_blocks(spark, tmp_p
     draw = random.Random(slop)
     texts = [" ".join(draw.choices("aaaabbcd", k=draw.randint(0, 40))) for _ in range(60)]
     wanted = {" ".join(draw.choices("aabcde", k=draw.randint(1, 5))) for _ in range(60)}
-    index = store_index(build_index(documents(spark, enumerate(texts)), 200), str(tmp_path / "index"))
+    segments = build_index(documents(spark, enumerate(texts)), 200)
+    index = store_index(segments, str(tmp_path / "index"))
     items = list(enumerate(sorted(wanted)))
     phrases = phrases_of(table(spark, ITEMS, items), 5)
     found = find_phrases(index, phrases, slop, phrases_per_block=25).join(phrases, "phrase")
@@ -82,7 +92,8 @@ def test_the_rule_on_planted_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     index = index_corpus(documents(spark, [(1, None)]))
-    assert tuples(benchmark_overlap(index, table(spark, ITEMS, [])), *REPORT) == [(1, 0, 0, [], False)]
+    report = benchmark_overlap(index, table(spark, ITEMS, []))
+    assert tuples(report, *REPORT) == [(1, 0, 0, [], False)]
     assert drop_contaminated(documents(spark, []), table(spark, ITEMS, [(1, "a b")])).count() == 0
 
 

@@ -65,7 +65,8 @@ def test_odd_rows_a_very_long_line_and_a_line_in_most_documents(spark):
     long = rows[-1][1]
     pages = [(at, f"{prose(at, 6)}\n{footer}") for at in range(200)]
     once, twice = f"{long[:99_999]}#{long[100_000:]}", f"#{long}#"
-    docs = documents(spark, [*rows, *pages, (2**62 + 1, once), (2**62 + 2, twice), (-5, rows[0][1])])
+    copies = [(2**62 + 1, once), (2**62 + 2, twice), (-5, rows[0][1])]
+    docs = documents(spark, [*rows, *pages, *copies])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     expected = [*rows, pages[0], *((at, prose(at, 6)) for at in range(1, 200)), (2**62 + 2, twice)]

@@ -23,7 +23,8 @@ def jump(key, shards):
 
 def assert_gapless(places):
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    gapless = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == gapless
 
 
 @pytest.mark.parametrize("shards", [1, 2, 40, 100_000])
@@ -35,12 +36,14 @@ def test_equals_the_definition(shards):
 def test_new_shards_take_only_their_share_and_nothing_else_moves(spark):
     moved = moved_rows(spark.range(50_000), 40, 50, key="id").groupBy("new_shard").count()
     sizes = dict(tuples(moved, "*"))
-    assert sorted(sizes) == list(range(40, 50)) and all(880 < size < 1120 for size in sizes.values())
+    assert sorted(sizes) == list(range(40, 50))
+    assert all(880 < size < 1120 for size in sizes.values())
 
 
 def test_slots_are_gapless_and_repeatable_with_odd_rows_and_a_hot_key(spark):
     rows = [*((at if at % 3 else None, f"text {at}") for at in range(600)), *odd_rows()]
-    docs = documents(spark, rows).withColumns({"slot": F.lit("x"), "tags": F.create_map("key", "key")})
+    extras = {"slot": F.lit("x"), "tags": F.create_map("key", "key")}
+    docs = documents(spark, rows).withColumns(extras)
     placed = assign_shards(docs, 7)
     assert placed.columns == [*(name for name in docs.columns if name != "slot"), "shard", "slot"]
     found = tuples(placed, "doc_id", "text", "shard", "slot")

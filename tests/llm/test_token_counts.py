@@ -25,7 +25,9 @@ def write(path, lengths, separator, dtype, terminated=True):
     ]
 
 
-@pytest.mark.parametrize("id_bytes, separator, block_tokens", [(2, 1, 1), (2, 1, 7), (4, 70_000, 2**23)])
+@pytest.mark.parametrize(
+    "id_bytes, separator, block_tokens", [(2, 1, 1), (2, 1, 7), (4, 70_000, 2**23)]
+)
 def test_round_trip(spark, tmp_path, id_bytes, separator, block_tokens):
     layout = separator, f"<u{id_bytes}"
     expected = [

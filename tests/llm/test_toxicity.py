@@ -56,7 +56,9 @@ def test_calibration_recovers_the_true_rates():
 def taught(spark):
     draw = random.Random(1)
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
-    rows = [(at, " ".join([prose(at, 60), *draw.sample(INSULTS, 2 * toxic)])) for at, toxic in labels]
+    rows = [
+        (at, " ".join([prose(at, 60), *draw.sample(INSULTS, 2 * toxic)])) for at, toxic in labels
+    ]
     unusable = [(None, 1), (904, None), (777, 1), (900, 0), (0, 1)]
     return documents(spark, [*rows, *odd_rows()]), table(spark, LABELS, [*labels, *unusable])
 
@@ -71,7 +73,8 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found_and_odd_rows_are_harm
 
 
 def test_the_model_keeps_to_its_bounds(taught):
-    model = fit_toxicity(*taught, ToxicitySettings(examples_per_label=50, max_terms=3, max_postings=30))
+    bounds = ToxicitySettings(examples_per_label=50, max_terms=3, max_postings=30)
+    model = fit_toxicity(*taught, bounds)
     assert len(model.vocabulary) == 3 and 0 < len(model.labels) <= 60
 
 
