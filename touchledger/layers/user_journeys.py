@@ -25,9 +25,9 @@ def user_journeys(silver: DataFrame) -> DataFrame:
 def journey_segments(silver: DataFrame, touches_per_segment: int = 1000) -> DataFrame:
     """The journeys table with long journeys continued on further rows, numbered by `segment_no`.
 
-    Every touch is kept, and each row describes its own touches; its first time gap is that since the
-    row before. No value can outgrow the 2 GB that Spark allows, as the sequence of a shared device
-    does at some 200 million touches.
+    Every touch is kept, and each row describes its own touches; its first time gap is that since
+    the row before. No value can outgrow the 2 GB that Spark allows, as the sequence of a shared
+    device does at some 200 million touches.
     """
     segments = _journey_fold().apply_in_segments(silver, touches_per_segment)
     return _described(segments, ["uid", SEGMENT])
