@@ -54,6 +54,12 @@ class TestSinks:
             sinks.write_table(spark.range(7, 9, numPartitions=2), path)
         assert column(sinks.read_table(spark, path), "id", "id") == [7, 8]
 
+    def test_rows_of_another_writer_are_neither_mixed_in_nor_removed(self, spark, tmp_path):
+        pq.write_table(pa.table({"id": [7]}), tmp_path / "theirs.parquet")
+        with pytest.raises(FileExistsError):
+            sinks.write_table(spark.range(1), str(tmp_path))
+        assert pq.read_table(tmp_path).to_pydict() == {"id": [7]}
+
     def test_an_empty_table_replaces_a_full_one(self, spark, tmp_path):
         sinks.write_table(spark.range(5), str(tmp_path))
         sinks.write_table(spark.range(0), str(tmp_path))

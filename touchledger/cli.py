@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("touchledger").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (FileNotFoundError, etl.CorrectionsAtRisk) as error:
+    except (FileNotFoundError, FileExistsError, etl.CorrectionsAtRisk) as error:
         raise SystemExit(f"touchledger: {error}") from error
 
 

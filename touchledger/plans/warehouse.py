@@ -89,7 +89,7 @@ class Warehouse:
         path = self.path(layer)
         version = sinks.new_version(self.spark, path)
         sinks.write_draft(rows, path, version)
-        files = self._count_files(sinks.hidden_folder(path, version))
+        files = sinks.count_files(self.spark, sinks.hidden_folder(path, version))
         self._write_seal(layer, {"recipe": recipe or {}, "build_id": version, "files": files})
         sinks.commit(self.spark, path, version)
 
@@ -106,7 +106,7 @@ class Warehouse:
         if not seal or version < seal["build_id"]:
             return None
         was_compacted = version > seal["build_id"]
-        is_whole = was_compacted or seal["files"] == self._count_files(self.path(layer))
+        is_whole = was_compacted or seal["files"] == sinks.count_files(self.spark, self.path(layer))
         return seal["build_id"] if is_whole else None
 
     def recipe(self, layer: str) -> Recipe:
@@ -144,9 +144,6 @@ class Warehouse:
         """Let the folders of silver and of the gold layers show all their corrections."""
         run_together(self.spark, *(self.table(layer).compact for layer in {"silver", *gold}))
 
-    def _count_files(self, folder: str) -> int:
-        return filesystem.count_matches(self.spark, folder, "[^._]*.parquet")
-
     def _write_seal(self, layer: str, seal: dict) -> None:
         sinks.write_document(self.spark, self._seal_path(layer), seal)
 

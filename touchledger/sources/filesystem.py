@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a folder at a path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def describe(spark: SparkSession, path: str) -> Entry:
     """Look up one file or folder, raising FileNotFoundError if it is absent."""
     system, location = _locate_existing(spark, path)
@@ -103,11 +109,13 @@ def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
 
 
 def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Give files new paths, one after another. No file may be at such a path already."""
+    """Give files new paths, one after another, skipping any that has been moved already."""
     for path, target in targets.items():
         system, location = _locate(spark, target)
         if system.exists(location):
-            raise FileExistsError(f"{target} exists already")
+            if exists(spark, path):
+                raise FileExistsError(f"{target} exists already")
+            continue
         system.mkdirs(location.getParent())
         if not system.rename(_path(spark, path), location):
             raise OSError(f"{path} could not be moved to {target}")

@@ -28,6 +28,7 @@ _VERSIONS = "_versions"
 _VERSION_PATTERN = "v" + "[0-9]" * 6 + "-" + "[0-9a-f]" * 8
 _COMMITTED = "_SUCCESS"
 _PARTS = "part-*"
+_SHOWN_PARTS = f"{_VERSION_PATTERN}.{_PARTS}"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -40,12 +41,22 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def new_version(spark: SparkSession, path: str) -> str:
-    """The name of an unused version that, once committed, supersedes all others of a table."""
+    """The name of an unused version that, once committed, supersedes all others of a table.
+
+    Parquet files of another writer would pass for rows of the table, so they are a FileExistsError.
+    """
+    if count_files(spark, path) > filesystem.count_matches(spark, path, _SHOWN_PARTS):
+        raise FileExistsError(f"{path} holds Parquet files that are not of a table written here")
     names = _version_names(spark, path)
     number = int(names[0][1:7]) + 1 if names else 1
     return f"v{number:06}-{uuid4().hex[:8]}"
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many Parquet files a reader finds directly in a folder."""
+    return filesystem.count_matches(spark, folder, "[^._]*.parquet")
+
+
 def hidden_folder(path: str, version: str) -> str:
     """Where a version lies as a draft, and again once it is superseded."""
     return filesystem.join(path, _VERSIONS, version)
@@ -139,7 +150,7 @@ def _show_only(spark: SparkSession, path: str, version: str) -> None:
     if not waiting:
         return
     moves = {}
-    for name in filesystem.matching_names(spark, path, f"{_VERSION_PATTERN}.{_PARTS}"):
+    for name in filesystem.matching_names(spark, path, _SHOWN_PARTS):
         owner, _, part = name.partition(".")
         if owner != version:
             moves[filesystem.join(path, name)] = filesystem.join(hidden_folder(path, owner), part)

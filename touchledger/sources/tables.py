@@ -6,7 +6,7 @@ A table `name` is the Parquet file or folder `<data_dir>/<name>.parquet`.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.schemas import INPUT_TABLES
-from touchledger.sources import filesystem
+from touchledger.sources import filesystem, sinks
 
 # A stream works off a backlog in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
@@ -14,7 +14,7 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    path = filesystem.join(data_dir, f"{name}.parquet")
+    path = _settled_path(spark, data_dir, name)
     return spark.read.schema(INPUT_TABLES[name]).parquet(filesystem.literal(path))
 
 
@@ -22,7 +22,16 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream that picks up its files as they arrive."""
+    _settled_path(spark, data_dir, name)
     # A plain path would have to be a folder; a pattern may match a single file too.
     pattern = filesystem.join(filesystem.literal(data_dir), f"{{{name}.parquet}}")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+
+def _settled_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table. If `write_table` was stopped while committing it, that is finished."""
+    path = filesystem.join(data_dir, f"{name}.parquet")
+    if filesystem.is_folder(spark, path):
+        sinks.current_version(spark, path)
+    return path
