@@ -78,6 +78,15 @@ class TestScratchSpace:
         assert first != second
         assert Path(first).parent == Path(scratch.shared_folder(spark))
 
+    def test_a_scope_removes_only_what_was_made_in_it(self, spark):
+        before = scratch.scratch_folder(spark, "job")
+        with scratch.scratch_scope():
+            inside = scratch.scratch_folder(spark, "job")
+            result = sinks.write_table(sinks.stage(spark.range(3), "working"), before)
+        after = scratch.scratch_folder(spark, "job")
+        assert [filesystem.exists(spark, one) for one in (inside, after)] == [False, True]
+        assert result.count() == 3
+
     def test_a_cluster_must_name_the_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})

@@ -4,7 +4,7 @@ Only metadata and short texts pass through here. Table rows are read and written
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -121,13 +121,17 @@ def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
             raise OSError(f"{path} could not be moved to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that does not exist yet and have it removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path} exists already")
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True)
 
 
 def _path(spark: SparkSession, path: str) -> JavaObject:

@@ -4,6 +4,9 @@ What is kept there survives the loss of any executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +15,29 @@ from touchledger.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new shared folder that lasts as long as the Spark application."""
+    """Create a new shared folder that lasts to the end of the `scratch_scope` or application."""
     folder = filesystem.join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread creates in the block as soon as it ends.
+
+    Results that are to outlast the block must be stored in a folder from outside it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, for plans that read them again."""
     spark = rows.sparkSession
