@@ -1,7 +1,8 @@
 """Turn a raw corpus into packed training sequences.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's
-shared folder and read again, so a lost executor never costs more than part of one stage.
+shared folder and read again, so a lost executor never costs more than part of one stage. A stage's
+working tables are removed once its result is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from touchledger.llm.packing import pack
 from touchledger.llm.quality_rules import apply_quality_rules
 from touchledger.llm.queries import PACKING_TOKENIZER
 from touchledger.llm.tokenizing import tokenizer_file
-from touchledger.sources.sinks import stage
+from touchledger.sources.scratch import scratch_folder, scratch_scope
+from touchledger.sources.sinks import write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents` in the folder `sf_dir`, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = write_table(apply(spark, docs, sf_dir), folder)
     return docs
 
 

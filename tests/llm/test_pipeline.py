@@ -35,16 +35,18 @@ def test_each_stage_removes_its_own_fault(spark, data_dir, monkeypatch):
     }
     pages = {doc_id: f"{text}\n{FOOTER}" for doc_id, text in clean.items()}
     corpus(spark, {**pages, **faulty}.items()).write.parquet(f"{data_dir}/documents.parquet")
-    stage, stored = corpus_pipeline.stage, {}
-    monkeypatch.setattr(
-        corpus_pipeline, "stage", lambda rows, name: stored.setdefault(name, stage(rows, name))
-    )
+    write_table, stored = corpus_pipeline.write_table, []
+
+    def recording(rows, folder):
+        stored.append(write_table(rows, folder))
+        return stored[-1]
 
+    monkeypatch.setattr(corpus_pipeline, "write_table", recording)
     pieces = corpus_pipeline.run(spark, data_dir)
 
-    left = [{doc_id for (doc_id,) in tuples(rows, "doc_id")} for rows in stored.values()]
+    left = [{doc_id for (doc_id,) in tuples(rows, "doc_id")} for rows in stored]
     assert [ids - clean.keys() for ids in left] == [{22, 23, 24}, {23, 24}, {24}, set(), set()]
-    assert tuples(stored["decontamination"], "doc_id", "text", "n_chars") == in_order(
+    assert tuples(stored[-2], "doc_id", "text", "n_chars") == in_order(
         (doc_id, text, len(text)) for doc_id, text in clean.items()
     )
     packed = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed"))
