@@ -2,10 +2,13 @@
 
 import json
 import random
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, having, mean_log_loss, roc_area, shapley_of_game
@@ -26,6 +29,12 @@ def wide_catalogue() -> list[dict]:
     return numbered(rows)
 
 
+@pytest.mark.parametrize("model", [effects, sequence])
+def test_a_loss_can_be_loaded_where_the_library_is_not_installed(model, tmp_path):
+    load = [sys.executable, "-IB", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(model._log_loss), cwd=tmp_path, check=True)
+
+
 class TestPredictions:
     @pytest.mark.parametrize(
         "query, outcome, least_auc",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.campaigns.audience import campaigns_by_user
 from touchledger.functions.measures import sum_or_zero
-from touchledger.operators import newton
+from touchledger.operators.newton import Terms, minimize
 from touchledger.operators.sparse import SparseRows
 from touchledger.session import ship_with_tasks
 from touchledger.sources.scratch import materialize
@@ -63,17 +63,17 @@ def _fit(
     names = audiences.toArrow().sort_by(busiest_first)["campaign"].combine_chunks()
     start = np.append(overall_log_odds, np.zeros(len(names)))
     penalties = np.append(0.0, np.ones(len(names)))
-    return names, newton.minimize(mixes, partial(_log_loss, names), start, penalties, 1e-5)
+    return names, minimize(mixes, partial(_log_loss, names), start, penalties, 1e-5)
 
 
-def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
+def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> Terms:
     lengths = block["campaigns"].value_lengths().to_numpy()
     seen = pc.index_in(block["campaigns"].flatten(), names).to_numpy()
     inputs = SparseRows(lengths + 1, np.insert(seen + 1, np.cumsum(lengths), 0), len(weights))
     users, converters = block["users"].to_numpy(), block["converters"].to_numpy()
     log_odds = inputs.times(weights)
     chance = np.exp(-np.logaddexp(0, -log_odds))
-    return newton.Terms(
+    return Terms(
         (users * np.logaddexp(0, log_odds) - converters * log_odds).sum(),
         inputs.weighted_sum(users * chance - converters),
         [(inputs, users * chance * (1 - chance))],

@@ -29,8 +29,8 @@ from touchledger.models.patterns import (
     journey_patterns,
     with_shapley_value,
 )
-from touchledger.operators import newton
 from touchledger.operators.joins import look_up
+from touchledger.operators.newton import Terms, minimize
 from touchledger.operators.running import overall, with_running
 from touchledger.operators.sparse import SparseRows
 from touchledger.session import ship_with_tasks
@@ -137,7 +137,7 @@ def fit(journeys: DataFrame) -> SequenceModel:
     sizes = [1, KINDS, len(ROLES) * len(names)]
     penalties = np.repeat([BASE_PENALTY, KIND_PENALTY, CAMPAIGN_PENALTY], sizes)
     start = np.repeat([np.log((conversions + 1) / (shown + 2)), 0, 0], sizes)
-    weights = newton.minimize(examples, partial(_log_loss, names), start, penalties, 0.02)
+    weights = minimize(examples, partial(_log_loss, names), start, penalties, 0.02)
 
     base, kinds, by_role = np.split(weights, [1, 1 + KINDS])
     by_role = by_role.reshape(len(ROLES), len(names))
@@ -157,7 +157,7 @@ def _inputs(names: pa.Array, patterns: pa.StructArray, width: int) -> SparseRows
     return SparseRows(is_used.sum(axis=1), places[is_used], width)
 
 
-def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> newton.Terms:
+def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> Terms:
     width = len(weights)
     journey_of = np.repeat(np.arange(len(block)), block["patterns"].value_lengths().to_numpy())
     inputs = _inputs(names, block["patterns"].flatten(), width)
@@ -177,4 +177,4 @@ def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> ne
     pulls = np.bincount(cell_of, strengths[inputs.rows])
     journeys = SparseRows(np.bincount(cells // width), cells % width, width, pulls)
     curvature = [(inputs, slopes[journey_of] * strengths), (journeys, bends)]
-    return newton.Terms(losses.sum(), journeys.weighted_sum(slopes), curvature)
+    return Terms(losses.sum(), journeys.weighted_sum(slopes), curvature)
