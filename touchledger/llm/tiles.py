@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.llm.documents import broadcast_if_few
 from touchledger.llm.expressions import indices
 from touchledger.llm.ragged import Ragged, runs
+from touchledger.operators.slicing import spread
 from touchledger.sources.sinks import stage
 
 TILE = ("bucket", "low_block", "high_block")
@@ -44,7 +45,7 @@ def deal_into_tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("bucket", "doc")
     own = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
     met, other = F.when(in_core, loose).otherwise(loose + core), F.col("other_block")
-    return (
+    dealt = (
         members.join(block_counts, "bucket", "left")
         .withColumn("other_block", F.explode(indices(met)))
         .withColumn("low_block", F.least(own, other))
@@ -52,6 +53,7 @@ def deal_into_tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
         .withColumn("side", F.signum(own - other).cast("byte"))
         .drop("core", "core_blocks", "loose_blocks", "other_block")
     )
+    return spread(dealt, *TILE)
 
 
 def similar_in_tile(
