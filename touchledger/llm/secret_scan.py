@@ -135,7 +135,8 @@ def find_secrets(
     """The rows of `docs` with `secrets`, an array of `start`, `end`, `kind` and `log_ratio`.
 
     Places count code points from 0, and the end is exclusive. Each of `RULES` gives its leftmost
-    matches that do not overlap; for an assignment the span is the value. The models add, as kind
+    matches that do not overlap. An assignment has its `start` at the value and its `match_start` at
+    the name; for other kinds the two fields are equal. Beyond the rules, the models add, as kind
     'random', each token of at least `min_length` characters that reaches `min_log_ratio`, unless it
     begins a span of a rule. Spans are ordered by start, then by kind in the order just given.
     A null or empty text has none. Rows are scanned independently, so repeated ones get equal spans.
@@ -153,6 +154,7 @@ def find_secrets(
                     rank.alias("rank"),
                     (span["start"] + F.length(span["value"])).alias("end"),
                     log_ratio(span["value"], table).alias("log_ratio"),
+                    span["match_start"].alias("match_start"),
                 ),
             )
 
@@ -174,6 +176,7 @@ def find_secrets(
             span["end"].alias("end"),
             kinds[span["rank"]].alias("kind"),
             span["log_ratio"].alias("log_ratio"),
+            span["match_start"].alias("match_start"),
         )
 
     candidates = let(model.table(), judged)
@@ -182,17 +185,25 @@ def find_secrets(
 
 
 def _spans(text: Column, rule: Rule) -> Column:
-    """The `start` and `value` of a rule's secrets, placed by adding up matches and gaps."""
+    """Each secret's `match_start`, `start` and `value`, placed by adding up matches and gaps."""
     pattern = F.lit(rule.pattern)
 
-    def ending_at(end: Column, value: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), value.alias("value"))
+    def together(match: Column, value: Column) -> Column:
+        return F.struct(match.alias("match"), value.alias("value"))
+
+    def ending_at(end: Column, found: Column) -> Column:
+        return F.struct(
+            (end - F.length(found["match"])).alias("match_start"),
+            (end - F.length(found["value"])).alias("start"),
+            found["value"].alias("value"),
+        )
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(running_totals(strides), values, ending_at)
+        found = F.zip_with(matches, values, together)
+        spans = F.zip_with(running_totals(strides), found, ending_at)
         long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= rule.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
