@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, plain_words, prose, tuples
-from touchledger.llm import jaccard_join
+from touchledger.llm import chosen_path, jaccard_join
 from touchledger.llm.chosen_path import depth_for, plan_search
 from touchledger.llm.jaccard_join import (
     JoinSettings,
@@ -80,6 +80,22 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     assert max(dealt) < 2
 
 
+def test_a_crowd_is_split_once_per_level_into_proportionally_many_rows(spark, monkeypatch, capsys):
+    split, counts = chosen_path._split, []
+
+    def counting(active, threshold):
+        members = split(active, threshold)
+        counts.append(members.count())
+        return members
+
+    monkeypatch.setattr(chosen_path, "_split", counting)
+    for size in (20, 200):
+        crowd = spark.range(size).selectExpr("id doc", "1.0 weight", "sequence(1L, 64L) sketch")
+        chosen_path.final_buckets(crowd, 0.8, runs=3, bucket_weight=4, max_depth=2).explain()
+    assert counts[2:] == [10 * count for count in counts[:2]]
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_pairs_come_once_with_their_exact_similarity(spark):
     texts = list(dict.fromkeys(crowded_corpus()))
     settings = JoinSettings(bucket_size=20, max_depth=2, recall=0.999999)

@@ -72,11 +72,14 @@ def final_buckets(
     bucket is final once its members weigh at most `bucket_weight`, or at `max_depth`, where what is
     still together is too much alike to be parted. Final buckets are named after their first member,
     so the many buckets in which the same few sets meet become one.
+
+    Each level is split once and stored without the sketches. A path has at most
+    `ceil(1 / threshold)` continuations, however many other sets share it.
     """
     active = sets.select("doc", "weight", "sketch", F.lit(list(range(runs))).alias("paths"))
     finished = []
     for depth in range(1, max_depth + 1):
-        members = _split(active, threshold)
+        members = stage(_split(active, threshold), "split")
         buckets = members.groupBy("path").agg(
             F.count("*").alias("size"),
             ((F.sum("weight") <= bucket_weight) | F.lit(depth == max_depth)).alias("is_final"),
