@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions import clock
+from touchledger.operators.screening import repeated_hashes, screen
 from touchledger.schemas import ABSENT, ABSENT_ID, CONTEXT_FEATURES, LOG
+from touchledger.sources.sinks import stage
 from touchledger.sources.tables import read_input
 
 
@@ -67,12 +69,18 @@ def standardize(
 
 
 def drop_copies(bronze: DataFrame) -> DataFrame:
-    """Of rows that differ only in `impression_id`, keep the first and count the `copies`."""
-    return (
-        bronze.groupBy(*LOG.names)
-        .agg(F.min("impression_id").alias("impression_id"), F.count("*").alias("copies"))
-        .select("impression_id", *LOG.names, "copies")
+    """Of rows that differ only in `impression_id`, keep the first and count the `copies`.
+
+    A row whose hash no other row has is not shuffled. The rest are compared in all columns.
+    `bronze` is read three times, the first of them right away.
+    """
+    repeated = stage(repeated_hashes(bronze, LOG.names), "repeated_hashes")
+    suspects, singles = screen(bronze, repeated, LOG.names)
+    firsts = suspects.groupBy(*LOG.names).agg(
+        F.min("impression_id").alias("impression_id"), F.count("*").alias("copies")
     )
+    kept = singles.select("impression_id", *LOG.names, F.lit(1).cast("long").alias("copies"))
+    return kept.unionByName(firsts)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
