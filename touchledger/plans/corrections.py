@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.clock import Bucketing
 from touchledger.layers.silver import is_billed, standardize
-from touchledger.operators.joins import having_keys, without_keys
+from touchledger.operators.joins import without_keys
+from touchledger.operators.screening import few_having_keys
 from touchledger.plans.warehouse import GOLD_LAYERS, USUAL_GOLD, Warehouse
 from touchledger.schemas import CONTEXT_FEATURES
 from touchledger.sources.revised import REMOVED, RevisedTable
-from touchledger.sources.scratch import materialize
+from touchledger.sources.sinks import stage
 
 
 def correct(
@@ -65,14 +66,15 @@ def refresh_gold(
     """
     silver = warehouse.table("silver")
     updated = updates.select("impression_id").distinct()
-    versions = having_keys(silver.history(), updated, ["impression_id"])
-    users = materialize(versions.select("uid").distinct())
-    touches = materialize(having_keys(silver.read().drop(*CONTEXT_FEATURES), users, ["uid"]))
+    versions = few_having_keys(silver.history(), updated, ["impression_id"])
+    users = stage(versions.select("uid").distinct(), "affected_users")
+    touches = few_having_keys(silver.read().drop(*CONTEXT_FEATURES), users, ["uid"])
+    touches = stage(touches, "affected_touches")
 
     for layer in gold:
         table = warehouse.table(layer)
-        rebuilt = materialize(GOLD_LAYERS[layer].build(touches))
-        former = having_keys(table.read(), users, ["uid"]).select(*table.keys)
+        rebuilt = stage(GOLD_LAYERS[layer].build(touches), layer)
+        former = few_having_keys(table.read(), users, ["uid"]).select(*table.keys)
         removals = without_keys(former, rebuilt, table.keys).withColumn(REMOVED, F.lit(True))
         changes = rebuilt.unionByName(removals, allowMissingColumns=True)
         table.append(changes.withColumn(table.revision, F.lit(table.next_revision())))

@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from touchledger.operators.joins import newer_than, newest_per_key, without_keys
+from touchledger.operators.joins import newer_than, newest_per_key
+from touchledger.operators.screening import (
+    is_worth_screening,
+    repeated_hashes,
+    screen,
+    stored_without_keys,
+)
 from touchledger.sources import filesystem, sinks
 
 REMOVED = "_removed"
@@ -92,8 +98,11 @@ class RevisedTable:
         if not self.has_pending_changes():
             return self._base()
         changes = self._read(self._beside(_CHANGES))
-        unchanged = without_keys(self._base(), changes, self.keys)
-        return unchanged.unionByName(newest_per_key(changes, self.keys, self.revision))
+        settled = stored_without_keys(self._base(), changes, self.keys)
+        if is_worth_screening(changes.count()):
+            changes, unrivalled = screen(changes, repeated_hashes(changes, self.keys), self.keys)
+            settled = settled.unionByName(unrivalled)
+        return settled.unionByName(newest_per_key(changes, self.keys, self.revision))
 
     def _base(self) -> DataFrame:
         is_written = sinks.current_version(self.spark, self.path) is not None
