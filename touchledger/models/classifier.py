@@ -1,10 +1,11 @@
 """Train a logistic regression on the early part of the log and judge it on the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,16 @@ from touchledger.functions.measures import clamp, sum_or_zero
 from touchledger.functions.scores import agreement_scores, log_loss
 from touchledger.operators.distributions import area_under_roc
 from touchledger.operators.newton import NotConverged
-from touchledger.sources.scratch import materialize
+from touchledger.session import session_settings
+from touchledger.sources.deliveries import one_split_per_task
+from touchledger.sources.sinks import stage
 
 # Models learn from what happened before this second and score what came later.
 TRAINING_END = 24 * DAY
 
 MIN_TASK_ROWS = 40_000
+MAX_TASK_ROWS = 750_000
+MAX_TASK_BYTES = 128 * 2**20
 
 # A fit runs until the loss or its gradient settles to this tolerance, and fails if it does not.
 TOLERANCE = 1e-6
@@ -50,27 +55,24 @@ def fit_and_score(
     if positives in (0, count):
         return later.withColumn(probability, F.lit((positives + 1) / (count + 2)))
 
-    terms = F.array(*(_term(place, value) for place, value in enumerate(categories)))
-    examples = _on_enough_cores(training.select(label, terms.alias("terms")), count)
     indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-    vocabulary = indexer.fit(examples)
-
-    def with_features(part: DataFrame) -> DataFrame:
-        # Left in place, a description of every weight would travel with each plan and task.
-        return vocabulary.transform(part).withMetadata("features", {})
-
-    model = LogisticRegression(
+    learner = LogisticRegression(
         labelCol=label,
         regParam=penalty / count,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(with_features(examples))
+    )
+    names = [f"_category_{place}" for place in range(len(categories))]
+    with _in_even_tasks(training.select(label, *categories).toDF(label, *names), count) as values:
+        examples = values.select(label, _terms(names).alias("terms"))
+        vocabulary = indexer.fit(examples)
+        model = learner.fit(_with_features(examples, vocabulary))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise NotConverged(f"The model of {label} was still moving after {MAX_ITERATIONS} steps")
     chance = clamp(vector_to_array(F.col("probability"))[1], MARGIN, 1 - MARGIN)
-    scored = model.transform(with_features(later.withColumn("terms", terms)))
-    return scored.select(*rows.columns, chance.alias(probability))
+    described = _with_features(later.withColumn("terms", _terms(categories)), vocabulary)
+    return model.transform(described).select(*rows.columns, chance.alias(probability))
 
 
 def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
@@ -84,16 +86,35 @@ def evaluate(scored: DataFrame, label: str, probability: str) -> dict[str, Any]:
     return {**figures.asDict(), "auc": area_under_roc(scored, probability, label).first()["auc"]}
 
 
+def _with_features(rows: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
+    # Left in place, a description of every weight would travel with each plan and task.
+    return vocabulary.transform(rows).withMetadata("features", {})
+
+
+def _terms(categories: Sequence[Column | str]) -> Column:
+    return F.array(*(_term(place, value) for place, value in enumerate(categories)))
+
+
 def _term(place: int, value: Column | str) -> Column:
     """Name a value of the category at `place`. A null leaves out the '=' that an empty text has."""
     column = F.col(value) if isinstance(value, str) else value
     return F.concat_ws("=", F.lit(str(place)), column.cast("string"))
 
 
-def _on_enough_cores(examples: DataFrame, count: int) -> DataFrame:
-    """Building vectors is slow enough to repay handing idle cores a part of the examples."""
-    tasks = min(examples.sparkSession.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-    if examples.rdd.getNumPartitions() >= tasks:
-        return examples
+@contextmanager
+def _in_even_tasks(examples: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Inside the block, the examples come in equal tasks of bounded size that busy all cores.
+
+    Splits of the input would not do: a few bytes of Parquet become a vector of some 150, and every
+    step of a fit reads all vectors of a task.
+    """
+    spark = examples.sparkSession
+    cores = max(min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS), 1)
+    tasks = cores * -(-count // (cores * MAX_TASK_ROWS))
+    if tasks == 1:
+        yield examples
+        return
     # Fitting plans its input several times, and would run the shuffle for each.
-    return materialize(examples.repartition(tasks))
+    stored = stage(examples.repartition(tasks), "examples")
+    with session_settings(spark, one_split_per_task(MAX_TASK_BYTES)):
+        yield stored
