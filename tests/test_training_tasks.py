@@ -11,7 +11,7 @@ class SizesTaken(Exception):
     """Ends a fit once the sizes of its tasks are known."""
 
 
-@pytest.mark.parametrize("outcome", ["click"])
+@pytest.mark.parametrize("outcome", ["click", "conversion"])
 def test_more_examples_make_more_tasks_not_larger_ones(awkward, monkeypatch, outcome):
     def take_sizes(_, examples):
         raise SizesTaken(*column(examples.groupBy(F.spark_partition_id()).count(), "count"))
