@@ -82,3 +82,16 @@ def test_the_texts_of_a_hot_user_pass_through_no_window(awkward, tiny_slices, pl
 def test_impressions_are_not_paired_with_orders(spark, sample, sample_data, plan_of):
     orders = read_input(spark, str(sample_data / "sf0.01"), "conversion_orders")
     assert "Join" not in plan_of(audits.mislabelled_conversions(sample.bronze, orders))
+
+
+def test_running_values_do_not_cross_the_shuffle(awkward, tiny_slices, plan_of):
+    shuffles = re.findall(r"\) Exchange\nInput (.*)", plan_of(campaign_touchpoints(awkward.silver)))
+    (of_touches,) = [columns for columns in shuffles if "cost#" in columns]
+    assert not re.search("journey_|_before", of_touches)
+
+
+@pytest.mark.parametrize("build", [user_journeys, campaign_touchpoints])
+def test_a_larger_log_is_sorted_by_more_tasks(awkward, tiny_slices, plan_of, monkeypatch, build):
+    monkeypatch.setattr("touchledger.operators.slicing.SORTABLE_ROWS", 10)
+    tasks = re.findall(r"hashpartitioning\(uid#.*, (\d+)\)", plan_of(build(awkward.silver)))
+    assert max(map(int, tasks)) >= len(awkward.billed) / 10

@@ -8,17 +8,18 @@ once and nothing is joined back to it.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
+from touchledger.operators.slicing import SLICE, SORT_LEAD, Slices, plan_slices, spread
 from touchledger.sources.scratch import materialize
 
 # An aggregate that skips nulls and can be applied to its own results: sum, min or max.
 Combine = Callable[[Column], Column]
 
-_IS_CARRY = "_is_carry"
+_CARRY = "_carry"
 _END = "_end"
 
 
@@ -68,28 +69,35 @@ def with_running_in_slices(
     columns: Mapping[str, Running],
 ) -> DataFrame:
     """Do the work of `with_running` with slices that the caller has planned already."""
-    values = rows.withColumns({name: column.value for name, column in columns.items()})
+    values = {name: column.value for name, column in columns.items()}
     if slices is None:
-        return values.withColumns(_windows(columns, keys, order))
+        return rows.withColumns(values).withColumns(_windows(columns, keys, order))
 
-    values = values.withColumn(SLICE, slices.number)
+    stacked = rows.withColumn(SLICE, slices.number)
     # The cut rows are read once, into the summaries from which all kinds of carry row are made.
     finest = sorted({name for column in columns.values() for name in column.within})
-    cut_rows = values.where(slices.is_cut).withColumn(_END, F.struct(*order))
+    cut_rows = stacked.where(slices.is_cut).withColumns({**values, _END: F.struct(*order)})
     summaries = materialize(_summaries(cut_rows, [*keys, *finest, SLICE], columns))
-    # In a cut group the carry row alone supplies the overall figures.
-    stacked = values.withColumns(
-        {name: F.when(~slices.is_cut, F.col(name)) for name in columns if columns[name].whole_group}
-    )
+    kinds = []
     for within in sorted({column.within for column in columns.values()}):
         alike = {name: column for name, column in columns.items() if column.within == within}
-        carries = _carry_rows(summaries, keys, within, alike)
-        stacked = stacked.unionByName(carries, allowMissingColumns=True)
+        kinds.append(_carry_rows(summaries, keys, within, alike))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    carries = reduce(stack, kinds).withColumn(_CARRY, F.struct(*columns)).drop(*columns)
+
+    def value_of(name: str, column: Running) -> Column:
+        # In a cut group the carry row alone supplies the overall figures.
+        own = F.when(~slices.is_cut, column.value) if column.whole_group else column.value
+        return F.when(F.col(_CARRY).isNull(), own).otherwise(F.col(_CARRY)[name])
+
+    # The values are derived after the shuffle, so that only the rows themselves cross it.
     return (
-        spread(stacked, *keys, SLICE)
-        .withColumns(_windows(columns, [*keys, SLICE], order))
-        .where(F.col(_IS_CARRY).isNull())
-        .drop(SLICE, _IS_CARRY)
+        spread(stack(stacked, carries), *keys, SLICE, total_rows=slices.total_rows)
+        .withColumns({name: value_of(name, column) for name, column in columns.items()})
+        .withColumn(SORT_LEAD, F.xxhash64(*keys, SLICE))
+        .withColumns(_windows(columns, [SORT_LEAD, *keys, SLICE], order))
+        .where(F.col(_CARRY).isNull())
+        .drop(SORT_LEAD, SLICE, _CARRY)
     )
 
 
@@ -124,4 +132,4 @@ def _carry_rows(
 ) -> DataFrame:
     """One row per slice with what it must know of the others. Its null `order` sorts first."""
     slices = _summaries(summaries, [*keys, *within, SLICE], columns).drop(_END)
-    return slices.withColumns({**_windows(columns, keys, [SLICE]), _IS_CARRY: F.lit(True)})
+    return slices.withColumns(_windows(columns, keys, [SLICE]))

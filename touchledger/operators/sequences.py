@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.operators.running import earlier, previous, with_running_in_slices
-from touchledger.operators.slicing import SLICE, Slices, plan_slices, spread
+from touchledger.operators.slicing import SLICE, SORT_LEAD, Slices, plan_slices, spread
 
 FIRST_STEP = "first_step"
 LAST_STEP = "last_step"
@@ -82,11 +82,11 @@ class Fold:
         Raises `SequenceTooLong`, before any shuffle, for a group that is certain not to fit.
         """
         slices = plan_slices(rows, self.keys, self.order)
-        uncut_rows = rows if slices is None else rows.where(~slices.is_cut)
         # Every step has to cross the shuffle, so gathering before it would only add a sort.
-        whole_groups = self._fold(uncut_rows.repartition(*self.keys), self.keys)
         if slices is None:
-            return whole_groups
+            return self._fold(rows.repartition(*self.keys), self.keys)
+        uncut_rows = spread(rows.where(~slices.is_cut), *self.keys, total_rows=slices.total_rows)
+        whole_groups = self._fold(uncut_rows, self.keys)
         cut_rows = rows.where(slices.is_cut).withColumn(SLICE, slices.number)
         if slices.largest_group * AMPLE_STEP_BYTES > MAX_ROW_BYTES:
             self._check_fit(cut_rows)
@@ -141,7 +141,7 @@ class Fold:
         lead_in: Column | None = None,
     ) -> DataFrame:
         """`lead_in` is, on the first row of a group, the step that came before the group."""
-        gathered = rows.groupBy(*keys).agg(
+        gathered = rows.groupBy(F.xxhash64(*keys).alias(SORT_LEAD), *keys).agg(
             F.sort_array(F.collect_list(self._step())).alias(_STEPS),
             *([] if lead_in is None else [F.collect_list(lead_in).alias(_LEAD_IN)]),
             *(total.combine(total.value).alias(name) for name, total in self.totals.items()),

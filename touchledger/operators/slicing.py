@@ -21,6 +21,10 @@ from touchledger.functions.constants import constant
 
 SLICE = "_slice"
 
+# A hash of the keys, to sort by first. Spark compares only eight bytes of the first sort column
+# without fetching the row, and texts often begin alike.
+SORT_LEAD = "_sort_lead"
+
 # Slices smaller than this cost more in planning than they save in waiting.
 MIN_SLICE_ROWS_SETTING = "spark.touchledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -28,6 +32,9 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 COMFORTABLE_SLICE_ROWS = 2_000_000
 SLICES_PER_TASK = 4
 
+# So many rows of a few hundred bytes can be sorted twice in under 1 GB, and so without spilling.
+SORTABLE_ROWS = 1_250_000
+
 # The sample has at most about four million rows of a few numbers, whatever the input, and at least
 # 16 for each slice. Slices keep their comfortable size up to half a trillion rows.
 MAX_SAMPLES = 2**22
@@ -42,12 +49,13 @@ class Slices:
     """Which rows belong to groups that are cut, and in which slice each row lies.
 
     Within a group, `number` never falls as the sort key rises. It is 0 in groups left whole.
-    `largest_group` estimates the number of rows of the largest group.
+    `largest_group` estimates how many of the `total_rows` the largest group has.
     """
 
     is_cut: Column
     number: Column
     largest_group: int
+    total_rows: int
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -75,16 +83,19 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     is_cut = F.expr(f"{key_hash} in ({', '.join(f'{one}L' for one in cuts[_GROUP].unique())})")
     number = _cuts_passed(F.struct(*place), cuts, places.schema)
     largest = int(sample[_GROUP].value_counts().max()) * slice_rows // spacing
-    return Slices(is_cut, F.when(is_cut, number).otherwise(0), largest)
+    return Slices(is_cut, F.when(is_cut, number).otherwise(0), largest, total)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, total_rows: int = 0) -> DataFrame:
     """Shuffle by `keys` into a fixed number of tasks, for rows that are more work than bytes.
 
     Adaptive execution merges partitions by their compressed size. The rows of a hot key compress
-    so well that it would put their slices together again.
+    so well that it would put their slices together again. Given `total_rows`, there are enough
+    tasks for each to sort its share in memory.
     """
-    return rows.repartition(_tasks(rows.sparkSession), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = -(-total_rows // (cores * SORTABLE_ROWS))
+    return rows.repartition(max(_tasks(rows.sparkSession), waves * cores), *keys)
 
 
 def _tasks(spark: SparkSession) -> int:
