@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.clock import DAY, HOUR, WEEK
 from touchledger.functions.touches import on_path, touch
 from touchledger.operators.running import earlier, overall, previous, with_running_in_slices
-from touchledger.operators.slicing import plan_slices
+from touchledger.operators.slicing import SORT_LEAD, plan_slices, spread
 from touchledger.schemas import TOUCH_ORDER
 
 # A journey is a conversion path, or the touches of one user that lie on no path.
@@ -45,27 +45,24 @@ Worth = Callable[[Column | int], Column]
 
 def journey_patterns(silver: DataFrame) -> DataFrame:
     """One row per journey with its `patterns`: each a `kind` and, for a role, its `campaign`."""
-    sorts = (
-        silver.withColumn("unconverted_uid", F.when(~on_path(), F.col("uid")))
-        .groupBy(*JOURNEY, *SORT)
-        .agg(F.count("*").alias("n"), F.min(touch()).alias("first"), F.max(touch()).alias("last"))
-    )
-    journeys = sorts.groupBy(*JOURNEY).agg(
-        F.collect_list(F.struct(*SORT, "first", "last")).alias("sorts"),
-        F.sum("n").alias("touches"),
-        F.sum(F.col("n") * F.col("click").cast("int")).alias("clicks"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
+    touches = silver.withColumn("unconverted_uid", F.when(~on_path(), F.col("uid")))
+    # Summing up before the shuffle costs two more sorts, which only oversized journeys repay.
+    slices = plan_slices(touches, JOURNEY, TOUCH_ORDER)
+    if slices is None:
+        journeys = _summed_up(touches.repartition(*JOURNEY))
+    else:
+        ordinary = spread(touches.where(~slices.is_cut), *JOURNEY, total_rows=slices.total_rows)
+        journeys = _summed_up(ordinary).unionByName(_summed_up(touches.where(slices.is_cut)))
     first, last = F.col("first"), F.col("last")
 
     def pattern(is_shown: Column, kind: Column, campaign: Column) -> Column:
-        return F.when(is_shown, F.struct(kind.alias("kind"), campaign.alias("campaign")))
+        alone = F.array(F.struct(kind.alias("kind"), campaign.alias("campaign")))
+        return F.when(is_shown, alone).otherwise(F.array())
 
     def roles(sort: Column) -> Column:
         shown = {OCCURS: F.lit(True), FOLLOWS: sort["last"] > first, PRECEDES: sort["first"] < last}
         kinds = [_role_kind(role, sort["click"]) for role in ROLES]
-        return F.array(*(pattern(shown[role], kinds[role], sort["campaign"]) for role in ROLES))
+        return F.concat(*(pattern(shown[role], kinds[role], sort["campaign"]) for role in ROLES))
 
     general = [
         *(F.col(name) >= least for name, least in COUNTS),
@@ -73,8 +70,8 @@ def journey_patterns(silver: DataFrame) -> DataFrame:
     ]
     nameless = F.lit(None).cast("string")
     others = [pattern(one, F.lit(kind), nameless) for kind, one in enumerate(general, FIRST_COUNT)]
-    patterns = F.concat(F.flatten(F.transform("sorts", roles)), F.array(*others))
-    return journeys.select(*JOURNEY, F.array_compact(patterns).alias("patterns"))
+    patterns = F.concat(F.flatten(F.transform("sorts", roles)), *others)
+    return journeys.select(*JOURNEY, patterns.alias("patterns"))
 
 
 def with_shapley_value(touches: DataFrame, worth: Worth) -> DataFrame:
@@ -91,6 +88,20 @@ def with_shapley_value(touches: DataFrame, worth: Worth) -> DataFrame:
     )
 
 
+def _summed_up(touches: DataFrame) -> DataFrame:
+    """Each journey's counts, its first and last touch, and those of each of its `sorts`."""
+    sorts = touches.groupBy(F.xxhash64(*JOURNEY).alias(SORT_LEAD), *JOURNEY, *SORT).agg(
+        F.count("*").alias("n"), F.min(touch()).alias("first"), F.max(touch()).alias("last")
+    )
+    return sorts.groupBy(SORT_LEAD, *JOURNEY).agg(
+        F.collect_list(F.struct(*SORT, "first", "last")).alias("sorts"),
+        F.sum("n").alias("touches"),
+        F.sum(F.col("n") * F.col("click").cast("int")).alias("clicks"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+
+
 def _role_kind(role: int, click: Column) -> Column:
     return 2 * role + click.cast("int")
 

@@ -137,7 +137,8 @@ def fit(journeys: DataFrame) -> SequenceModel:
     sizes = [1, KINDS, len(ROLES) * len(names)]
     penalties = np.repeat([BASE_PENALTY, KIND_PENALTY, CAMPAIGN_PENALTY], sizes)
     start = np.repeat([np.log((conversions + 1) / (shown + 2)), 0, 0], sizes)
-    weights = minimize(examples, partial(_log_loss, names), start, penalties, 0.02)
+    objective, losses_along = partial(_log_loss, names), partial(_losses_along, names)
+    weights = minimize(examples, objective, start, penalties, 0.02, losses_along)
 
     base, kinds, by_role = np.split(weights, [1, 1 + KINDS])
     by_role = by_role.reshape(len(ROLES), len(names))
@@ -157,6 +158,27 @@ def _inputs(names: pa.Array, patterns: pa.StructArray, width: int) -> SparseRows
     return SparseRows(is_used.sum(axis=1), places[is_used], width)
 
 
+def _losses_along(
+    names: pa.Array,
+    block: pa.RecordBatch,
+    weights: np.ndarray,
+    step: np.ndarray,
+    shares: np.ndarray,
+) -> np.ndarray:
+    journey_of = np.repeat(np.arange(len(block)), block["patterns"].value_lengths().to_numpy())
+    inputs = _inputs(names, block["patterns"].flatten(), len(weights))
+    logs, changes = inputs.times(weights), inputs.times(step)
+    counts, converted = block["count"].to_numpy(), block["converted"].to_numpy(zero_copy_only=False)
+
+    def loss(share: float) -> float:
+        totals = counts * np.bincount(journey_of, np.exp(logs + share * changes))
+        return totals[~converted].sum() - np.log(-np.expm1(-totals[converted])).sum()
+
+    # A share that goes far too far has an infinite loss, and so is not chosen.
+    with np.errstate(over="ignore", divide="ignore"):
+        return np.array([loss(share) for share in shares])
+
+
 def _log_loss(names: pa.Array, block: pa.RecordBatch, weights: np.ndarray) -> Terms:
     width = len(weights)
     journey_of = np.repeat(np.arange(len(block)), block["patterns"].value_lengths().to_numpy())

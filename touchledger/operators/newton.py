@@ -25,6 +25,9 @@ COUPLED_WEIGHTS = 1024
 
 MAX_STEPS = 100
 
+# The shares of a step that overshoots whose losses one pass compares.
+STEP_SHARES = 0.5 ** np.arange(12)
+
 VectorMap = Callable[[np.ndarray], np.ndarray]
 
 
@@ -45,6 +48,9 @@ class Terms(NamedTuple):
 
 Objective = Callable[[pa.RecordBatch, np.ndarray], Terms]
 
+# Given a block, weights, a step and shares: the block's loss after each such share of the step.
+LossesAlong = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def minimize(
     examples: DataFrame,
@@ -52,34 +58,51 @@ def minimize(
     start: np.ndarray,
     penalties: np.ndarray,
     tolerance: float,
+    losses_along: LossesAlong | None = None,
 ) -> np.ndarray:
     """The weights that minimise the loss plus half the penalised sum of their squares.
 
     It ends with the first step that moves no weight by more than `tolerance`, and raises
     `NotConverged` if none comes. `examples` are read once per pass, so materialize them, and put
     the weights that most examples use first.
+
+    A step that raises the loss is halved until it does not. That takes a full pass for each
+    halving, or with `losses_along` one pass without derivatives for all of them.
     """
     weights, step, best = start, np.zeros_like(start), np.inf
     width, coupled = len(start), min(len(start), COUPLED_WEIGHTS)
 
-    def local_shape(terms: Terms) -> np.ndarray:
+    def local_shape(at: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
+        terms = objective(block, at)
         diagonal = sum(rows.gram_diagonal(scales) for rows, scales in terms.curvature)
         corner = sum(rows.leading(coupled).gram(scales) for rows, scales in terms.curvature)
         return np.concatenate([[terms.loss], terms.gradient, diagonal, np.triu(corner, 1).ravel()])
 
     def hessian_times(at: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        def product(terms: Terms) -> np.ndarray:
+        def product(block: pa.RecordBatch) -> np.ndarray:
+            terms = objective(block, at)
             return sum(rows.weighted_sum(by * rows.times(vector)) for rows, by in terms.curvature)
 
-        return _summed(examples, objective, at, product, width) + penalties * vector
+        return _summed(examples, product, width) + penalties * vector
 
+    def safe_share(at: np.ndarray, along: np.ndarray, highest: float) -> float:
+        shares = STEP_SHARES
+        losses = _summed(examples, lambda rows: losses_along(rows, at, along, shares), len(shares))
+        losses += [penalties @ (at + share * along) ** 2 / 2 for share in shares]
+        return max(shares[losses <= highest], default=shares[-1] / 2)
+
+    overshot = False
     for _ in range(MAX_STEPS):
+        highest = best + 1e-12 * abs(best)
+        if overshot and losses_along:
+            share = safe_share(weights, step, highest)
+            step, overshot = share * step, share < 1
         trial = weights + step
-        sums = _summed(examples, objective, trial, local_shape, 1 + 2 * width + coupled**2)
+        sums = _summed(examples, partial(local_shape, trial), 1 + 2 * width + coupled**2)
         (loss,), gradient, diagonal, corner = np.split(sums, [1, 1 + width, 1 + 2 * width])
         loss += penalties @ trial**2 / 2
-        if not (loss <= best + 1e-12 * abs(best) and np.isfinite(sums).all()):
-            step = step / 2
+        if not (loss <= highest and np.isfinite(sums).all()):
+            step, overshot = step / 2, True
             continue
         weights, best = trial, loss
         guess = _preconditioner(diagonal + penalties, corner.reshape(coupled, coupled))
@@ -122,16 +145,12 @@ def _solve(multiply: VectorMap, guess: VectorMap, downhill: np.ndarray) -> np.nd
 
 
 def _summed(
-    examples: DataFrame,
-    objective: Objective,
-    weights: np.ndarray,
-    figures: Callable[[Terms], np.ndarray],
-    size: int,
+    examples: DataFrame, figures: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(size)
         for block in in_blocks(batches):
-            own += figures(objective(block, weights))
+            own += figures(block)
         places = np.flatnonzero(own)
         yield pa.record_batch({"place": places, "value": own[places]})
 
